@@ -53,8 +53,18 @@ def traffic_report(lines: DataFrame) -> DataFrame:
     group. Matching lines add their bytes (0 unless all digits); others add 0. Sums are 64-bit. A hot
     client or the pooled null group is absorbed by the map-side partial aggregation.
     """
+    return (
+        distinct_lines(traffic_rows(lines), LINE_KEY)
+        .groupBy("ip", "user", "request")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
+    )
+
+
+def traffic_rows(lines: DataFrame) -> DataFrame:
+    """Each line with its traffic group and byte contribution: ``server, log_file, line_no, ip, user,
+    request, bytes``; not yet de-duplicated."""
     parsed = _parsed(lines, ("ip", "user", "request", "bytes"))
-    keyed = parsed.select(
+    return parsed.select(
         *LINE_KEY,
         *[
             F.when(F.col("matched") & (F.col("user") != AL.ANONYMOUS_USER), F.col(c)).alias(c)
@@ -62,11 +72,6 @@ def traffic_report(lines: DataFrame) -> DataFrame:
         ],
         F.when(F.col("matched"), F.coalesce(AL.byte_count(F.col("bytes")), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("bytes"),
     )
-    return (
-        distinct_lines(keyed, LINE_KEY)
-        .groupBy("ip", "user", "request")
-        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
-    )
 
 
 def format_traffic_lines(report: DataFrame) -> DataFrame:
