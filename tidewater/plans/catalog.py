@@ -103,3 +103,21 @@ def landed_table_row_counts(spark: SparkSession, root: str, tables=LANDED_TABLES
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+SURROGATE_KEY_SQL = (
+    "SELECT item_id, title, CAST(CAST(item_id AS DECIMAL(38,0)) + CAST('27670116110564327421' AS DECIMAL(38,0)) AS DECIMAL(38,0)) AS sk FROM titles"
+)
+CUSTOMER_SURROGATE_KEY_SQL = (
+    "SELECT c_custkey, CAST(CAST(c_custkey AS DECIMAL(38,0)) + CAST('27670116110564327421' AS DECIMAL(38,0)) AS DECIMAL(38,0)) AS sk FROM customer"
+)
+NEXT_YEAR_SQL = "SELECT item_id, title, CAST(released + 1 AS INTEGER) AS next_year FROM titles"
+RELEASED_AFTER_2000_SQL = "SELECT item_id, title, released FROM titles WHERE released > 2000"
+SORTED_BY_RELEASE_SQL = "SELECT row_number() OVER (ORDER BY released, item_id) AS pos, title FROM titles"
+PREVIEW_SQL = "SELECT * FROM titles ORDER BY item_id LIMIT 20"
+BELOW_TEN_SQL = "SELECT item_id, title FROM titles WHERE item_id < 10"
+PER_YEAR_SQL = "SELECT released, count(*) AS titles FROM titles GROUP BY released"
+NAMES_AND_SIZES_SQL = "SELECT bucket, name AS object_name, size_bytes FROM bucket_objects"
+INVENTORY_SQL = "SELECT * FROM bucket_objects"
+ROW_COUNTS_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in LANDED_TABLES)

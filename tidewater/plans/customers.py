@@ -89,3 +89,81 @@ def customer_versions(spark: SparkSession, root: str, out_dir: str | None = None
     base = out_dir or new_work_dir(spark, "customers-history")
     write_format(customers.history(customers.customer_records(_exports(spark, root))), f"{base}/table", "parquet")
     return spark.read.parquet(f"{base}/table")
+
+
+# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+CUSTOMER_LINES_SQL = r"""
+WITH lines AS (
+    SELECT DISTINCT export_file, line_no, landed_at, value FROM customer_exports
+), classified AS (
+    SELECT *, regexp_full_match(export_file, 'customers-.*\.json') AS matches_glob,
+        CASE
+            WHEN regexp_full_match(value, '\s*') THEN 'blank'
+            WHEN NOT json_valid(value) OR json_type(value) <> 'OBJECT' THEN 'malformed'
+            WHEN NOT (json_exists(value, '$.birthdate') AND json_exists(value, '$.accounts') AND json_exists(value, '$.address')
+                      AND json_exists(value, '$.name') AND json_exists(value, '$.username') AND json_exists(value, '$.email')) THEN 'missing_field'
+            WHEN json_type(value, '$.birthdate') IN ('ARRAY', 'OBJECT') OR json_type(value, '$.accounts') IN ('ARRAY', 'OBJECT')
+                 OR json_type(value, '$.address') IN ('ARRAY', 'OBJECT') OR json_type(value, '$.name') IN ('ARRAY', 'OBJECT')
+                 OR json_type(value, '$.username') IN ('ARRAY', 'OBJECT') OR json_type(value, '$.email') IN ('ARRAY', 'OBJECT') THEN 'not_scalar'
+            ELSE 'ok'
+        END AS status
+    FROM lines
+), fielded AS (
+    SELECT *, CASE
+        WHEN status = 'missing_field' THEN CASE
+            WHEN NOT json_exists(value, '$.birthdate') THEN 'birthdate' WHEN NOT json_exists(value, '$.accounts') THEN 'accounts'
+            WHEN NOT json_exists(value, '$.address') THEN 'address' WHEN NOT json_exists(value, '$.name') THEN 'name'
+            WHEN NOT json_exists(value, '$.username') THEN 'username' ELSE 'email' END
+        WHEN status = 'not_scalar' THEN CASE
+            WHEN json_type(value, '$.birthdate') IN ('ARRAY', 'OBJECT') THEN 'birthdate'
+            WHEN json_type(value, '$.accounts') IN ('ARRAY', 'OBJECT') THEN 'accounts'
+            WHEN json_type(value, '$.address') IN ('ARRAY', 'OBJECT') THEN 'address'
+            WHEN json_type(value, '$.name') IN ('ARRAY', 'OBJECT') THEN 'name'
+            WHEN json_type(value, '$.username') IN ('ARRAY', 'OBJECT') THEN 'username' ELSE 'email' END
+        END AS field
+    FROM classified
+), records AS (
+    SELECT json_extract_string(value, '$.username') AS username, json_extract_string(value, '$.name') AS name,
+        json_extract_string(value, '$.address') AS address, json_extract_string(value, '$.birthdate') AS birthdate,
+        json_extract_string(value, '$.email') AS email, json_extract_string(value, '$.accounts') AS accounts,
+        export_file, line_no, landed_at, CAST(strptime(substr(export_file, 11, 8), '%Y%m%d') AS DATE) AS export_date
+    FROM fielded WHERE matches_glob AND status = 'ok' AND json_extract_string(value, '$.username') IS NOT NULL
+)
+"""
+
+LINE_STATUS_SQL = CUSTOMER_LINES_SQL + "SELECT export_file, line_no, status, field FROM fielded WHERE matches_glob"
+QUARANTINED_LINES_SQL = CUSTOMER_LINES_SQL + (
+    "SELECT export_file, line_no, status, field, value FROM fielded "
+    "WHERE matches_glob AND status IN ('malformed', 'missing_field', 'not_scalar')"
+)
+EXPORT_FILE_STATS_SQL = CUSTOMER_LINES_SQL + """
+SELECT export_file, bool_or(matches_glob) AS matches_glob, count(*) AS lines,
+    count(*) FILTER (WHERE status = 'blank') AS blank_lines, count(*) FILTER (WHERE status = 'ok') AS ok_lines,
+    count(*) FILTER (WHERE status IN ('malformed', 'missing_field', 'not_scalar')) AS bad_lines, max(landed_at) AS landed_at
+FROM fielded GROUP BY export_file
+"""
+NEWEST_CUSTOMERS_SQL = CUSTOMER_LINES_SQL + """
+SELECT username, r.name, r.address, r.birthdate, r.email, r.accounts, r.export_file, r.export_date FROM (
+    SELECT username, arg_max({name: name, address: address, birthdate: birthdate, email: email, accounts: accounts,
+                              export_file: export_file, export_date: export_date},
+                             (export_date, landed_at, export_file, line_no)) AS r
+    FROM records GROUP BY username
+)
+"""
+CUSTOMER_HISTORY_SQL = CUSTOMER_LINES_SQL + """
+, ordered AS (
+    SELECT *, lag(username) OVER w IS NULL
+        OR name IS DISTINCT FROM lag(name) OVER w OR address IS DISTINCT FROM lag(address) OVER w
+        OR birthdate IS DISTINCT FROM lag(birthdate) OVER w OR email IS DISTINCT FROM lag(email) OVER w
+        OR accounts IS DISTINCT FROM lag(accounts) OVER w AS starts
+    FROM records WINDOW w AS (PARTITION BY username ORDER BY export_date, landed_at, export_file, line_no)
+), versions AS (
+    SELECT username, CAST(row_number() OVER (PARTITION BY username ORDER BY export_date, landed_at, export_file, line_no) AS INTEGER) AS version,
+        name, address, birthdate, email, accounts, CAST(export_date AS TIMESTAMPTZ) AS valid_from
+    FROM ordered WHERE starts
+)
+SELECT username, version, name, address, birthdate, email, accounts, valid_from,
+    coalesce(lead(valid_from) OVER (PARTITION BY username ORDER BY version), TIMESTAMPTZ '2999-01-01 00:00:00+00') AS valid_to,
+    lead(valid_from) OVER (PARTITION BY username ORDER BY version) IS NULL AS is_current
+FROM versions
+"""

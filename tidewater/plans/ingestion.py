@@ -242,3 +242,25 @@ def execute_runs(spark: SparkSession, root: str, warehouse: str | None = None, m
                         outcome, error, stopped = "failed", str(err).splitlines()[0], name
             results.append((run_id, e["line_no"], e["table_name"], e["status"], outcome, e["target_table"], error))
     return spark.createDataFrame(results, RUN_RESULT_SCHEMA)
+
+
+# Reference SQL (DuckDB dialect, landed tables as views of the same names) for the run plan.
+RUN_PLAN_SQL = r"""
+WITH entries AS (
+    SELECT run_id, line_no, regexp_replace(value, '^\s+|\s+$', '', 'g') AS table_name FROM manifest_lines
+), kept AS (
+    SELECT * FROM entries WHERE table_name <> '' AND NOT starts_with(table_name, '#')
+), done AS (
+    SELECT run_id, table_name, bool_or(coalesce(marker_rows, 0) >= 1) AS done FROM done_markers GROUP BY ALL
+), joined AS (
+    SELECT k.run_id, k.line_no, k.table_name, r.target_table, d.done,
+        max(CASE WHEN r.table_name IS NULL THEN 1 ELSE 0 END) OVER (PARTITION BY k.run_id) AS rejected,
+        row_number() OVER (PARTITION BY k.run_id, k.table_name ORDER BY k.line_no) AS nth
+    FROM kept k LEFT JOIN dataset_registry r ON k.table_name = r.table_name
+    LEFT JOIN done d ON d.run_id = k.run_id AND d.table_name = k.table_name
+)
+SELECT run_id, line_no, table_name,
+    CASE WHEN rejected = 1 THEN 'rejected' WHEN coalesce(done, false) OR nth > 1 THEN 'skip' ELSE 'load' END AS status,
+    CASE WHEN rejected = 1 THEN NULL ELSE target_table END AS target_table
+FROM joined
+"""

@@ -27,3 +27,33 @@ def inventory_round_trip(spark: SparkSession, root: str, fmt: str = "orc", out_d
     target = out_dir or f"{new_work_dir(spark, 'inventory-' + fmt)}/objects"
     write_format(read_table(spark, root, "bucket_objects"), target, fmt)
     return spark.read.format(fmt).load(target)
+
+
+# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+RETENTION_PLAN_BASE_SQL = """
+WITH obj AS (
+    SELECT DISTINCT ON (bucket, name) bucket, name, created_at, size_bytes FROM bucket_objects
+), matched AS (
+    SELECT o.bucket, o.name, r.rule_no, r.action_type, r.storage_class,
+           CASE r.storage_class WHEN 'ARCHIVE' THEN 3 WHEN 'COLDLINE' THEN 2 WHEN 'NEARLINE' THEN 1 ELSE 0 END AS coldness
+    FROM obj o JOIN lifecycle_rules r ON o.bucket = r.bucket
+    WHERE epoch_us(TIMESTAMPTZ '2026-12-01 00:00:00+00') - epoch_us(o.created_at) >= CAST(r.age_days AS BIGINT) * 86400000000
+      AND (r.matches_prefix IS NULL OR len(list_filter(r.matches_prefix, lambda p: starts_with(o.name, p))) > 0)
+), best AS (
+    SELECT bucket, name,
+        min(rule_no) FILTER (WHERE action_type = 'Delete') AS delete_rule,
+        arg_min(storage_class, (-coldness, rule_no)) FILTER (WHERE action_type = 'SetStorageClass') AS cls,
+        arg_min(rule_no, (-coldness, rule_no)) FILTER (WHERE action_type = 'SetStorageClass') AS cls_rule
+    FROM matched GROUP BY bucket, name
+), plan AS (
+    SELECT o.bucket, o.name,
+        CASE WHEN b.delete_rule IS NOT NULL THEN 'delete' WHEN b.cls_rule IS NOT NULL THEN 'set_storage_class' ELSE 'keep' END AS action,
+        CASE WHEN b.delete_rule IS NULL THEN b.cls END AS target_class,
+        CAST(coalesce(b.delete_rule, b.cls_rule) AS INTEGER) AS rule_no, o.size_bytes
+    FROM obj o LEFT JOIN best b USING (bucket, name)
+)
+"""
+RETENTION_PLAN_SQL = RETENTION_PLAN_BASE_SQL + "SELECT bucket, name, action, target_class, rule_no FROM plan"
+RETENTION_SUMMARY_SQL = RETENTION_PLAN_BASE_SQL + (
+    "SELECT bucket, action, target_class, count(*) AS objects, CAST(sum(size_bytes) AS BIGINT) AS total_bytes FROM plan GROUP BY ALL"
+)

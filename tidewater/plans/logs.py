@@ -44,3 +44,59 @@ def access_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 
 def access_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
     return access_logs.distinct_clients_per_day(_lines(spark, root))
+
+
+# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+PARSED_LINES_SQL = r"""
+WITH lines AS (SELECT DISTINCT server, log_file, line_no, value FROM access_lines),
+m AS (
+    SELECT *, regexp_matches(value, '^([\d.]+) (\S+) (\S+) \[([\w\d:/]+\s[+\-]\d{4})\] "(.+?)" (\d{3}) ([\d\-]+) "([^"]+)" "([^"]+)".*') AS matched
+    FROM lines
+), f AS (
+    SELECT server, log_file, line_no, value, matched,
+        CASE WHEN matched THEN regexp_extract(value, '^([\d.]+) (\S+) (\S+) \[([\w\d:/]+\s[+\-]\d{4})\] "(.+?)" (\d{3}) ([\d\-]+) "([^"]+)" "([^"]+)"',
+             ['ip', 'ident', 'user', 'time', 'request', 'status', 'bytes', 'referer', 'agent']) END AS g
+    FROM m
+), parsed AS (
+    SELECT server, log_file, line_no, value, matched, g.ip, g.ident, g."user", g.time, g.request,
+        CAST(g.status AS INTEGER) AS status,
+        CASE WHEN regexp_full_match(g.bytes, '[0-9]+') THEN TRY_CAST(g.bytes AS BIGINT) END AS bytes,
+        g.referer, g.agent
+    FROM f
+), timed AS (
+    SELECT *, try_strptime(regexp_replace(time, '\s', ' ', 'g'), '%d/%b/%Y:%H:%M:%S %z') AS ts
+    FROM parsed WHERE matched
+), report AS (
+    SELECT ip, "user", request, count(*) AS requests, CAST(sum(b) AS BIGINT) AS total_bytes FROM (
+        SELECT CASE WHEN matched AND "user" <> '"-"' THEN ip END AS ip,
+               CASE WHEN matched AND "user" <> '"-"' THEN "user" END AS "user",
+               CASE WHEN matched AND "user" <> '"-"' THEN request END AS request,
+               CASE WHEN matched THEN coalesce(bytes, 0) ELSE 0 END AS b
+        FROM parsed
+    ) GROUP BY ALL
+)
+"""
+
+ACCESS_LOG_FIELDS_SQL = PARSED_LINES_SQL + (
+    'SELECT server, log_file, line_no, matched, ip, ident, "user", time, request, status, bytes, referer, agent FROM parsed'
+)
+TRAFFIC_REPORT_SQL = PARSED_LINES_SQL + "SELECT * FROM report"
+TRAFFIC_TEXT_SQL = PARSED_LINES_SQL + """
+SELECT '(' || coalesce(ip, 'null') || ',' || coalesce("user", 'null') || ',' || coalesce(request, 'null') || ')'
+       || chr(9) || 'bytes=' || coalesce(CAST(total_bytes AS VARCHAR), 'null') || chr(9) || 'n=' || CAST(requests AS VARCHAR) AS line
+FROM report
+"""
+PARSE_FAILURES_SQL = PARSED_LINES_SQL + """
+SELECT server, log_file, count(*) AS lines, count(*) FILTER (WHERE NOT matched) AS unmatched,
+       count(*) FILTER (WHERE length(value) = 0) AS empty
+FROM parsed GROUP BY server, log_file
+"""
+TRAFFIC_BY_HOUR_SQL = PARSED_LINES_SQL + """
+SELECT date_trunc('hour', ts) AS hour_utc, count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes,
+       count(DISTINCT ip) AS clients
+FROM timed WHERE ts IS NOT NULL GROUP BY 1
+"""
+HEAVY_HITTERS_SQL = PARSED_LINES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, ip) AS INTEGER) AS rank, ip, n AS approx_requests
+FROM (SELECT ip, count(*) AS n FROM parsed WHERE matched GROUP BY ip) ORDER BY n DESC, ip LIMIT 10
+"""

@@ -1,0 +1,62 @@
+"""Reference SQL of the jobs that have one, keyed by job name, for tests against DuckDB."""
+
+from __future__ import annotations
+
+from tidewater.plans import catalog, customers, ingestion, inventory, logs, ratings, sensors, words
+
+
+def all_sql() -> dict[str, str]:
+    return {
+        "upsert_customers": customers.NEWEST_CUSTOMERS_SQL,
+        "customer_history": customers.CUSTOMER_HISTORY_SQL,
+        "stream_customer_ingest": customers.NEWEST_CUSTOMERS_SQL,
+        "add_surrogate_key": catalog.SURROGATE_KEY_SQL,
+        "sql_surrogate_key": catalog.CUSTOMER_SURROGATE_KEY_SQL,
+        "scan_format_orc": catalog.INVENTORY_SQL,
+        "project_columns": catalog.NAMES_AND_SIZES_SQL,
+        "project_arithmetic": catalog.NEXT_YEAR_SQL,
+        "filter_compare": catalog.RELEASED_AFTER_2000_SQL,
+        "ingest_run_plan": ingestion.RUN_PLAN_SQL,
+        "validate_customer_records": customers.LINE_STATUS_SQL,
+        "quarantine_customer_lines": customers.QUARANTINED_LINES_SQL,
+        "export_file_stats": customers.EXPORT_FILE_STATS_SQL,
+        "table_row_counts": catalog.ROW_COUNTS_SQL,
+        "log_traffic_report": logs.TRAFFIC_REPORT_SQL,
+        "parse_access_log": logs.ACCESS_LOG_FIELDS_SQL,
+        "format_traffic_lines": logs.TRAFFIC_TEXT_SQL,
+        "log_parse_failures": logs.PARSE_FAILURES_SQL,
+        "log_traffic_by_hour": logs.TRAFFIC_BY_HOUR_SQL,
+        "log_heavy_hitters_approx": logs.HEAVY_HITTERS_SQL,
+        "stream_log_traffic": logs.TRAFFIC_REPORT_SQL,
+        "join_recs_relevant": ratings.RECS_WITH_RELEVANT_SQL,
+        "precision_at_k": ratings.PRECISION_AT_K_SQL,
+        "mean_average_precision": ratings.MEAN_AVERAGE_PRECISION_SQL,
+        "ndcg_at_k": ratings.NDCG_AT_K_SQL,
+        "join_predictions_labels": ratings.PREDICTIONS_WITH_LABELS_SQL,
+        "rmse": ratings.RMSE_SQL,
+        "r_squared": ratings.R_SQUARED_SQL,
+        "clamp_scores": ratings.CLAMPED_SCORES_SQL,
+        "popular_titles": ratings.POPULAR_TITLES_SQL,
+        "parse_ratings": ratings.PARSE_RATINGS_SQL,
+        "quarantine_rating_lines": ratings.QUARANTINE_RATING_LINES_SQL,
+        "ratings_summary": ratings.RATINGS_SUMMARY_SQL,
+        "count_ratings_by_value": ratings.RATINGS_BY_VALUE_SQL,
+        "binarize_ratings": ratings.BINARIZED_RATINGS_SQL,
+        "score_by_item_mean": ratings.ITEM_MEAN_SCORES_SQL,
+        "top10_per_user": ratings.TOP10_SQL,
+        "collect_relevant": ratings.RELEVANT_ITEMS_SQL,
+        "extract_item_ids": ratings.RELEVANT_ITEMS_IN_ORDER_SQL,
+        "retention_plan": inventory.RETENTION_PLAN_SQL,
+        "retention_summary": inventory.RETENTION_SUMMARY_SQL,
+        "hvac_line_filter": sensors.SHORT_FIELD_LINES_SQL,
+        "hvac_bad_lines": sensors.SHORT_LINES_SQL,
+        "sort_rows": catalog.SORTED_BY_RELEASE_SQL,
+        "preview_rows": catalog.PREVIEW_SQL,
+        "sql_temp_view": catalog.BELOW_TEN_SQL,
+        "sql_global_view": catalog.PER_YEAR_SQL,
+        "stream_word_count": words.BATCH_WORD_COUNTS_SQL,
+        "stream_word_count_resume": words.BATCH_WORD_COUNTS_SQL,
+        "stream_batch_preview": words.BATCH_PREVIEW_SQL,
+        "word_count": words.WORD_COUNTS_SQL,
+        "split_words": words.WORDS_PER_LINE_SQL,
+    }

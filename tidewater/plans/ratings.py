@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import metrics, ratings
+from tidewater.session import new_work_dir
 from tidewater.sources.landed import read_table
 
 
@@ -17,9 +18,12 @@ def parse_rating_lines(spark: SparkSession, root: str) -> DataFrame:
     return valid_ratings(spark, root)
 
 
-def rejected_rating_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Rating lines that do not parse, with the first reason."""
-    return ratings.quarantine_rating_lines(read_table(spark, root, "rating_lines"))
+def rejected_rating_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the rating lines that do not parse, with the first reason, to a quarantine folder and
+    return them."""
+    target = out_dir or f"{new_work_dir(spark, 'ratings-quarantine')}/lines"
+    ratings.quarantine_rating_lines(read_table(spark, root, "rating_lines")).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def summarise_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +103,94 @@ def item_mean_r_squared(spark: SparkSession, root: str) -> DataFrame:
 
 def most_relevant_titles(spark: SparkSession, root: str) -> DataFrame:
     return ratings.popular_titles(valid_ratings(spark, root), read_table(spark, root, "titles"), 20)
+
+
+# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+VALID_RATINGS_SQL = r"""
+WITH stripped AS (
+    SELECT source_file, line_no, value, regexp_replace(value, '^\s+|\s+$', '', 'g') AS s
+    FROM rating_lines
+), fields AS (
+    SELECT *, string_split(s, '::') AS f FROM stripped
+), typed AS (
+    SELECT source_file, line_no, value, s, len(f) AS n,
+        CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS "user",
+        CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS item,
+        CASE WHEN len(f) >= 3 AND regexp_full_match(f[3], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN TRY_CAST(f[3] AS DOUBLE) END AS raw
+    FROM fields
+), classified AS (
+    SELECT *, CASE WHEN s = '' THEN 'blank' WHEN n < 3 THEN 'too_few_fields' WHEN "user" IS NULL THEN 'bad_user'
+                   WHEN item IS NULL THEN 'bad_item' WHEN raw IS NULL THEN 'bad_rating' END AS reason
+    FROM typed
+), valid AS (
+    SELECT source_file, line_no, "user", item, raw - 2.5 AS rating FROM classified WHERE reason IS NULL
+), item_scores AS (
+    SELECT item, avg(rating) AS score FROM valid GROUP BY item
+), scores AS (
+    SELECT p."user", p.item, s.score FROM (SELECT DISTINCT "user", item FROM valid) p JOIN item_scores s USING (item)
+), top10 AS (
+    SELECT "user", CAST(rank AS INTEGER) AS rank, item, score FROM (
+        SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY score DESC, item ASC) AS rank FROM scores
+    ) WHERE rank <= 10
+), relevant AS (
+    SELECT "user", list_sort(coalesce(list_distinct(list(item) FILTER (WHERE rating > 0)), [])) AS relevant
+    FROM valid GROUP BY "user"
+), pairs AS (
+    SELECT r."user", r.recs, v.relevant FROM (
+        SELECT "user", list(item ORDER BY rank) AS recs FROM top10 GROUP BY "user"
+    ) r JOIN relevant v USING ("user")
+), per_user AS (
+    SELECT "user", recs, relevant, len(relevant) AS nrel,
+        list_transform(range(1, 11), lambda i: CASE WHEN i <= len(recs) AND list_contains(relevant, recs[i]) THEN 1 ELSE 0 END) AS hits
+    FROM pairs
+), predictions AS (
+    SELECT v.source_file, v.line_no, v."user", v.item, s.score AS prediction, v.rating AS label
+    FROM valid v JOIN scores s USING ("user", item)
+)
+"""
+
+PARSE_RATINGS_SQL = VALID_RATINGS_SQL + 'SELECT source_file, line_no, "user", item, rating FROM valid'
+QUARANTINE_RATING_LINES_SQL = VALID_RATINGS_SQL + "SELECT source_file, line_no, value, reason FROM classified WHERE reason IS NOT NULL"
+RATINGS_SUMMARY_SQL = VALID_RATINGS_SQL + 'SELECT count(*) AS ratings, count(DISTINCT "user") AS users, count(DISTINCT item) AS items FROM valid'
+RATINGS_BY_VALUE_SQL = VALID_RATINGS_SQL + "SELECT rating + 2.5 AS raw_rating, count(*) AS ratings FROM valid GROUP BY 1"
+BINARIZED_RATINGS_SQL = VALID_RATINGS_SQL + (
+    'SELECT source_file, line_no, "user", item, CASE WHEN rating > 0 THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS label FROM valid'
+)
+RELEVANT_ITEMS_SQL = VALID_RATINGS_SQL + 'SELECT "user", relevant FROM relevant'
+RELEVANT_ITEMS_IN_ORDER_SQL = VALID_RATINGS_SQL + (
+    'SELECT "user", coalesce(list(item ORDER BY source_file, line_no) FILTER (WHERE rating > 0), []) AS items '
+    'FROM valid GROUP BY "user"'
+)
+ITEM_MEAN_SCORES_SQL = VALID_RATINGS_SQL + 'SELECT "user", item, score FROM scores'
+CLAMPED_SCORES_SQL = VALID_RATINGS_SQL + 'SELECT "user", item, score, least(greatest(score, 0.0), 1.0) AS clamped FROM scores'
+TOP10_SQL = VALID_RATINGS_SQL + 'SELECT "user", rank, item, score FROM top10'
+RECS_WITH_RELEVANT_SQL = VALID_RATINGS_SQL + 'SELECT "user", recs, relevant FROM pairs'
+PRECISION_AT_K_SQL = VALID_RATINGS_SQL + """
+SELECT k, avg(list_sum(hits[1:k]) / k) AS precision
+FROM per_user, (SELECT unnest([1, 3, 5]) AS k) ks GROUP BY k
+"""
+MEAN_AVERAGE_PRECISION_SQL = VALID_RATINGS_SQL + """
+SELECT avg(CASE WHEN nrel = 0 THEN 0.0 ELSE list_sum(list_transform(range(1, 11),
+    lambda i: CASE WHEN hits[i] = 1 THEN list_sum(hits[1:i]) / i ELSE 0.0 END)) / nrel END) AS map
+FROM per_user
+"""
+NDCG_AT_K_SQL = VALID_RATINGS_SQL + """
+SELECT k, avg(CASE WHEN nrel = 0 THEN 0.0 ELSE
+    list_sum(list_transform(range(1, k + 1), lambda i: hits[i] / log2(i + 1)))
+    / list_sum(list_transform(range(1, least(k, nrel) + 1), lambda i: 1.0 / log2(i + 1))) END) AS ndcg
+FROM per_user, (SELECT unnest([1, 3, 5]) AS k) ks GROUP BY k
+"""
+PREDICTIONS_WITH_LABELS_SQL = VALID_RATINGS_SQL + "SELECT * FROM predictions"
+RMSE_SQL = VALID_RATINGS_SQL + "SELECT sqrt(avg((prediction - label) ^ 2)) AS rmse FROM predictions"
+R_SQUARED_SQL = VALID_RATINGS_SQL + """
+SELECT 1 - sum((prediction - label) ^ 2) / nullif(sum((label - m) ^ 2), 0) AS r_squared
+FROM predictions, (SELECT avg(label) AS m FROM predictions)
+"""
+POPULAR_TITLES_SQL = VALID_RATINGS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY relevant_ratings DESC, item_id) AS INTEGER) AS rank, * FROM (
+    SELECT t.item_id, t.title, count(*) FILTER (WHERE v.rating > 0) AS relevant_ratings, count(*) AS ratings,
+           avg(v.rating + 2.5) AS mean_rating
+    FROM valid v JOIN titles t ON v.item = t.item_id GROUP BY t.item_id, t.title
+) ORDER BY relevant_ratings DESC, item_id LIMIT 20
+"""

@@ -21,3 +21,31 @@ def sensor_lines_with_short_field(spark: SparkSession, root: str, out_dir: str |
 
 def sensor_lines_too_short(spark: SparkSession, root: str) -> DataFrame:
     return sensor_lines.short_lines(read_table(spark, root, "hvac_lines"), 7)
+
+
+def ingest_sensor_readings(spark: SparkSession, root: str, run=None) -> DataFrame:
+    """Load the sensor CSV exports into the published readings table and return it.
+
+    The seven header columns are checked before anything is written; the done marker follows the data.
+    """
+    from tidewater.operators.contracts import HVAC_CONTRACT
+    from tidewater.plans.ingestion import IngestionRun
+
+    run = run or IngestionRun.fresh(spark)
+    lines = read_table(spark, root, "hvac_lines")
+    run.ingest("hvac", "raw.hvac_readings", lambda: sensor_lines.parse_csv_lines(lines, HVAC_CONTRACT), HVAC_CONTRACT)
+    return run.reuse("hvac")
+
+
+# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+SENSOR_FIELDS_SQL = r"""
+WITH l AS (
+    SELECT source_file, line_no, value, regexp_replace(value, '\r$', '') AS v FROM hvac_lines
+), f AS (
+    SELECT *, CASE WHEN v = '' THEN [''] WHEN regexp_replace(v, ',+$', '') = '' THEN []::VARCHAR[]
+                   ELSE string_split(regexp_replace(v, ',+$', ''), ',') END AS fs
+    FROM l
+)
+"""
+SHORT_FIELD_LINES_SQL = SENSOR_FIELDS_SQL + "SELECT source_file, line_no, v AS value FROM f WHERE len(fs) >= 7 AND length(fs[7]) = 1"
+SHORT_LINES_SQL = SENSOR_FIELDS_SQL + "SELECT source_file, line_no, CAST(len(fs) AS INTEGER) AS fields, value FROM f WHERE len(fs) < 7"
