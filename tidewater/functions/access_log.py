@@ -41,10 +41,27 @@ def matches(line: Column) -> Column:
     return line.rlike(ACCESS_LOG_PATTERN)
 
 
-def field(line: Column, name: str, matched: Column | None = None) -> Column:
-    """The text of one field; null when the line does not match."""
+# Joins the captured groups in one pass; a NUL cannot be part of a field unless the line holds one.
+_SEPARATOR = "\u0000"
+_ALL_GROUPS = _SEPARATOR.join(f"${i}" for i in range(1, len(FIELD_GROUPS) + 1)) + _SEPARATOR
+
+
+def all_fields(line: Column) -> Column:
+    """Every captured group of a matching line as an array, from a single regular-expression pass
+    (one ``regexp_replace`` and a split) instead of one extraction per field. Null for a line that
+    contains a NUL character, which falls back to per-field extraction."""
+    joined = F.regexp_replace(line, ACCESS_LOG_PATTERN, _ALL_GROUPS)
+    return F.when(~line.contains(_SEPARATOR), F.split(joined, _SEPARATOR, -1))
+
+
+def field(line: Column, name: str, matched: Column | None = None, fields: Column | None = None) -> Column:
+    """The text of one field; null when the line does not match. With ``fields`` (from
+    ``all_fields``) the field is read from that array."""
     m = matches(line) if matched is None else matched
-    return F.when(m, F.regexp_extract(line, ACCESS_LOG_PATTERN, FIELD_GROUPS[name]))
+    group = FIELD_GROUPS[name]
+    slow = F.regexp_extract(line, ACCESS_LOG_PATTERN, group)
+    text = slow if fields is None else F.coalesce(F.get(fields, group - 1), slow)
+    return F.when(m, text)
 
 
 def byte_count(bytes_text: Column) -> Column:

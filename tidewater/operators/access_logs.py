@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import access_log as AL
-from tidewater.sources.landed import distinct_lines
+from tidewater.sources.landed import distinct_lines, spread_for_parsing
 
 LINE_KEY = ("server", "log_file", "line_no")
 
 
 def _parsed(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     value = F.col("value")
-    matched = AL.matches(value)
-    cols = [*LINE_KEY, matched.alias("matched")]
+    spread = spread_for_parsing(lines.select(*LINE_KEY, "value"), LINE_KEY)
+    # The match flag and the group array are their own columns, so each is computed once per line and
+    # then read by every field.
+    staged = spread.select(
+        *LINE_KEY, "value", AL.matches(value).alias("matched"), AL.all_fields(value).alias("_groups")
+    )
+    cols = [*LINE_KEY, "matched"]
     for name in fields:
-        cols.append(AL.field(value, name, matched).alias(name))
-    return lines.select(*cols)
+        cols.append(AL.field(value, name, F.col("matched"), F.col("_groups")).alias(name))
+    return staged.select(*cols)
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def format_traffic_lines(report: DataFrame) -> DataFrame:
 
 def parse_failures(lines: DataFrame) -> DataFrame:
     """Per (server, log_file): distinct lines, lines that do not match (empty ones included), empty lines."""
-    flagged = lines.select(
+    flagged = spread_for_parsing(lines.select(*LINE_KEY, "value"), LINE_KEY).select(
         *LINE_KEY, AL.matches(F.col("value")).alias("matched"), (F.length("value") == 0).alias("is_empty")
     )
     return (
@@ -104,15 +109,19 @@ def parse_failures(lines: DataFrame) -> DataFrame:
 
 
 def _timed(lines: DataFrame) -> DataFrame:
-    """Distinct matching lines whose time parses: ``ts`` (instant), ``ip``, ``bytes`` (0 unless digits)."""
+    """Distinct matching lines whose time parses: ``ts`` (instant), ``ip``, ``bytes`` (0 unless digits).
+
+    The filter comes after the de-duplication on the line key, so it runs where the parsing runs,
+    after the exchange, instead of being pushed into the scan tasks.
+    """
     parsed = _parsed(lines, ("ip", "time", "bytes"))
-    timed = parsed.where(F.col("matched")).select(
+    timed = parsed.select(
         *LINE_KEY,
-        AL.request_time(F.col("time")).alias("ts"),
+        F.when(F.col("matched"), AL.request_time(F.col("time"))).alias("ts"),
         "ip",
         F.coalesce(AL.byte_count(F.col("bytes")), F.lit(0)).cast("bigint").alias("bytes"),
     )
-    return distinct_lines(timed.where(F.col("ts").isNotNull()), LINE_KEY)
+    return distinct_lines(timed, LINE_KEY).where(F.col("ts").isNotNull())
 
 
 def traffic_by_hour(lines: DataFrame) -> DataFrame:
@@ -148,8 +157,9 @@ def heavy_hitters(lines: DataFrame, k: int = 10) -> DataFrame:
     one row per address and task, and the top-k is a bounded take over the final counts, never a
     global sort. Ties go to the smaller address text.
     """
-    parsed = _parsed(lines, ("ip",)).where(F.col("matched")).select(*LINE_KEY, "ip")
-    counts = distinct_lines(parsed, LINE_KEY).groupBy("ip").agg(F.count(F.lit(1)).alias("approx_requests"))
+    parsed = _parsed(lines, ("ip",)).select(*LINE_KEY, "ip")
+    matching = distinct_lines(parsed, LINE_KEY).where(F.col("ip").isNotNull())
+    counts = matching.groupBy("ip").agg(F.count(F.lit(1)).alias("approx_requests"))
     top = counts.orderBy(F.col("approx_requests").desc(), F.col("ip").asc()).limit(k)
     w = Window.orderBy(F.col("approx_requests").desc(), F.col("ip").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ip", "approx_requests")

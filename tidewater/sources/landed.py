@@ -30,3 +30,21 @@ def distinct_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     first, so the shuffle carries only those.
     """
     return lines.dropDuplicates(list(keys))
+
+
+def spread_for_parsing(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hash-partition ``lines`` by the line key when the scan gives fewer partitions than the cluster
+    has cores; otherwise leave them as scanned.
+
+    Parsing is the CPU-heavy part of the line jobs. A few large input files would confine it to a few
+    tasks; the exchange added here spreads it over the cluster, and because it is on the line key the
+    de-duplication after parsing reuses it instead of shuffling again. Well-split input keeps the
+    cheaper plan: parse in the scan tasks and shuffle only the parsed fields. Streams are left as
+    they are.
+    """
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(*keys)
+    return lines
