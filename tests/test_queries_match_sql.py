@@ -3,7 +3,7 @@
 import pytest
 
 from tests.sqlcheck import assert_matches_sql, duck
-from tidewater.plans import catalog, customers, ingestion, inventory, logs, oracles, ratings, sensors, words
+from tidewater.plans import catalog, customers, formats, ingestion, inventory, logs, oracles, ratings, sensors, words
 
 JOBS = {
     "upsert_customers": customers.newest_customers,
@@ -53,6 +53,11 @@ JOBS = {
     "sql_global_view": catalog.titles_per_year_other_session,
     "word_count": words.word_counts,
     "split_words": words.words_per_line,
+    "scan_json": formats.customers_json_round_trip,
+    "scan_csv": formats.orders_csv_round_trip,
+    "scan_parquet": formats.orders_parquet_round_trip,
+    "scan_text": formats.customer_names_text_round_trip,
+    "count_by_key": formats.orders_per_status,
 }
 
 
@@ -70,3 +75,9 @@ def test_released_after_sql_form_matches_dataframe_form(spark, sf001):
     a = catalog.titles_released_after(spark, sf001, 2000)
     b = catalog.titles_released_after_sql(spark, sf001, 2000)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_single_file_sink_writes_one_data_file(spark, sf001):
+    df = formats.nation_single_file(spark, sf001)
+    assert df.count() == 25
+    assert df.select("data_file").distinct().count() == 1

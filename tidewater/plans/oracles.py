@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.plans import catalog, customers, ingestion, inventory, logs, ratings, sensors, words
+from tidewater.plans import catalog, customers, formats, ingestion, inventory, logs, ratings, sensors, words
 
 
 def all_sql() -> dict[str, str]:
@@ -59,4 +59,9 @@ def all_sql() -> dict[str, str]:
         "stream_batch_preview": words.BATCH_PREVIEW_SQL,
         "word_count": words.WORD_COUNTS_SQL,
         "split_words": words.WORDS_PER_LINE_SQL,
+        "scan_json": formats.CUSTOMER_SQL,
+        "scan_csv": formats.ORDERS_SQL,
+        "scan_parquet": formats.ORDERS_SQL,
+        "scan_text": formats.CUSTOMER_NAMES_SQL,
+        "count_by_key": formats.ORDERS_PER_STATUS_SQL,
     }
