@@ -37,10 +37,17 @@ def matching_lines(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     return distinct_lines(exports.where(glob_matches(F.col("export_file"), glob)), LINE_KEY)
 
 
-def line_status(value: Column, contract: Contract = CUSTOMER_CONTRACT) -> tuple[Column, Column]:
-    """(status, field) of a line: the first of blank, malformed, missing_field, not_scalar, else ok;
-    ``field`` is the first offending contract field, in contract order."""
-    v = J.as_variant(value)
+def with_variant(lines: DataFrame) -> DataFrame:
+    """Add ``_v``, the line parsed once as VARIANT, as its own column so every check reads it instead
+    of parsing the line again."""
+    return lines.select("*", J.as_variant(F.col("value")).alias("_v"))
+
+
+def line_status(value: Column, v: Column | None = None, contract: Contract = CUSTOMER_CONTRACT) -> tuple[Column, Column]:
+    """(status, field) of a line whose VARIANT form is ``v``: the first of blank, malformed,
+    missing_field, not_scalar, else ok; ``field`` is the first offending contract field, in contract
+    order. ``v`` defaults to the ``_v`` column that ``with_variant`` adds."""
+    v = F.col("_v") if v is None else v
     missing = F.coalesce(*[F.when(~J.has_key(v, c), F.lit(c)) for c in contract.columns])
     nested = F.coalesce(*[F.when(J.is_nested(v, c), F.lit(c)) for c in contract.columns])
     blank = value.rlike(r"^\s*$")
@@ -58,13 +65,15 @@ def line_status(value: Column, contract: Contract = CUSTOMER_CONTRACT) -> tuple[
 def validate_records(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """Every distinct line of the matching files with ``status`` and ``field``."""
     status, field = line_status(F.col("value"))
-    return matching_lines(exports, glob).select(*LINE_KEY, status.alias("status"), field.alias("field"))
+    return with_variant(matching_lines(exports, glob)).select(*LINE_KEY, status.alias("status"), field.alias("field"))
 
 
 def quarantine_lines(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """Lines that fail validation (blank lines are dropped silently), with status, field and raw text."""
     status, field = line_status(F.col("value"))
-    flagged = matching_lines(exports, glob).select(*LINE_KEY, status.alias("status"), field.alias("field"), "value")
+    flagged = with_variant(matching_lines(exports, glob)).select(
+        *LINE_KEY, status.alias("status"), field.alias("field"), "value"
+    )
     return flagged.where(F.col("status").isin("malformed", "missing_field", "not_scalar"))
 
 
@@ -78,7 +87,7 @@ def customer_records(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     ``username, name, address, birthdate, email, accounts, export_file, line_no, landed_at,
     export_date``."""
     status, _ = line_status(F.col("value"))
-    ok = matching_lines(exports, glob).where(status == "ok")
+    ok = with_variant(matching_lines(exports, glob)).where(status == "ok")
     rec = J.parse_records(F.col("value"), CUSTOMER_CONTRACT.schema())
     parsed = ok.select(
         *LINE_KEY, "landed_at", export_date(F.col("export_file")).alias("export_date"), rec.alias("r")
@@ -165,7 +174,7 @@ def export_file_stats(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """Per landed export file, matching the glob or not: distinct lines, blank, ok and bad lines, and
     the file's latest landing time."""
     status, _ = line_status(F.col("value"))
-    lines = distinct_lines(exports, LINE_KEY).select("export_file", "landed_at", status.alias("status"))
+    lines = with_variant(distinct_lines(exports, LINE_KEY)).select("export_file", "landed_at", status.alias("status"))
     return lines.groupBy("export_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("status") == "blank").alias("blank_lines"),
@@ -192,8 +201,11 @@ def load_customers(spark: SparkSession, exports: DataFrame, glob: str = EXPORT_G
     it raises ``ContractError`` before anything is written when a contract key is absent from every
     line, or always holds an array or object.
     """
-    lines = matching_lines(exports, glob).where(~F.col("value").rlike(r"^\s*$"))
-    inferred = J.infer_top_level_types(spark, lines)
+    not_blank = ~F.col("value").rlike(r"^\s*$")
+    # Copies of a line do not change the schema, so inference reads the matching lines as landed and
+    # needs no de-duplicating shuffle.
+    inferred = J.infer_top_level_types(spark, exports.where(glob_matches(F.col("export_file"), glob) & not_blank))
+    lines = matching_lines(exports, glob).where(not_blank)
     problems = [f"column '{c}' is missing" for c in contract.columns if c not in inferred]
     problems += [
         f"column '{c}' holds {inferred[c].split('<')[0].lower()} values, not strings"
