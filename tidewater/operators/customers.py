@@ -62,21 +62,30 @@ def line_status(value: Column, v: Column | None = None, contract: Contract = CUS
     return status, field
 
 
+def prepared_lines(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
+    """Distinct lines of the matching files, each with its VARIANT form ``_v``."""
+    return with_variant(matching_lines(exports, glob))
+
+
 def validate_records(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """Every distinct line of the matching files with ``status`` and ``field``."""
     status, field = line_status(F.col("value"))
-    return with_variant(matching_lines(exports, glob)).select(*LINE_KEY, status.alias("status"), field.alias("field"))
+    return prepared_lines(exports, glob).select(*LINE_KEY, status.alias("status"), field.alias("field"))
 
 
-def quarantine_lines(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
-    """Lines that fail validation (blank lines are dropped silently), with status, field and raw text."""
+def quarantine_prepared(prepared: DataFrame) -> DataFrame:
+    """Lines of ``prepared_lines`` that fail validation (blank lines are dropped silently), with
+    status, field and raw text."""
     status, field = line_status(F.col("value"))
-    flagged = with_variant(matching_lines(exports, glob)).select(
-        *LINE_KEY, status.alias("status"), field.alias("field"), "value"
-    )
+    flagged = prepared.select(*LINE_KEY, status.alias("status"), field.alias("field"), "value")
     return flagged.where(F.col("status").isin("malformed", "missing_field", "not_scalar"))
 
 
+def quarantine_lines(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
+    """Lines of the matching files that fail validation, with status, field and raw text."""
+    return quarantine_prepared(prepared_lines(exports, glob))
+
+
 def export_date(export_file: Column) -> Column:
     """The export date: the eight digits after ``customers-`` in the file name."""
     return F.to_date(F.regexp_extract(export_file, r"^customers-(\d{8})", 1), "yyyyMMdd")
@@ -86,8 +95,13 @@ def customer_records(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """The ok lines with a non-null username, with their contract values and ordering keys:
     ``username, name, address, birthdate, email, accounts, export_file, line_no, landed_at,
     export_date``."""
+    return records_from_prepared(prepared_lines(exports, glob))
+
+
+def records_from_prepared(prepared: DataFrame) -> DataFrame:
+    """The ok records with a non-null username from ``prepared_lines``."""
     status, _ = line_status(F.col("value"))
-    ok = with_variant(matching_lines(exports, glob)).where(status == "ok")
+    ok = prepared.where(status == "ok")
     rec = J.parse_records(F.col("value"), CUSTOMER_CONTRACT.schema())
     parsed = ok.select(
         *LINE_KEY, "landed_at", export_date(F.col("export_file")).alias("export_date"), rec.alias("r")

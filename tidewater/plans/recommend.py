@@ -41,7 +41,9 @@ def als_evaluation(spark: SparkSession, root: str, seed: int = recommend.DEFAULT
     lines = read_table(spark, root, "rating_lines")
     target = quarantine_dir or f"{new_work_dir(spark, 'ratings-quarantine')}/lines"
     R.quarantine_rating_lines(lines).write.mode("errorifexists").parquet(target)
-    valid = R.parse_ratings(lines)
+    # The parsed ratings feed the summary, training, the relevant sets and the scored pairs; writing
+    # them once to the checkpoint folder cuts the lineage so none of those re-reads the raw lines.
+    valid = R.parse_ratings(lines).checkpoint()
     summary = R.ratings_summary(valid).first()
     log.info("ratings=%d users=%d items=%d", summary["ratings"], summary["users"], summary["items"])
     model = recommend.train_als(valid, seed=seed)

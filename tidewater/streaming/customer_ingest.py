@@ -58,24 +58,43 @@ def read_version(spark: SparkSession, table_dir: str, version: int | None, schem
     return spark.read.parquet(f"{table_dir}/v={version}")
 
 
-def upsert_writer(table_dir: str, quarantine_dir: str, glob: str = customers.EXPORT_GLOB):
-    """The ``foreachBatch`` function that merges one batch of export lines into the keyed table."""
+class UpsertWriter:
+    """The ``foreachBatch`` function that merges one batch of export lines into the keyed table.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    The batch's distinct lines are parsed once and kept for its two uses (quarantine and records).
+    The latest committed version is read from the commit log when the query (re)starts and then kept
+    in memory, since micro-batches run one after another.
+    """
+
+    def __init__(self, table_dir: str, quarantine_dir: str, glob: str = customers.EXPORT_GLOB):
+        self.table_dir, self.quarantine_dir, self.glob = table_dir, quarantine_dir, glob
+        self.version: int | None = None
+        self.started = False
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch_partition(customers.quarantine_lines(batch, glob), quarantine_dir, batch_id)
-        updates = customers.newest_per_username(customers.customer_records(batch, glob)).select(*STORED_COLUMNS)
-        previous = current_version(spark, table_dir)
+        if not self.started:
+            self.version, self.started = current_version(spark, self.table_dir), True
+        previous = self.version
         if previous is not None and previous >= batch_id:
             previous = batch_id - 1 if batch_id > 0 else None
-        current = read_version(spark, table_dir, previous, updates.schema)
-        merged = customers.merge_newest(current.select(*STORED_COLUMNS), updates).select(*STORED_COLUMNS)
-        merged.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
+        prepared = customers.prepared_lines(batch, self.glob).persist()
+        try:
+            write_batch_partition(customers.quarantine_prepared(prepared), self.quarantine_dir, batch_id)
+            updates = customers.newest_per_username(customers.records_from_prepared(prepared)).select(*STORED_COLUMNS)
+            current = read_version(spark, self.table_dir, previous, updates.schema)
+            merged = customers.merge_newest(current.select(*STORED_COLUMNS), updates).select(*STORED_COLUMNS)
+            merged.write.mode("overwrite").parquet(f"{self.table_dir}/v={batch_id}")
+        finally:
+            prepared.unpersist()
         spark.createDataFrame([(int(batch_id),)], COMMIT_SCHEMA).write.mode("overwrite").parquet(
-            f"{_commits(table_dir)}/batch={batch_id}"
+            f"{_commits(self.table_dir)}/batch={batch_id}"
         )
+        self.version = int(batch_id)
+
 
-    return merge
+def upsert_writer(table_dir: str, quarantine_dir: str, glob: str = customers.EXPORT_GLOB) -> UpsertWriter:
+    return UpsertWriter(table_dir, quarantine_dir, glob)
 
 
 def start_customer_stream(
