@@ -149,8 +149,10 @@ class IngestionRun:
         return marker.limit(1).count() > 0
 
     def _write_marker(self, table: str, target: str, rows: int) -> None:
+        """Add a one-row CSV file to the table's marker folder. Appending never removes an earlier
+        (for example empty) marker file; the table is done once the folder holds a row."""
         row = [(self.run_id, table, target, rows, datetime.now(timezone.utc))]
-        write_csv(self.spark.createDataFrame(row, MARKER_SCHEMA), self.marker_path(table), mode="overwrite", single_file=True)
+        write_csv(self.spark.createDataFrame(row, MARKER_SCHEMA), self.marker_path(table), mode="append", single_file=True)
 
     def ingest(self, table: str, target: str, load: Callable[[], DataFrame], contract: Contract | None = None) -> str:
         """Load, check, publish and mark one table; 'skipped' when this run already finished it."""

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def als_factors(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED, model_dir: str | None = None) -> DataFrame:
     """Fit the model, save it for later scoring and recommending, and return its factors."""
     model = recommend.train_als(valid_ratings(spark, root), seed=seed)
-    model.write().overwrite().save(model_dir or f"{new_work_dir(spark, 'als-model')}/model")
+    model.write().save(model_dir or f"{new_work_dir(spark, 'als-model')}/model")
     return recommend.factor_table(model)
 
 

@@ -44,8 +44,9 @@ def write_text(df: DataFrame, path: str, mode: str = "errorifexists", single_fil
     return write_format(df, path, "text", mode, single_file=single_file)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "snappy") -> str:
-    """Overwrite a Parquet folder with the given codec."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "snappy") -> str:
+    """Write a Parquet folder with the given codec; by default fails if ``path`` exists (pass
+    ``mode="overwrite"`` to replace a folder you own)."""
     return write_format(df, path, "parquet", mode, {"compression": compression})
 
 

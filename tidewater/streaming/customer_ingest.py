@@ -87,9 +87,7 @@ class UpsertWriter:
             merged.write.mode("overwrite").parquet(f"{self.table_dir}/v={batch_id}")
         finally:
             prepared.unpersist()
-        spark.createDataFrame([(int(batch_id),)], COMMIT_SCHEMA).write.mode("overwrite").parquet(
-            f"{_commits(self.table_dir)}/batch={batch_id}"
-        )
+        spark.createDataFrame([(int(batch_id),)], COMMIT_SCHEMA).write.mode("append").parquet(_commits(self.table_dir))
         self.version = int(batch_id)
 
 
