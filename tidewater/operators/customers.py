@@ -188,7 +188,9 @@ def export_file_stats(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """Per landed export file, matching the glob or not: distinct lines, blank, ok and bad lines, and
     the file's latest landing time."""
     status, _ = line_status(F.col("value"))
-    lines = with_variant(distinct_lines(exports, LINE_KEY)).select("export_file", "landed_at", status.alias("status"))
+    # One row per line; a line landed twice keeps its latest landing time.
+    distinct = exports.groupBy(*LINE_KEY).agg(F.max("landed_at").alias("landed_at"), F.first("value").alias("value"))
+    lines = with_variant(distinct).select("export_file", "landed_at", status.alias("status"))
     return lines.groupBy("export_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("status") == "blank").alias("blank_lines"),
