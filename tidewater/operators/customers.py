@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from tidewater.functions import json_records as J
 from tidewater.operators.contracts import CUSTOMER_CONTRACT, Contract, ContractError
+from tidewater.operators.ordering import with_positions
+from tidewater.session import work_root
 from tidewater.sources.landed import distinct_lines
 
 EXPORT_GLOB = "customers-*.json"
@@ -147,28 +149,33 @@ def merge_newest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return newest_per_username(current.unionByName(updates))
 
 
-def history(records: DataFrame) -> DataFrame:
+# A username with more records than this is versioned without a per-username window.
+MAX_WINDOW_GROUP_ROWS = 2_000_000
+HISTORY_ORDER = ("username", "export_date", "landed_at", "export_file", "line_no")
+
+
+def history(records: DataFrame, max_window_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
     """Every version of each customer with its validity interval.
 
     Records of a username are walked in recency order; a record opens a new version when any contract
     value differs from the previous record (null equals null). ``valid_from`` is midnight UTC of the
     export date of the version's first record and ``valid_to`` the next version's ``valid_from``, or
     2999-01-01 for the current version.
+
+    The records are checkpointed once and the largest username is measured. When every username fits
+    comfortably in one task, a window per username does the walk. Otherwise a window would put the
+    hot username in one task, so the walk runs on positions in the global order instead
+    (``_history_by_position``).
     """
-    w = Window.partitionBy("username").orderBy(*[F.col(c) for c in ("export_date", "landed_at", "export_file", "line_no")])
-    prev_changed = F.lit(False)
-    for c in VALUE_FIELDS:
-        prev_changed = prev_changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = records.withColumn("_first", F.lag("username").over(w).isNull()).withColumn(
-        "_starts", F.col("_first") | prev_changed
-    ).where(F.col("_starts"))
-    versions = starts.select(
-        "username",
-        F.row_number().over(w).cast("int").alias("version"),
-        *VALUE_FIELDS,
-        F.timestamp_seconds(F.unix_date("export_date").cast("bigint") * 86400).alias("valid_from"),
-    )
-    nxt = Window.partitionBy("username").orderBy("version")
+    work_root(records.sparkSession)
+    recs = records.select(*HISTORY_ORDER, *VALUE_FIELDS).checkpoint()
+    largest = recs.groupBy("username").count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_window_group_rows:
+        return _history_by_window(recs)
+    return _history_by_position(recs)
+
+
+def _finish(versions: DataFrame, next_from, has_next) -> DataFrame:
     end = F.timestamp_seconds(F.lit(OPEN_END_EPOCH_SECONDS))
     return versions.select(
         "username",
@@ -179,9 +186,64 @@ def history(records: DataFrame) -> DataFrame:
         "email",
         "accounts",
         "valid_from",
-        F.coalesce(F.lead("valid_from").over(nxt), end).alias("valid_to"),
-        F.lead("valid_from").over(nxt).isNull().alias("is_current"),
+        F.when(has_next, next_from).otherwise(end).alias("valid_to"),
+        (~has_next).alias("is_current"),
+    )
+
+
+def _history_by_window(recs: DataFrame) -> DataFrame:
+    w = Window.partitionBy("username").orderBy(*[F.col(c) for c in HISTORY_ORDER[1:]])
+    changed = F.lag("username").over(w).isNull()
+    for c in VALUE_FIELDS:
+        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
+    starts = recs.withColumn("_starts", changed).where(F.col("_starts"))
+    versions = starts.select(
+        "username",
+        F.row_number().over(w).cast("int").alias("version"),
+        *VALUE_FIELDS,
+        F.timestamp_seconds(F.unix_date("export_date").cast("bigint") * 86400).alias("valid_from"),
+    )
+    nxt = F.lead("valid_from").over(Window.partitionBy("username").orderBy("version"))
+    return _finish(versions.withColumn("_next_from", nxt), F.col("_next_from"), F.col("_next_from").isNotNull())
+
+
+def _history_by_position(recs: DataFrame) -> DataFrame:
+    """The walk without a per-username window: every record gets its position in the total order,
+    computed per range partition, so a hot username spreads over many partitions. The previous record
+    and the next version are found by equi-joins on neighbouring positions, whose keys are unique and
+    cannot skew."""
+    order = list(HISTORY_ORDER)
+    placed = with_positions(recs, order, "_pos").checkpoint()
+    prev = placed.select(
+        (F.col("_pos") + 1).alias("_pos"),
+        F.col("username").alias("_prev_user"),
+        *[F.col(c).alias(f"_prev_{c}") for c in VALUE_FIELDS],
+    )
+    changed = F.col("_prev_user").isNull() | (F.col("_prev_user") != F.col("username"))
+    for c in VALUE_FIELDS:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    starts = placed.join(prev, "_pos", "left").where(changed).select(
+        "username", *VALUE_FIELDS, "export_date", "_pos"
+    )
+    numbered = with_positions(
+        starts.select("username", "_pos", *VALUE_FIELDS, "export_date"), ["_pos"], "_start"
+    ).checkpoint()
+    first_start = numbered.groupBy("username").agg(F.min("_start").alias("_first"))
+    versions = numbered.join(first_start, "username").select(
+        "username",
+        (F.col("_start") - F.col("_first") + 1).cast("int").alias("version"),
+        *VALUE_FIELDS,
+        F.timestamp_seconds(F.unix_date("export_date").cast("bigint") * 86400).alias("valid_from"),
+        "_start",
+    )
+    following = versions.select(
+        (F.col("_start") - 1).alias("_start"),
+        F.col("username").alias("_next_user"),
+        F.col("valid_from").alias("_next_from"),
     )
+    joined = versions.join(following, "_start", "left")
+    has_next = F.col("_next_user").isNotNull() & (F.col("_next_user") == F.col("username"))
+    return _finish(joined, F.col("_next_from"), has_next)
 
 
 def export_file_stats(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
