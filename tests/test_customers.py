@@ -120,3 +120,21 @@ def test_history_paths_agree(spark):
     by_position = sorted(map(tuple, customers.history(recs, max_window_group_rows=0).collect()), key=repr)
     assert by_window == by_position
     assert len([r for r in by_window if r[0] == "hot"]) == 7
+
+
+def test_history_updates_in_waves_equal_one_rebuild(spark):
+    rows = [
+        ("customers-20261001-s0.json", 1, T0, rec("a", name="v1")),
+        ("customers-20261001-s0.json", 2, T0, rec("b", name="w1")),
+        ("customers-20261003-s0.json", 1, T0, rec("a", name="v2")),
+        ("customers-20261005-s0.json", 1, T0, rec("c", name="x1")),
+        ("customers-20261002-s0.json", 1, T0, rec("a", name="late")),
+    ]
+    all_recs = customers.customer_records(exports(spark, rows[:4] + rows[4:]))
+    first = customers.customer_records(exports(spark, rows[:2]))
+    later = customers.customer_records(exports(spark, rows[2:]))
+    hist1 = customers.history(first)
+    hist2 = customers.update_history(hist1, first, later)
+    assert sorted(map(tuple, hist2.collect()), key=repr) == sorted(map(tuple, customers.history(all_recs).collect()), key=repr)
+    assert [r["name"] for r in hist2.where("username = 'a'").orderBy("version").collect()] == ["v1", "late", "v2"]
+    assert hist2.where("username = 'b'").count() == 1

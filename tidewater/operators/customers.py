@@ -246,6 +246,24 @@ def _history_by_position(recs: DataFrame) -> DataFrame:
     return _finish(joined, F.col("_next_from"), has_next)
 
 
+def update_history(history_table: DataFrame, records_table: DataFrame, new_records: DataFrame,
+                   max_window_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+    """Fold newly landed records into an existing history table.
+
+    Usernames without new records keep their rows untouched. For each username with new records the
+    versions are rebuilt from its stored records plus the new ones, which appends the new versions and
+    closes the previous current version, and also places a late export with an older date correctly.
+    ``records_table`` holds the records of earlier loads (as ``customer_records`` returns them).
+    """
+    work_root(new_records.sparkSession)
+    new_records = new_records.checkpoint()  # read twice below; parse the exports once
+    affected = new_records.select("username").distinct()
+    kept = history_table.join(affected, "username", "left_anti")
+    columns = list(records_table.columns)
+    redo_records = records_table.unionByName(new_records.select(*columns)).join(affected, "username", "left_semi")
+    return kept.unionByName(history(redo_records, max_window_group_rows))
+
+
 def export_file_stats(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """Per landed export file, matching the glob or not: distinct lines, blank, ok and bad lines, and
     the file's latest landing time."""

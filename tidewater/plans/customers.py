@@ -16,6 +16,10 @@ from tidewater.sources.landed import read_table
 from tidewater.sources.sinks import write_format
 
 CUSTOMERS_TARGET = "raw.customers"
+HISTORY_SCHEMA = (
+    "username string, version int, name string, address string, birthdate string, email string, "
+    "accounts string, valid_from timestamp, valid_to timestamp, is_current boolean"
+)
 DEFAULT_LOAD_TIME = datetime(2026, 12, 1, 6, 0, 0, tzinfo=timezone.utc)
 # Fixed validity bounds stamped on every published row (no time zone).
 VALID_FROM = "1900-01-01 00:00:00"
@@ -76,18 +80,25 @@ def newest_customers(spark: SparkSession, root: str, out_dir: str | None = None)
     Failed lines are written to a quarantine folder beside the table.
     """
     base = out_dir or new_work_dir(spark, "customers-keyed")
-    exports = _exports(spark, root)
-    write_format(customers.quarantine_lines(exports), f"{base}/quarantine", "parquet")
-    records = customers.customer_records(exports)
-    keyed = customers.newest_per_username(records)
+    # The parsed lines feed both the quarantine and the records; checkpointing them parses once.
+    prepared = customers.prepared_lines(_exports(spark, root)).checkpoint()
+    write_format(customers.quarantine_prepared(prepared), f"{base}/quarantine", "parquet")
+    keyed = customers.newest_per_username(customers.records_from_prepared(prepared))
     write_format(keyed, f"{base}/table", "parquet")
     return spark.read.parquet(f"{base}/table").select(*customers.KEYED_COLUMNS)
 
 
 def customer_versions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Build the versioned customer history and write it as a table."""
+    """Fold the exports into the versioned customer history table and return it.
+
+    The table starts empty here; a daily run passes the previous table and the records it was built
+    from, and only usernames with new records are rebuilt.
+    """
     base = out_dir or new_work_dir(spark, "customers-history")
-    write_format(customers.history(customers.customer_records(_exports(spark, root))), f"{base}/table", "parquet")
+    records = customers.customer_records(_exports(spark, root))
+    empty_history = spark.createDataFrame([], HISTORY_SCHEMA)
+    table = customers.update_history(empty_history, records.limit(0), records)
+    write_format(table, f"{base}/table", "parquet")
     return spark.read.parquet(f"{base}/table")
 
 
