@@ -24,9 +24,17 @@ REG_PARAM = 0.01
 DEFAULT_SEED = 42
 
 
+def factor_blocks(ratings: DataFrame) -> int:
+    """ALS factor blocks per side: one per core of the cluster, at least 10 and at most 1000."""
+    return min(max(10, ratings.sparkSession.sparkContext.defaultParallelism), 1000)
+
+
 def train_als(ratings: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, seed: int = DEFAULT_SEED) -> ALSModel:
     """Fit explicit ALS to ``user, item, rating``; the ratings stay cached only while fitting."""
+    blocks = factor_blocks(ratings)
     als = ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg_param,

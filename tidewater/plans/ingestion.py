@@ -9,8 +9,10 @@ earlier markers stay.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -23,7 +25,7 @@ from tidewater.operators import manifests
 from tidewater.operators.contracts import CUSTOMER_CONTRACT, HVAC_CONTRACT, Contract, check_contract
 from tidewater.operators.customers import glob_matches, load_customers
 from tidewater.operators.sensor_lines import parse_csv_lines
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, work_root
 from tidewater.sources.landed import distinct_lines, read_table
 from tidewater.sources.sinks import publish_table, write_csv
 
@@ -202,47 +204,64 @@ def plan_runs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def execute_runs(spark: SparkSession, root: str, warehouse: str | None = None, marker_root: str | None = None) -> DataFrame:
-    """Execute every run's manifest in run order and return what happened to each entry.
+def execute_runs(
+    spark: SparkSession,
+    root: str,
+    warehouse: str | None = None,
+    marker_root: str | None = None,
+    concurrent_runs: int = 4,
+) -> DataFrame:
+    """Execute every run's manifest and return what happened to each entry.
 
-    Each table load is a distributed Spark job; the loop only sequences them, as the manifest demands.
-    A loaded dataset is read and checked once per application and reused by later runs, which still
-    publish and mark their own copy.
+    Within a run, tables load one at a time in manifest order and the first failure stops the run.
+    Runs are independent (each has its own markers), so up to ``concurrent_runs`` of them run at once
+    as concurrent Spark jobs; the driver only sequences them. A dataset is read, checked and
+    checkpointed once per application and every run publishes its own copy from the checkpoint.
     """
     base = new_work_dir(spark, "manifest-runs")
     warehouse = warehouse or f"{base}/warehouse"
     marker_root = marker_root or f"{base}/markers"
+    work_root(spark)
     specs = read_registry(spark, root)
-    plan = plan_runs(spark, root).orderBy("run_id", "line_no").collect()
-    loaded: dict[str, DataFrame] = {}
-    failed: dict[str, str] = {}
-    results = []
     runs: dict[str, list] = {}
-    for row in plan:
+    for row in plan_runs(spark, root).orderBy("run_id", "line_no").toLocalIterator():
         runs.setdefault(row["run_id"], []).append(row)
-    for run_id, entries in runs.items():
+
+    loaded: dict[str, DataFrame] = {}
+    failed: dict[str, str] = {}
+    locks = {name: threading.Lock() for name in specs}
+
+    def dataset(name: str) -> DataFrame:
+        with locks[name]:
+            if name in failed:
+                raise SourceNotFound(failed[name])
+            if name not in loaded:
+                try:
+                    loaded[name] = load_dataset(spark, root, specs[name]).checkpoint()
+                except Exception as err:
+                    failed[name] = str(err).splitlines()[0]
+                    raise
+            return loaded[name]
+
+    def execute(run_id: str, entries: list) -> list[tuple]:
         run = IngestionRun(spark, run_id, warehouse, marker_root)
-        stopped = None
+        stopped, out = False, []
         for e in entries:
             outcome, error = e["status"], None
             if e["status"] == "load":
                 if stopped:
                     outcome = "not_run"
                 else:
-                    name = e["table_name"]
                     try:
-                        if name in failed:
-                            raise SourceNotFound(failed[name])
-                        if name not in loaded:
-                            try:
-                                loaded[name] = load_dataset(spark, root, specs[name])
-                            except Exception as err:
-                                failed[name] = str(err).splitlines()[0]
-                                raise
-                        outcome = run.ingest(name, e["target_table"], lambda n=name: loaded[n])
+                        df = dataset(e["table_name"])
+                        outcome = run.ingest(e["table_name"], e["target_table"], lambda df=df: df)
                     except Exception as err:
-                        outcome, error, stopped = "failed", str(err).splitlines()[0], name
-            results.append((run_id, e["line_no"], e["table_name"], e["status"], outcome, e["target_table"], error))
+                        outcome, error, stopped = "failed", str(err).splitlines()[0], True
+            out.append((run_id, e["line_no"], e["table_name"], e["status"], outcome, e["target_table"], error))
+        return out
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
+        results = [row for rows in pool.map(lambda item: execute(*item), runs.items()) for row in rows]
     return spark.createDataFrame(results, RUN_RESULT_SCHEMA)
 
 

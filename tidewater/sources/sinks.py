@@ -9,11 +9,14 @@ repoints the table name (a catalog view) at it; readers see either the old or th
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Catalog changes from concurrent publishers in one application are applied one at a time.
+_CATALOG_LOCK = threading.Lock()
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
 
@@ -75,9 +78,10 @@ def publish_table(
     write has succeeded, so a failed write leaves the previous version readable. Returns the folder.
     """
     _check_name(target)
-    if "." in target:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.split('.')[0]}")
     path = f"{warehouse.rstrip('/')}/{target}/v-{uuid.uuid4().hex}"
     write_format(df, path, fmt, "errorifexists", options)
-    spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {fmt}.`{path}`")
+    with _CATALOG_LOCK:
+        if "." in target:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.split('.')[0]}")
+        spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {fmt}.`{path}`")
     return path
