@@ -53,18 +53,25 @@ def ingest_customers(spark: SparkSession, root: str, run: IngestionRun | None =
     return run.reuse("customers")
 
 
-def add_audit_columns(df: DataFrame, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    """Stamp rows with one load time (an instant) and the fixed validity bounds (no time zone)."""
-    return df.select(
-        "*",
+def add_audit_columns(df: DataFrame, loaded_at: datetime = DEFAULT_LOAD_TIME, after: str | None = None) -> DataFrame:
+    """Stamp rows with one load time (an instant) and the fixed validity bounds (no time zone).
+
+    The three columns follow column ``after`` when given (other columns keep their order around
+    them), else they come last.
+    """
+    stamps = [
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
         F.lit(VALID_FROM).cast("timestamp_ntz").alias("valid_from"),
         F.lit(VALID_TO).cast("timestamp_ntz").alias("valid_to"),
-    )
+    ]
+    if after is None or after not in df.columns:
+        return df.select("*", *stamps)
+    cut = df.columns.index(after) + 1
+    return df.select(*df.columns[:cut], *stamps, *df.columns[cut:])
 
 
 def audited_customers(spark: SparkSession, root: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
-    return add_audit_columns(ingest_customers(spark, root), loaded_at)
+    return add_audit_columns(ingest_customers(spark, root), loaded_at, after="_corrupt_record")
 
 
 def reused_customers(spark: SparkSession, root: str) -> DataFrame:
