@@ -53,3 +53,12 @@ def test_format_lines(spark):
     df = spark.createDataFrame([("1.2.3.4", '"A"', "GET / HTTP/1.1", 2, 10), (None, None, None, 3, 0)], "ip string, user string, request string, requests long, total_bytes long")
     lines = sorted(r["line"] for r in access_logs.format_traffic_lines(df).collect())
     assert lines == ['(1.2.3.4,"A",GET / HTTP/1.1)\tbytes=10\tn=2', "(null,null,null)\tbytes=0\tn=3"]
+
+
+def test_heavy_hitters_rank_by_count_then_address(spark):
+    values = []
+    for ip, n in (("10.0.0.9", 5), ("10.0.0.1", 3), ("10.0.0.2", 3), ("10.0.0.3", 1)):
+        values += [NAMED.replace("10.1.1.1", ip)] * n
+    values.append(HOST)
+    rows = [(r["rank"], r["ip"], r["approx_requests"]) for r in access_logs.heavy_hitters(log_lines(spark, values), 3).orderBy("rank").collect()]
+    assert rows == [(1, "10.0.0.9", 5), (2, "10.0.0.1", 3), (3, "10.0.0.2", 3)]

@@ -150,16 +150,25 @@ def distinct_clients_per_day(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def heavy_hitters(lines: DataFrame, k: int = 10) -> DataFrame:
+# Items the frequent-items sketch tracks per task. Its count error is at most about 3.5 / this many
+# of all lines (under 0.0002 of them here); while fewer addresses than this occur, counts are exact.
+HEAVY_HITTER_TRACKED_ITEMS = 20_000
+# Extra candidates fetched beyond k, so ties at the boundary are broken by address, not sketch order.
+HEAVY_HITTER_MARGIN = 20
+
+
+def heavy_hitters(lines: DataFrame, k: int = 10, tracked: int = HEAVY_HITTER_TRACKED_ITEMS) -> DataFrame:
     """The ``k`` client addresses with the most matching lines: ``rank, ip, approx_requests``.
 
-    Counts are exact per-address sums (well inside any stated error): the partial aggregation sends
-    one row per address and task, and the top-k is a bounded take over the final counts, never a
-    global sort. Ties go to the smaller address text.
+    A frequent-items sketch (``approx_top_k``) is built per task and merged, so the shuffle carries one
+    fixed-size sketch per task rather than a count per address. Each count is within about
+    ``3.5 / tracked`` of all lines of the true count, and any address whose count clears the true
+    k-th by more than twice that is listed. Ties go to the smaller address text.
     """
     parsed = _parsed(lines, ("ip",)).select(*LINE_KEY, "ip")
     matching = distinct_lines(parsed, LINE_KEY).where(F.col("ip").isNotNull())
-    counts = matching.groupBy("ip").agg(F.count(F.lit(1)).alias("approx_requests"))
-    top = counts.orderBy(F.col("approx_requests").desc(), F.col("ip").asc()).limit(k)
+    sketch = matching.agg(F.expr(f"approx_top_k(ip, {int(k) + HEAVY_HITTER_MARGIN}, {int(tracked)})").alias("top"))
+    candidates = sketch.select(F.inline("top")).select(F.col("item").alias("ip"), F.col("count").cast("bigint").alias("approx_requests"))
+    top = candidates.orderBy(F.col("approx_requests").desc(), F.col("ip").asc()).limit(k)
     w = Window.orderBy(F.col("approx_requests").desc(), F.col("ip").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ip", "approx_requests")
