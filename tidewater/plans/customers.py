@@ -104,7 +104,8 @@ def customer_versions(spark: SparkSession, root: str, out_dir: str | None = None
     base = out_dir or new_work_dir(spark, "customers-history")
     records = customers.customer_records(_exports(spark, root))
     empty_history = spark.createDataFrame([], HISTORY_SCHEMA)
-    table = customers.update_history(empty_history, records.limit(0), records)
+    no_records = spark.createDataFrame([], records.schema)
+    table = customers.update_history(empty_history, no_records, records)
     write_format(table, f"{base}/table", "parquet")
     return spark.read.parquet(f"{base}/table")
 
