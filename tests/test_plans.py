@@ -27,3 +27,16 @@ def test_log_and_rating_jobs_stay_in_the_jvm(spark, sf001):
     ):
         text = plan_text(df)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
+
+
+def test_traffic_report_shuffles_once_per_key(spark, sf001):
+    text = plan_text(access_logs.traffic_report(read_table(spark, sf001, "access_lines")))
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert any("server" in e and "line_no" in e for e in exchanges)
+    assert any("ip" in e and "request" in e for e in exchanges)
+
+
+def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
+    text = plan_text(ratings.top10_item_mean(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
