@@ -29,3 +29,67 @@ def test_counts_are_per_batch_and_restart_adds_nothing(spark, scratch):
     assert got[-2:] == [(2, "c.txt", "", 1), (2, "c.txt", "x", 1)]
     preview = word_counts.batch_preview(word_counts.read_word_counts(spark, out), 1).orderBy("batch_id").collect()
     assert [(r["batch_id"], r["word"]) for r in preview] == [(0, "x"), (1, "y"), (2, "")]
+
+
+def test_customer_stream_survives_a_crash_after_writing_a_batch(spark, scratch):
+    import datetime
+    import json
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.errors import StreamingQueryException
+
+    from tidewater.streaming import customer_ingest
+
+    src = scratch + "/src"
+    os.makedirs(src)
+
+    def land(name, day, lines, mtime):
+        # Made-up customer export lines for the test.
+        landed = datetime.datetime(2026, 10, day + 1, 2, tzinfo=datetime.timezone.utc)
+        table = pa.table(
+            {
+                "export_file": [name] * len(lines),
+                "line_no": list(range(1, len(lines) + 1)),
+                "landed_at": pa.array([landed] * len(lines), pa.timestamp("us", tz="UTC")),
+                "value": lines,
+            }
+        )
+        pq.write_table(table, os.path.join(src, name))
+        os.utime(os.path.join(src, name), (mtime, mtime))
+
+    def rec(user, name):
+        return json.dumps({"birthdate": "b", "accounts": "1", "address": "a", "name": name, "username": user, "email": "e"})
+
+    now = time.time() - 1000
+    land("customers-20261001-s0.json", 1, [rec("a", "a1"), rec("b", "b1"), "{broken"], now)
+    land("customers-20261003-s0.json", 3, [rec("a", "a3")], now + 10)
+    land("customers-20261002-s0.json", 2, [rec("a", "a2"), rec("c", "c2")], now + 20)
+    land("customer_backup-20261009-s0.json", 9, [rec("a", "ignored")], now + 30)
+
+    table, quarantine, ck = scratch + "/table", scratch + "/quarantine", scratch + "/ck"
+
+    class CrashAfterBatch1(customer_ingest.UpsertWriter):
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped after writing batch 1")
+
+    query = (
+        spark.readStream.schema(customer_ingest.EXPORT_LINE_SCHEMA)
+        .option("pathGlobFilter", "customers-*.json")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(src)
+        .writeStream.foreachBatch(CrashAfterBatch1(table, quarantine))
+        .option("checkpointLocation", ck)
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        pass
+    customer_ingest.start_customer_stream(spark, src, table, quarantine, ck, files_per_batch=1).awaitTermination()
+    got = {r["username"]: (r["name"], str(r["export_date"])) for r in customer_ingest.read_keyed_customers(spark, table).collect()}
+    assert got == {"a": ("a3", "2026-10-03"), "b": ("b1", "2026-10-01"), "c": ("c2", "2026-10-02")}
+    assert spark.read.parquet(quarantine).count() == 1
