@@ -31,6 +31,7 @@ def _exports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_line_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct line of the matching exports with its validation status and first offending field."""
     return customers.validate_records(_exports(spark, root))
 
 
@@ -43,6 +44,7 @@ def customer_quarantine(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def customer_export_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed export file: whether the load glob takes it, its lines, and its blank, ok and bad lines."""
     return customers.export_file_stats(_exports(spark, root))
 
 
@@ -71,6 +73,7 @@ def add_audit_columns(df: DataFrame, loaded_at: datetime = DEFAULT_LOAD_TIME, af
 
 
 def audited_customers(spark: SparkSession, root: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """The published customers table stamped with the load time and the fixed validity bounds."""
     return add_audit_columns(ingest_customers(spark, root), loaded_at, after="_corrupt_record")
 
 

@@ -13,11 +13,13 @@ from tidewater.sources.sinks import write_format
 
 
 def object_retention_plan(spark: SparkSession, root: str, as_of: datetime = retention.DEFAULT_AS_OF) -> DataFrame:
+    """Every distinct inventoried object labelled delete, set_storage_class or keep by its bucket's rules."""
     plan = retention.retention_plan(read_table(spark, root, "bucket_objects"), read_table(spark, root, "lifecycle_rules"), as_of)
     return plan.drop("size_bytes")
 
 
 def object_retention_summary(spark: SparkSession, root: str, as_of: datetime = retention.DEFAULT_AS_OF) -> DataFrame:
+    """Objects and bytes per bucket, retention action and target class."""
     plan = retention.retention_plan(read_table(spark, root, "bucket_objects"), read_table(spark, root, "lifecycle_rules"), as_of)
     return retention.retention_summary(plan)
 

@@ -15,10 +15,12 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def access_log_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct access-log line as its nine fields and a flag telling whether it parsed."""
     return access_logs.parse_access_log(_lines(spark, root))
 
 
 def access_traffic_report(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and total bytes per (ip, user, request), anonymous and unparsed lines pooled."""
     return access_logs.traffic_report(_lines(spark, root))
 
 
@@ -31,18 +33,22 @@ def access_traffic_text(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def access_parse_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Per server and log file: lines, lines that do not parse, and empty lines."""
     return access_logs.parse_failures(_lines(spark, root))
 
 
 def access_traffic_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, bytes and distinct clients per UTC hour of the request time."""
     return access_logs.traffic_by_hour(_lines(spark, root))
 
 
 def access_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """The ten busiest client addresses, from a frequent-items sketch."""
     return access_logs.heavy_hitters(_lines(spark, root), 10)
 
 
 def access_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct client addresses per UTC day of the request time."""
     return access_logs.distinct_clients_per_day(_lines(spark, root))
 
 

@@ -10,6 +10,7 @@ from tidewater.sources.landed import read_table
 
 
 def valid_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed, centred ratings of the landed rating lines."""
     return ratings.parse_ratings(read_table(spark, root, "rating_lines"))
 
 
@@ -27,38 +28,47 @@ def rejected_rating_lines(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def summarise_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Rating count with exact distinct users and items."""
     return ratings.ratings_summary(valid_ratings(spark, root))
 
 
 def summarise_ratings_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Rating count with approximate distinct users and items."""
     return ratings.approx_ratings_summary(valid_ratings(spark, root))
 
 
 def ratings_per_value(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ratings per raw rating value."""
     return ratings.count_ratings_by_value(valid_ratings(spark, root))
 
 
 def relevance_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid rating with a binary relevance label."""
     return ratings.binarize_ratings(valid_ratings(spark, root))
 
 
 def relevant_items(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's ascending array of relevant items, empty when none."""
     return ratings.collect_relevant(valid_ratings(spark, root))
 
 
 def relevant_item_ids_in_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's relevant items in (file, line) order, repeats kept."""
     return ratings.extract_item_ids(valid_ratings(spark, root))
 
 
 def item_mean_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every rated (user, item) pair scored by the item's mean centred rating."""
     return ratings.score_by_item_mean(valid_ratings(spark, root))
 
 
 def clamped_item_mean_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Item-mean scores with their values clipped into [0, 1]."""
     return ratings.clamp_scores(item_mean_scores(spark, root))
 
 
 def top10_item_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's ten best items by item-mean score."""
     return ratings.top_k_per_user(item_mean_scores(spark, root), 10)
 
 
@@ -69,18 +79,22 @@ def _recs_and_relevant(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recs_with_relevant(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's top-ten list from the item-mean scores paired with its relevant items."""
     return _recs_and_relevant(spark, root)
 
 
 def item_mean_precision_at_k(spark: SparkSession, root: str) -> DataFrame:
+    """Mean precision at 1, 3 and 5 of the item-mean top-ten lists."""
     return metrics.precision_at_k(_recs_and_relevant(spark, root))
 
 
 def item_mean_average_precision(spark: SparkSession, root: str) -> DataFrame:
+    """Mean average precision of the item-mean top-ten lists."""
     return metrics.mean_average_precision(_recs_and_relevant(spark, root))
 
 
 def item_mean_ndcg_at_k(spark: SparkSession, root: str) -> DataFrame:
+    """Mean NDCG at 1, 3 and 5 of the item-mean top-ten lists."""
     return metrics.ndcg_at_k(_recs_and_relevant(spark, root))
 
 
@@ -90,18 +104,22 @@ def _predictions_and_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_mean_predictions_with_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid rating with the item-mean prediction for its pair."""
     return _predictions_and_labels(spark, root)
 
 
 def item_mean_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """Root mean squared error of the item-mean predictions."""
     return metrics.rmse(_predictions_and_labels(spark, root))
 
 
 def item_mean_r_squared(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficient of determination of the item-mean predictions."""
     return metrics.r_squared(_predictions_and_labels(spark, root))
 
 
 def most_relevant_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty catalogue titles with the most relevant ratings."""
     return ratings.popular_titles(valid_ratings(spark, root), read_table(spark, root, "titles"), 20)
 
 

@@ -31,6 +31,7 @@ def als_pair_predictions(spark: SparkSession, root: str, seed: int = recommend.D
 
 
 def als_top10_with_titles(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> DataFrame:
+    """Each user's ten best items by the ALS model, with catalogue titles."""
     model = recommend.train_als(valid_ratings(spark, root), seed=seed)
     return recommend.recommend_top_k(model, 10, read_table(spark, root, "titles"))
 

@@ -20,6 +20,7 @@ def sensor_lines_with_short_field(spark: SparkSession, root: str, out_dir: str |
 
 
 def sensor_lines_too_short(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor lines with fewer than seven comma-separated fields, with their field count."""
     return sensor_lines.short_lines(read_table(spark, root, "hvac_lines"), 7)
 
 

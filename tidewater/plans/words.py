@@ -9,10 +9,12 @@ from tidewater.sources.landed import read_table
 
 
 def words_per_line(spark: SparkSession, root: str) -> DataFrame:
+    """One row per word of each dropped text line, with its position in the line."""
     return words.words_of_lines(read_table(spark, root, "stream_drops"))
 
 
 def word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each word over all dropped text lines."""
     return words.word_count(read_table(spark, root, "stream_drops"))
 
 
