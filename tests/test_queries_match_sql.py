@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns over the sf0.01 tables."""
+"""Every job with expected-result SQL returns exactly what the SQL returns over the sf0.01 tables."""
 
 import pytest
 
@@ -67,7 +67,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf001, con, name):
+def test_job_matches_expected_sql(spark, sf001, con, name):
     assert_matches_sql(JOBS[name](spark, sf001), oracles.all_sql()[name], con)
 
 

@@ -105,7 +105,7 @@ def landed_table_row_counts(spark: SparkSession, root: str, tables=LANDED_TABLES
     return out
 
 
-# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+# Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 SURROGATE_KEY_SQL = (
     "SELECT item_id, title, CAST(CAST(item_id AS DECIMAL(38,0)) + CAST('27670116110564327421' AS DECIMAL(38,0)) AS DECIMAL(38,0)) AS sk FROM titles"
 )

@@ -113,7 +113,7 @@ def customer_versions(spark: SparkSession, root: str, out_dir: str | None = None
     return spark.read.parquet(f"{base}/table")
 
 
-# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+# Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 CUSTOMER_LINES_SQL = r"""
 WITH lines AS (
     SELECT DISTINCT export_file, line_no, landed_at, value FROM customer_exports

@@ -61,7 +61,7 @@ def orders_per_status(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "orders").groupBy("o_orderstatus").agg(F.count(F.lit(1)).alias("count"))
 
 
-# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+# Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 CUSTOMER_SQL = "SELECT * FROM customer"
 ORDERS_SQL = "SELECT * FROM orders"
 CUSTOMER_NAMES_SQL = "SELECT c_name FROM customer"

@@ -265,7 +265,7 @@ def execute_runs(
     return spark.createDataFrame(results, RUN_RESULT_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect, landed tables as views of the same names) for the run plan.
+# Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for the run plan.
 RUN_PLAN_SQL = r"""
 WITH entries AS (
     SELECT run_id, line_no, regexp_replace(value, '^\s+|\s+$', '', 'g') AS table_name FROM manifest_lines

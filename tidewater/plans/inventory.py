@@ -31,7 +31,7 @@ def inventory_round_trip(spark: SparkSession, root: str, fmt: str = "orc", out_d
     return spark.read.format(fmt).load(target)
 
 
-# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+# Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 RETENTION_PLAN_BASE_SQL = """
 WITH obj AS (
     SELECT DISTINCT ON (bucket, name) bucket, name, created_at, size_bytes FROM bucket_objects

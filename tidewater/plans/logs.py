@@ -52,7 +52,7 @@ def access_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
     return access_logs.distinct_clients_per_day(_lines(spark, root))
 
 
-# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+# Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 PARSED_LINES_SQL = r"""
 WITH lines AS (SELECT DISTINCT server, log_file, line_no, value FROM access_lines),
 m AS (

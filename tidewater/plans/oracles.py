@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs that have one, keyed by job name, for tests against DuckDB."""
+"""Expected-result SQL of the jobs that have one, keyed by job name, for tests against DuckDB."""
 
 from __future__ import annotations
 

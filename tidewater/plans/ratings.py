@@ -123,7 +123,7 @@ def most_relevant_titles(spark: SparkSession, root: str) -> DataFrame:
     return ratings.popular_titles(valid_ratings(spark, root), read_table(spark, root, "titles"), 20)
 
 
-# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+# Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 VALID_RATINGS_SQL = r"""
 WITH stripped AS (
     SELECT source_file, line_no, value, regexp_replace(value, '^\s+|\s+$', '', 'g') AS s

@@ -38,7 +38,7 @@ def ingest_sensor_readings(spark: SparkSession, root: str, run=None) -> DataFram
     return run.reuse("hvac")
 
 
-# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+# Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 SENSOR_FIELDS_SQL = r"""
 WITH l AS (
     SELECT source_file, line_no, value, regexp_replace(value, '\r$', '') AS v FROM hvac_lines

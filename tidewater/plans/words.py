@@ -18,7 +18,7 @@ def word_counts(spark: SparkSession, root: str) -> DataFrame:
     return words.word_count(read_table(spark, root, "stream_drops"))
 
 
-# Reference SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
+# Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 LINE_WORDS_SQL = """
 WITH a AS (
     SELECT file_name, line_no, modified_at, CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
