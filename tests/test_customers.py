@@ -23,6 +23,7 @@ def exports(spark, rows):
 
 
 def test_line_status_and_field(spark):
+    # Made-up export lines for the test, some deliberately broken.
     rows = [
         ("customers-20261001-s0.json", 1, T0, rec("a")),
         ("customers-20261001-s0.json", 2, T0, "  "),
@@ -47,6 +48,7 @@ def test_line_status_and_field(spark):
 
 
 def test_load_keeps_extras_and_corrupt_lines(spark):
+    # Made-up export lines for the test, one deliberately truncated.
     rows = [
         ("customers-20261001-s0.json", 1, T0, rec("a", active=True, birthdate=631152000000)),
         ("customers-20261002-s0.json", 1, T0, rec("a", accounts=["x", "y"])),

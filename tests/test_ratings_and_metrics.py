@@ -13,6 +13,7 @@ def lines(spark, values):
 
 
 def test_parse_and_quarantine_reasons(spark):
+    # Made-up rating lines for the test, most deliberately malformed.
     values = [
         " 1::2::4 ",
         "3::4::3.5::1790000000",

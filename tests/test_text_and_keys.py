@@ -30,6 +30,7 @@ def sensor(spark, values):
 
 
 def test_seventh_field_filter_and_short_lines(spark):
+    # Made-up sensor lines for the test, some deliberately short or padded.
     values = ["1,2,3,4,5,6,7", "1,2,3,4,5,6,x", "1,2,3,4,5,6,12", "1,2,3,4,5,6,", "1,2,3,4,5", "", "1,2,3,4,5,6,é\r", "1,2,3,4,5,6,7,8"]
     kept = [(r["line_no"], r["value"]) for r in sensor_lines.keep_lines_by_field_length(sensor(spark, values)).orderBy("line_no").collect()]
     assert kept == [(1, "1,2,3,4,5,6,7"), (2, "1,2,3,4,5,6,x"), (7, "1,2,3,4,5,6,é"), (8, "1,2,3,4,5,6,7,8")]
