@@ -58,6 +58,8 @@ JOBS = {
     "scan_parquet": formats.orders_parquet_round_trip,
     "scan_text": formats.customer_names_text_round_trip,
     "count_by_key": formats.orders_per_status,
+    "rating_file_stats": ratings.rating_file_quality,
+    "log_status_by_day": logs.access_status_by_day,
 }
 
 

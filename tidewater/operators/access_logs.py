@@ -172,3 +172,21 @@ def heavy_hitters(lines: DataFrame, k: int = 10, tracked: int = HEAVY_HITTER_TRA
     top = candidates.orderBy(F.col("approx_requests").desc(), F.col("ip").asc()).limit(k)
     w = Window.orderBy(F.col("approx_requests").desc(), F.col("ip").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "ip", "approx_requests")
+
+
+def status_by_day(lines: DataFrame) -> DataFrame:
+    """Requests and bytes per UTC day of the request time and HTTP status, over matching lines whose
+    time parses."""
+    parsed = _parsed(lines, ("time", "status", "bytes"))
+    rows = parsed.select(
+        *LINE_KEY,
+        F.when(F.col("matched"), AL.request_time(F.col("time"))).alias("ts"),
+        F.col("status").cast("int").alias("status"),
+        F.coalesce(AL.byte_count(F.col("bytes")), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+    return (
+        distinct_lines(rows, LINE_KEY)
+        .where(F.col("ts").isNotNull())
+        .groupBy(AL.utc_day(F.col("ts")).alias("day"), "status")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
+    )

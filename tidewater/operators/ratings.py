@@ -202,3 +202,14 @@ def popular_titles(ratings: DataFrame, titles: DataFrame, n: int = 20) -> DataFr
         "ratings",
         "mean_rating",
     )
+
+
+def rating_file_stats(lines: DataFrame) -> DataFrame:
+    """Per rating file: lines, valid ratings, and rejected lines by first reason."""
+    classified = classify_rating_lines(lines)
+    reasons = ("blank", "too_few_fields", "bad_user", "bad_item", "bad_rating")
+    return classified.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("valid"),
+        *[F.count_if(F.col("reason") == r).alias(r) for r in reasons],
+    )

@@ -52,6 +52,11 @@ def access_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
     return access_logs.distinct_clients_per_day(_lines(spark, root))
 
 
+def access_status_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and bytes per UTC day and HTTP status."""
+    return access_logs.status_by_day(_lines(spark, root))
+
+
 # Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 PARSED_LINES_SQL = r"""
 WITH lines AS (SELECT DISTINCT server, log_file, line_no, value FROM access_lines),
@@ -106,3 +111,7 @@ HEAVY_HITTERS_SQL = PARSED_LINES_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, ip) AS INTEGER) AS rank, ip, n AS approx_requests
 FROM (SELECT ip, count(*) AS n FROM parsed WHERE matched GROUP BY ip) ORDER BY n DESC, ip LIMIT 10
 """
+STATUS_BY_DAY_SQL = PARSED_LINES_SQL + """
+SELECT CAST(ts AS DATE) AS day, status, count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes
+FROM timed WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

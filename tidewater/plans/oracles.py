@@ -64,4 +64,6 @@ def all_sql() -> dict[str, str]:
         "scan_parquet": formats.ORDERS_SQL,
         "scan_text": formats.CUSTOMER_NAMES_SQL,
         "count_by_key": formats.ORDERS_PER_STATUS_SQL,
+        "rating_file_stats": ratings.RATING_FILE_STATS_SQL,
+        "log_status_by_day": logs.STATUS_BY_DAY_SQL,
     }

@@ -123,6 +123,11 @@ def most_relevant_titles(spark: SparkSession, root: str) -> DataFrame:
     return ratings.popular_titles(valid_ratings(spark, root), read_table(spark, root, "titles"), 20)
 
 
+def rating_file_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed rating file: lines, valid ratings and rejected lines by reason."""
+    return ratings.rating_file_stats(read_table(spark, root, "rating_lines"))
+
+
 # Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 VALID_RATINGS_SQL = r"""
 WITH stripped AS (
@@ -212,3 +217,10 @@ SELECT CAST(row_number() OVER (ORDER BY relevant_ratings DESC, item_id) AS INTEG
     FROM valid v JOIN titles t ON v.item = t.item_id GROUP BY t.item_id, t.title
 ) ORDER BY relevant_ratings DESC, item_id LIMIT 20
 """
+RATING_FILE_STATS_SQL = VALID_RATINGS_SQL + """
+SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS valid,
+    count(*) FILTER (WHERE reason = 'blank') AS blank, count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+    count(*) FILTER (WHERE reason = 'bad_user') AS bad_user, count(*) FILTER (WHERE reason = 'bad_item') AS bad_item,
+    count(*) FILTER (WHERE reason = 'bad_rating') AS bad_rating
+FROM classified GROUP BY source_file
+"""
