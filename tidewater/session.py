@@ -19,23 +19,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared working folder of this application.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only when it is unset does it create a new local
-    folder and register it, both as the setting and as the SparkContext checkpoint directory.
+    It is the session's ``spark.checkpoint.dir`` (or the SparkContext's checkpoint directory). Only
+    when neither is set does it create a new local folder and make it the checkpoint directory.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir() if hasattr(spark.sparkContext, "getCheckpointDir") else None
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder under the working root that no other run uses (the job name plus a random suffix)."""
     path = f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    if "://" not in path:
+        os.makedirs(path, exist_ok=True)
     return path
