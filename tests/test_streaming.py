@@ -93,3 +93,24 @@ def test_customer_stream_survives_a_crash_after_writing_a_batch(spark, scratch):
     got = {r["username"]: (r["name"], str(r["export_date"])) for r in customer_ingest.read_keyed_customers(spark, table).collect()}
     assert got == {"a": ("a3", "2026-10-03"), "b": ("b1", "2026-10-01"), "c": ("c2", "2026-10-02")}
     assert spark.read.parquet(quarantine).count() == 1
+
+
+def test_traffic_stream_counts_redelivered_lines_once(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tidewater.streaming import log_traffic
+
+    src = scratch + "/src"
+    os.makedirs(src)
+    # Made-up log lines for the test.
+    line = '10.0.0.1 - "A" [01/Oct/2026:10:00:00 +0000] "GET / HTTP/1.1" 200 10 "-" "ua"'
+    rows = {"server": ["s"] * 3, "log_file": ["access-20261001.log"] * 3, "line_no": [1, 2, 3], "value": [line, line, "junk"]}
+    pq.write_table(pa.table(rows), os.path.join(src, "a.parquet"))
+    pq.write_table(pa.table(rows), os.path.join(src, "b.parquet"))
+    for horizon, rocks in ((None, False), ("7 days", True)):
+        out, ck = scratch + f"/out{horizon}", scratch + f"/ck{horizon}"
+        log_traffic.start_traffic_stream(spark, src, out, ck, files_per_batch=1, redelivery_horizon=horizon, rocksdb_state=rocks).awaitTermination()
+        got = {(r["ip"], r["requests"], r["total_bytes"]) for r in log_traffic.read_traffic(spark, out).collect()}
+        assert got == {("10.0.0.1", 2, 20), (None, 1, 0)}
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")

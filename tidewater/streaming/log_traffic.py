@@ -28,6 +28,14 @@ ACCESS_LINE_SCHEMA = T.StructType(
 GROUP = ("ip", "user", "request")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def log_file_date(log_file):
+    """The date in a log file name such as ``access-20261014.log``, as a timestamp."""
+    return F.to_timestamp(F.regexp_extract(log_file, r"(\d{8})", 1), "yyyyMMdd")
+
+
 def start_traffic_stream(
     spark: SparkSession,
     source_dir: str,
@@ -35,16 +43,35 @@ def start_traffic_stream(
     checkpoint_dir: str,
     files_per_batch: int | None = None,
     processing_time: str | None = None,
+    redelivery_horizon: str | None = None,
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
-    """Start maintaining the traffic report from the line files in ``source_dir``."""
+    """Start maintaining the traffic report from the line files in ``source_dir``.
+
+    By default every line key ever seen stays in the de-duplication state, so a redelivery is dropped
+    however late it comes. ``redelivery_horizon`` (for example ``"7 days"``) instead keeps keys only
+    until the log files' dates pass that horizon, which bounds the state; a copy delivered later than
+    that would be counted again. ``rocksdb_state`` keeps state in RocksDB (off-heap, spilling to local
+    disk and checkpointed incrementally) instead of the JVM heap; it sets the session's state store
+    provider before the query starts.
+    """
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     reader = spark.readStream.schema(ACCESS_LINE_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    totals = (
-        traffic_rows(reader.parquet(source_dir))
-        .dropDuplicates(list(LINE_KEY))
-        .groupBy(*GROUP)
-        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
+    rows = traffic_rows(reader.parquet(source_dir))
+    if redelivery_horizon:
+        rows = (
+            rows.withColumn("_file_date", log_file_date(F.col("log_file")))
+            .withWatermark("_file_date", redelivery_horizon)
+            .dropDuplicatesWithinWatermark(list(LINE_KEY))
+            .drop("_file_date")
+        )
+    else:
+        rows = rows.dropDuplicates(list(LINE_KEY))
+    totals = rows.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes")
     )
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     return (
