@@ -2,8 +2,8 @@
 
 A run loads the tables of its manifest in order. Each load reads the landed files of the dataset,
 checks its record contract, publishes the table (a failed write leaves the old version readable) and
-only then writes the run's done marker for it. A table whose marker already holds a row is skipped, so
-a rerun with the same run id resumes after the last finished table. The first failure stops the run;
+only then appends the run's done marker for it to the marker table. A table with a marker for the run
+is skipped, so a rerun with the same run id resumes after the last finished table. The first failure stops the run;
 earlier markers stay.
 """
 
@@ -16,7 +16,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +26,7 @@ from tidewater.operators.customers import glob_matches, load_customers
 from tidewater.operators.sensor_lines import parse_csv_lines
 from tidewater.session import new_work_dir, work_root
 from tidewater.sources.landed import distinct_lines, read_table
-from tidewater.sources.sinks import publish_table, write_csv
+from tidewater.sources.sinks import publish_table
 
 
 class SourceNotFound(FileNotFoundError):
@@ -63,6 +62,7 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("run_id", T.StringType()),
         T.StructField("table_name", T.StringType()),
         T.StructField("target_table", T.StringType()),
+        T.StructField("marker_path", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("written_at", T.TimestampType()),
     ]
@@ -130,6 +130,7 @@ class IngestionRun:
     warehouse: str
     marker_root: str
     published: dict[str, tuple[str, Contract | None]] = field(default_factory=dict)
+    _marker_table_ready: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, run_id: str | None = None) -> IngestionRun:
@@ -137,24 +138,34 @@ class IngestionRun:
         return cls(spark, run_id or f"run-{uuid.uuid4().hex[:12]}", f"{base}/warehouse", f"{base}/markers")
 
     def marker_path(self, table: str) -> str:
+        """Where this run's marker for ``table`` is recorded (a column of the marker table)."""
         return f"{self.marker_root}/{self.run_id}/{table}.done"
 
+    def _markers(self) -> DataFrame:
+        """The marker table: one row per finished (run, table), appended after each table's data.
+
+        Each run appends to its own folder of the table, so concurrent runs never share a write
+        location. Appending zero rows creates the folder on first use, so reading it never fails for
+        want of a folder and a missing marker is simply a missing row.
+        """
+        path = self._marker_folder()
+        if not self._marker_table_ready:
+            self.spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").parquet(path)
+            self._marker_table_ready = True
+        return self.spark.read.schema(MARKER_SCHEMA).parquet(path)
+
     def is_done(self, table: str) -> bool:
-        """True when this run's marker for ``table`` exists and holds a row. A missing marker means not
-        done; any other read error propagates."""
-        try:
-            marker = self.spark.read.schema(MARKER_SCHEMA).option("header", True).csv(self.marker_path(table))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return False
-            raise
-        return marker.limit(1).count() > 0
+        """True when this run has a marker row for ``table``; other read errors propagate."""
+        done = self._markers().where((F.col("run_id") == self.run_id) & (F.col("table_name") == table))
+        return done.limit(1).count() > 0
 
     def _write_marker(self, table: str, target: str, rows: int) -> None:
-        """Add a one-row CSV file to the table's marker folder. Appending never removes an earlier
-        (for example empty) marker file; the table is done once the folder holds a row."""
-        row = [(self.run_id, table, target, rows, datetime.now(timezone.utc))]
-        write_csv(self.spark.createDataFrame(row, MARKER_SCHEMA), self.marker_path(table), mode="append", single_file=True)
+        """Append this run's marker row for ``table``. Appending never removes an earlier marker."""
+        row = [(self.run_id, table, target, self.marker_path(table), rows, datetime.now(timezone.utc))]
+        self.spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(self._marker_folder())
+
+    def _marker_folder(self) -> str:
+        return f"{self.marker_root}/markers/run={self.run_id}"
 
     def ingest(self, table: str, target: str, load: Callable[[], DataFrame], contract: Contract | None = None) -> str:
         """Load, check, publish and mark one table; 'skipped' when this run already finished it."""
