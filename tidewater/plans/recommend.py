@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +17,36 @@ from tidewater.sources.landed import read_table
 log = logging.getLogger(__name__)
 
 
-def als_factors(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED, model_dir: str | None = None) -> DataFrame:
-    """Fit the model, save it for later scoring and recommending, and return its factors."""
-    model = recommend.train_als(valid_ratings(spark, root), seed=seed)
-    model.write().save(model_dir or f"{new_work_dir(spark, 'als-model')}/model")
-    return recommend.factor_table(model)
+# Fitted models of this application, by (SparkContext, tables folder, seed), kept for scoring and
+# recommending after training. Each is also saved under the working folder.
+_FITTED: dict[tuple[str, str, int], ALSModel] = {}
+
+
+def fitted_model(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> ALSModel:
+    """The model fitted to the valid ratings under ``root``: trained and saved on first use, then
+    reused by every later scoring or recommending job of the application."""
+    key = (spark.sparkContext.applicationId, root, int(seed))
+    if key not in _FITTED:
+        model = recommend.train_als(valid_ratings(spark, root), seed=seed)
+        model.write().save(f"{new_work_dir(spark, 'als-model')}/model")
+        _FITTED[key] = model
+    return _FITTED[key]
+
+
+def als_factors(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> DataFrame:
+    """Fit (or reuse) the model and return its user and item factors."""
+    return recommend.factor_table(fitted_model(spark, root, seed))
 
 
 def als_pair_predictions(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> DataFrame:
     """Score every distinct rated (user, item) pair with the fitted model."""
-    valid = valid_ratings(spark, root)
-    model = recommend.train_als(valid, seed=seed)
-    return recommend.predict_pairs(model, valid.select("user", "item").distinct())
+    model = fitted_model(spark, root, seed)
+    return recommend.predict_pairs(model, valid_ratings(spark, root).select("user", "item").distinct())
 
 
 def als_top10_with_titles(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> DataFrame:
     """Each user's ten best items by the ALS model, with catalogue titles."""
-    model = recommend.train_als(valid_ratings(spark, root), seed=seed)
-    return recommend.recommend_top_k(model, 10, read_table(spark, root, "titles"))
+    return recommend.recommend_top_k(fitted_model(spark, root, seed), 10, read_table(spark, root, "titles"))
 
 
 def als_evaluation(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED, quarantine_dir: str | None = None) -> DataFrame:
