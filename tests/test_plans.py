@@ -40,3 +40,11 @@ def test_traffic_report_shuffles_once_per_key(spark, sf001):
 def test_top_k_limits_rows_before_the_shuffle(spark, sf001):
     text = plan_text(ratings.top10_item_mean(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_retention_broadcasts_the_rule_arrays(spark, sf001):
+    from tidewater.plans import inventory
+
+    text = plan_text(inventory.object_retention_plan(spark, sf001))
+    assert "BroadcastHashJoin" in text
+    assert "Exchange hashpartitioning(bucket#" not in text.split("BroadcastExchange")[0]
