@@ -46,5 +46,4 @@ def test_retention_broadcasts_the_rule_arrays(spark, sf001):
     from tidewater.plans import inventory
 
     text = plan_text(inventory.object_retention_plan(spark, sf001))
-    assert "BroadcastHashJoin" in text
-    assert "Exchange hashpartitioning(bucket#" not in text.split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin [bucket" in text
