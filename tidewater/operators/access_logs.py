@@ -2,8 +2,11 @@
 approximate client statistics.
 
 Input is a landed line table ``server, log_file, line_no, value``. A line landed twice counts once.
-Each job parses first and keeps only the fields it needs, then de-duplicates on the line key, so the
-shuffle that removes copies carries a few short columns instead of the raw line.
+Each job parses and keeps only the fields it needs, then de-duplicates on the line key. With
+well-split input the parsing runs in the scan tasks and the de-duplicating shuffle carries a few
+short columns; when the scan is narrower than the cluster, the lines are first hash-partitioned on
+the line key so the parsing spreads over every core, and the de-duplication reuses that exchange.
+Filters on parsed columns come after the de-duplication, so they run where the parsing runs.
 """
 
 from __future__ import annotations
