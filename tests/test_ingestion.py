@@ -89,3 +89,19 @@ def test_run_plan_rules(spark):
         ("r2", 2): ("Customers", "rejected", None),
         ("r3", 1): ("hvac", "load", "raw.hvac"),
     }
+
+
+def test_rerunning_the_manifests_skips_what_finished(spark, data_root, scratch):
+    import os
+
+    from tidewater.plans.ingestion import execute_runs
+
+    root = os.path.join(data_root, "sf0.001")
+    first = {(r["run_id"], r["line_no"]): r["outcome"] for r in execute_runs(spark, root, scratch + "/wh", scratch + "/mk").collect()}
+    second = {(r["run_id"], r["line_no"]): r["outcome"] for r in execute_runs(spark, root, scratch + "/wh", scratch + "/mk").collect()}
+    assert any(o == "loaded" for o in first.values())
+    for key, outcome in first.items():
+        if outcome == "loaded":
+            assert second[key] == "skipped"
+        else:
+            assert second[key] == outcome
