@@ -78,8 +78,9 @@ def read_registry(spark: SparkSession, root: str) -> dict[str, DatasetSpec]:
     }
 
 
-def landed_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
-    """``file, line_no, value`` for the landed lines of every file matching ``glob``, each line once.
+def landed_lines(spark: SparkSession, root: str, glob: str, distinct: bool = True) -> DataFrame:
+    """``file, line_no, value`` for the landed lines of every file matching ``glob``, each line once
+    (``distinct=False`` leaves copies for a loader that removes them itself).
 
     Raises ``SourceNotFound`` when no file matches, as a Hadoop glob read does.
     """
@@ -93,7 +94,7 @@ def landed_lines(spark: SparkSession, root: str, glob: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return distinct_lines(out, ("file", "line_no"))
+    return distinct_lines(out, ("file", "line_no")) if distinct else out
 
 
 def load_dataset(spark: SparkSession, root: str, spec: DatasetSpec) -> DataFrame:
@@ -104,7 +105,7 @@ def load_dataset(spark: SparkSession, root: str, spec: DatasetSpec) -> DataFrame
             raise SourceNotFound(f"no landed file matches {spec.source_glob!r}")
         df = read_table(spark, root, PARQUET_TABLES[spec.source_glob])
     elif fmt == "json":
-        lines = landed_lines(spark, root, spec.source_glob)
+        lines = landed_lines(spark, root, spec.source_glob, distinct=False)
         df = load_customers(
             spark,
             lines.withColumnRenamed("file", "export_file"),
