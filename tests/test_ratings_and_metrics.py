@@ -106,3 +106,29 @@ def test_score_table_scores_each_pair_by_item_mean_and_predictions_count_each_ra
     joined = ratings.join_predictions_labels(df, ratings.score_by_item_mean(df))
     assert joined.count() == 4
     assert joined.where(F.col("line_no") == 2).first()["prediction"] == 1.0
+
+
+def test_als_fits_scores_and_recommends(spark):
+    import random
+
+    from tidewater.operators import recommend
+
+    rng = random.Random(3)
+    rows = []
+    for u in range(30):
+        for i in range(20):
+            if rng.random() < 0.5:
+                # Made-up ratings for the test: users prefer items of their own parity.
+                rows.append(("f", len(rows) + 1, u, i, 2.0 if (u + i) % 2 == 0 else -2.0))
+    df = spark.createDataFrame(rows, "source_file string, line_no long, user int, item int, rating double")
+    model = recommend.train_als(df, seed=7)
+    factors = recommend.factor_table(model)
+    assert factors.where(F.size("features") != 10).count() == 0
+    scored = ratings.join_predictions_labels(df, recommend.predict_pairs(model, df.select("user", "item").distinct()), "prediction")
+    err = metrics.rmse(scored).first()["rmse"]
+    spread = df.agg(F.stddev_pop("rating")).first()[0]
+    assert err < spread
+    top = recommend.recommend_top_k(model, 5)
+    assert top.groupBy("user").agg(F.max("rank").alias("m"), F.count("*").alias("n")).where("m != 5 OR n != 5").count() == 0
+    evaluation = recommend.evaluate(df, model, 5).first()
+    assert 0 <= evaluation["precision_at_1"] <= 1 and evaluation["r_squared"] > 0
