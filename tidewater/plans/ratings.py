@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import metrics, ratings
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, work_root
 from tidewater.sources.landed import read_table
 
 
@@ -72,8 +72,15 @@ def top10_item_mean(spark: SparkSession, root: str) -> DataFrame:
     return ratings.top_k_per_user(item_mean_scores(spark, root), 10)
 
 
+def _parsed_once(spark: SparkSession, root: str) -> DataFrame:
+    """The valid ratings written once to the checkpoint folder: the metric jobs read them several
+    times (pairs, item means, relevant sets), and the cut keeps each read from re-parsing the lines."""
+    work_root(spark)
+    return valid_ratings(spark, root).checkpoint()
+
+
 def _recs_and_relevant(spark: SparkSession, root: str) -> DataFrame:
-    valid = valid_ratings(spark, root)
+    valid = _parsed_once(spark, root)
     top = ratings.top_k_per_user(ratings.score_by_item_mean(valid), 10)
     return ratings.join_recs_relevant(top, ratings.collect_relevant(valid))
 
@@ -99,7 +106,7 @@ def item_mean_ndcg_at_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _predictions_and_labels(spark: SparkSession, root: str) -> DataFrame:
-    valid = valid_ratings(spark, root)
+    valid = _parsed_once(spark, root)
     return ratings.join_predictions_labels(valid, ratings.score_by_item_mean(valid))
 
 
