@@ -120,10 +120,10 @@ def language_of(model: LanguageModel, documents: DataFrame) -> Callable[[str], C
     Null texts and texts without a letter are ``und`` with score 0, as is everything when no language
     was learned.
     """
-    load = share(documents.sparkSession, model)
+    shared = share(documents.sparkSession, model)
 
     def judge(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        loaded = load()
+        loaded = shared.value
         for series in texts:
             yield pd.DataFrame([loaded.judge(t) for t in series], columns=["lang_pred", "score"])
 

@@ -22,7 +22,8 @@ from tidewater.llm.shared import share
 NO_MERGE = 1 << 30
 #: Words of more bytes than this are merged with arrays instead of lists.
 LONG_WORD = 200
-CACHED_WORDS = 300_000
+#: A Python worker forgets its words at this number, about 200 MB.
+CACHED_WORDS = 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -33,15 +34,21 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+def pack(token_id: int) -> bytes:
+    return token_id.to_bytes(4, "little")
+
+
 class Tokenizer(dict):
     """Encodes and decodes text; as a dictionary it maps a word to its ids as little-endian 32-bit integers."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list, special: dict[str, int], pattern: str):
         super().__init__()
-        self.vocabulary, self.special, self.pattern = vocabulary, special, pattern
         self.ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(merges)}
-        self.letters = byte_letters()
-        of_letter = {letter: b for b, letter in enumerate(self.letters)}
+        self.vocabulary = {token: pack(i) for token, i in vocabulary.items()}
+        self.special = {token: pack(i) for token, i in special.items()}
+        self.split = regex.compile(pattern).findall
+        self.letters = dict(enumerate(byte_letters()))
+        of_letter = {letter: b for b, letter in self.letters.items()}
         self.pieces = {i: bytes(of_letter[c] for c in token) for token, i in vocabulary.items()}
         self.pieces |= {i: token.encode() for token, i in special.items()}
 
@@ -53,35 +60,28 @@ class Tokenizer(dict):
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         return cls(spec["model"]["vocab"], spec["model"]["merges"], special, SPLIT)
 
-    def __reduce__(self):
-        merges = sorted(self.ranks, key=self.ranks.get)
-        return Tokenizer, (self.vocabulary, merges, self.special, self.pattern)
-
     def __missing__(self, word: str) -> bytes:
-        letters = "".join(self.letters[b] for b in word.encode())
+        letters = word.encode().decode("latin-1").translate(self.letters)
         parts = self._merge(letters) if len(letters) <= LONG_WORD else self._merge_long(letters)
-        ids = np.array([self.vocabulary[p] for p in parts], "<u4").tobytes()
+        ids = b"".join([self.vocabulary[p] for p in parts])
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
     def _merge(self, letters: str) -> list[str]:
-        bounds = list(range(len(letters) + 1))
         rank = self.ranks.get
-
-        def beside(i: int) -> int:
-            if i < 0 or i + 2 >= len(bounds):
-                return NO_MERGE
-            return rank((letters[bounds[i] : bounds[i + 1]], letters[bounds[i + 1] : bounds[i + 2]]), NO_MERGE)
-
-        found = [beside(i) for i in range(len(letters))]
+        bounds = list(range(len(letters) + 1))
+        found = [rank(pair, NO_MERGE) for pair in zip(letters, letters[1:])]
+        found.append(NO_MERGE)
         while (least := min(found)) < NO_MERGE:
             i = found.index(least)
             del bounds[i + 1], found[i + 1]
-            found[i] = beside(i)
+            start, end = bounds[i], bounds[i + 1]
+            merged = letters[start:end]
+            found[i] = rank((merged, letters[end : bounds[i + 2]]), NO_MERGE) if i + 2 < len(bounds) else NO_MERGE
             if i:
-                found[i - 1] = beside(i - 1)
+                found[i - 1] = rank((letters[bounds[i - 1] : start], merged), NO_MERGE)
         return [letters[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _merge_long(self, letters: str) -> list[str]:
@@ -109,15 +109,11 @@ class Tokenizer(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers. A special token's string becomes its id."""
-        split = regex.compile(self.pattern).findall
         if not any(s in text for s in self.special):
-            return b"".join(map(self.__getitem__, split(text)))
+            return b"".join(map(self.__getitem__, self.split(text)))
         out = []
         for part in regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text):
-            if part in self.special:
-                out.append(np.array([self.special[part]], "<u4").tobytes())
-            else:
-                out += map(self.__getitem__, split(part))
+            out += [self.special[part]] if part in self.special else map(self.__getitem__, self.split(part))
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -135,11 +131,11 @@ def tokenize_texts(documents: DataFrame, tokenizer_file: str, with_ids: bool = T
     unsigned 32-bit integers), ``decoded_sha256`` (of the decoded text in UTF-8) and, if ``with_ids``,
     ``ids``. A null text is an empty text, which has no tokens. Rows that repeat stay repeated.
     """
-    load = share(documents.sparkSession, Tokenizer.from_file(tokenizer_file))
+    shared = share(documents.sparkSession, Tokenizer.from_file(tokenizer_file))
     columns = ["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
 
     def tokenize(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer = load()
+        tokenizer = shared.value
         for series in texts:
             rows = []
             for text in series:

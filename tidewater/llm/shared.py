@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Callable
-
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 
-def share(spark: SparkSession, model: object) -> Callable[[], object]:
-    """Broadcasts ``model`` and returns a function that loads it in a task.
+class Packed:
+    """Unpickles as the model itself, whose class travels along."""
+
+    def __init__(self, model: object):
+        self.model = model
+
+    def __reduce__(self):
+        return cloudpickle.loads, (cloudpickle.dumps(self.model),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcasts ``model``; in a task, ``value`` is the model, and the executors need not have this
+    package installed. A Python worker keeps it between its tasks, with whatever it caches.
 
-    The bytes carry the model's class along, so the executors need not have this package installed.
     Models are of bounded size: each one's own parameters state the bound.
     """
-    packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: pickle.loads(packed.value)
+    return spark.sparkContext.broadcast(Packed(model))
