@@ -1,0 +1,45 @@
+"""Connected components over links that are spread over the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and the smallest ``name`` reachable from it, its own included.
+
+    ``nodes`` has distinct ``node`` values with a ``name``; ``links`` has pairs ``a``, ``b`` of nodes.
+    Each step draws a new random order of the nodes, merges every node into the first of itself and its
+    neighbours, and keeps the links between the merged nodes. That removes a fixed share of the nodes of
+    any component, chains included, so the number of steps grows with the logarithm of the largest one.
+    Only linked nodes take part, and every step is written to the checkpoint folder.
+    """
+    links = links.where("a != b").select("a", "b").distinct().checkpoint()
+    merged = None
+    step = 0
+    while not links.isEmpty():
+        both = links.union(links.select("b", "a"))
+        first = F.min(F.struct(F.xxhash64(F.lit(step), "b").alias("draw"), F.col("b").alias("node")))
+        own = F.struct(F.xxhash64(F.lit(step), "a").alias("draw"), F.col("a").alias("node"))
+        into = both.groupBy("a").agg(first.alias("first")).select("a", F.least("first", own)["node"].alias("into")).checkpoint()
+        one, two = into.toDF("one", "a_into"), into.toDF("two", "b_into")
+        links = (
+            links.join(one, F.col("a") == F.col("one")).join(two, F.col("b") == F.col("two"))
+            .where("a_into != b_into")
+            .select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))
+            .distinct().checkpoint()
+        )
+        merged = into.toDF("node", "root") if merged is None else (
+            merged.join(one, F.col("root") == F.col("one"), "left")
+            .select("node", F.coalesce("a_into", "root").alias("root")).checkpoint()
+        )
+        step += 1
+    if merged is None:
+        return nodes.select("node", "name")
+    named = merged.join(nodes, "node").select("node", "root", "name")
+    least = named.groupBy("root").agg(F.min("name").alias("least"))
+    linked = merged.join(least, "root").select(F.col("node").alias("linked"), "least")
+    return nodes.join(linked, F.col("node") == F.col("linked"), "left").select(
+        "node", F.when(F.col("linked").isNull(), F.col("name")).otherwise(F.col("least")).alias("name")
+    )

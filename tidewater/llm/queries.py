@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language_id, rank_array_bpe, source_mix
+from tidewater.llm import language_id, personal_data, rank_array_bpe, simhash_groups, source_mix
 from tidewater.sources.landed import read_table
 
 
@@ -31,3 +31,14 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents")
     sizes = documents.select("doc_id", "source", source_mix.count_words(F.col("text")).alias("size"))
     return source_mix.mix_sources(sizes).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near duplicates that it belongs to."""
+    return simhash_groups.group_near_duplicates(read_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds e-mail addresses, IP addresses, card numbers and phone numbers."""
+    documents = read_table(spark, root, "documents")
+    return personal_data.find_personal_data(documents, personal_data.learn_field(documents))
