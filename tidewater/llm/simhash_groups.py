@@ -5,14 +5,14 @@ trees: a node splits its fingerprints by their Hamming distance to a vantage poi
 inequality a fingerprint within ``bits`` of a split distance may have partners on either side, while all
 others have them on their own side only.
 
-The upper part of one tree cuts the fingerprints into shards. Each fingerprint lives in one shard and
-visits those that its bound overlaps. Every shard then builds its own tree and finds all links between
-the fingerprints that live there and those that live there or visit.
+The upper part of one tree cuts the fingerprints into shards. A fingerprint outside a node's ball that
+may have partners inside is copied to the inside, which brings the two ends of every link together in
+some shard. Every shard then builds its own tree and finds the links between its fingerprints.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -51,7 +51,7 @@ def fingerprint(text: str | None, words: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprint_of(words: int) -> Column:
+def fingerprint_of(words: int) -> Callable[[str], Column]:
     """A column function: text to its fingerprint."""
 
     def hash_texts(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -85,31 +85,24 @@ class VantageTree:
                 below += [prints[away <= split], prints[away > split]]
             level = below
 
-    def shards(self, prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(row of ``prints``, shard, lives there) for every shard where a partner within ``bits`` may live."""
-        rows, home = np.arange(len(prints)), np.ones(len(prints), bool)
-        node = np.zeros(len(prints), "i8")
+    def shards(self, prints: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """(row of ``prints``, shard), such that any two within ``bits`` have a shard in common."""
+        points, splits = np.array([p for p, _ in self.nodes], "u8"), np.array([s for _, s in self.nodes], "i8")
+        rows, node = np.arange(len(prints)), np.zeros(len(prints), "i8")
         for _ in range(self.depth):
-            points = np.array([p for p, _ in self.nodes], "u8")[node]
-            splits = np.array([s for _, s in self.nodes], "i8")[node]
-            away = np.bitwise_count(prints[rows] ^ points).astype("i8")
-            inside = away <= splits
-            near, far = away - bits <= splits, away + bits > splits
-            rows, node, home = (
-                np.r_[rows[near], rows[far]],
-                np.r_[2 * node[near] + 1, 2 * node[far] + 2],
-                np.r_[(home & inside)[near], (home & ~inside)[far]],
-            )
-        return rows, node - (2**self.depth - 1), home
-
-
-def links_in_shard(own: np.ndarray, visiting: np.ndarray, bits: int) -> list[tuple[int, int]]:
-    """Links within ``bits`` that join everything joined by any pair of ``own`` and ``own`` or ``visiting``.
-
-    A dense group gives about one link per fingerprint and leaf, not one per pair.
+            away = np.bitwise_count(prints[rows] ^ points[node]).astype("i8") - splits[node]
+            inside, outside = away <= bits, away > 0
+            rows, node = np.r_[rows[inside], rows[outside]], np.r_[2 * node[inside] + 1, 2 * node[outside] + 2]
+        return rows, node - (2**self.depth - 1)
+
+
+def links_in_shard(prints: np.ndarray, bits: int) -> list[tuple[int, int]]:
+    """Links within ``bits`` that join all that any pairs of the distinct ``prints`` join.
+
+    A branch keeps its own fingerprints and all that may be near them. A dense group gives about one link per fingerprint and leaf, not one per pair.
     """
     links: list[tuple[int, int]] = []
-    stack = [(own, np.r_[own, visiting])]
+    stack = [(prints, prints)]
     while stack:
         own, everyone = stack.pop()
         if len(own) <= LEAF:
@@ -138,14 +131,13 @@ def leaf_links(own: np.ndarray, everyone: np.ndarray, bits: int) -> list[tuple[i
     return links
 
 
-def fingerprint_links(prints: DataFrame, bits: int, shard_size: int = 30_000, sample_size: int = 20_000) -> DataFrame:
+def fingerprint_links(prints: DataFrame, bits: int, shard_size: int = 60_000, sample_size: int = 20_000) -> DataFrame:
     """Links (``a``, ``b``) between distinct fingerprints (column ``fingerprint``) of ``bits`` or fewer
     differing bits, enough of them to join every group.
 
     The upper tree is fitted on a sample of ``sample_size`` fingerprints, the smallest by hash; every
     fingerprint is searched. A shard holds about ``shard_size`` of them, so their number follows the data.
     """
-    spark = prints.sparkSession
     n = prints.count()
     depth = max(0, int(np.ceil(np.log2(max(1, n / shard_size)))))
     sample = prints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample_size if depth else 0)
@@ -154,15 +146,14 @@ def fingerprint_links(prints: DataFrame, bits: int, shard_size: int = 30_000, sa
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = batch["fingerprint"].to_numpy("i8")
-            rows, shard, home = tree.shards(own.view("u8"), bits)
-            yield pd.DataFrame({"fingerprint": own[rows], "shard": shard, "home": home})
+            rows, shard = tree.shards(own.view("u8"), bits)
+            yield pd.DataFrame({"fingerprint": own[rows], "shard": shard})
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
-        held, home = group["fingerprint"].to_numpy("i8").view("u8"), group["home"].to_numpy(bool)
-        found = np.array(links_in_shard(held[home], held[~home], bits), "u8").reshape(-1, 2).view("i8")
+        found = np.array(links_in_shard(group["fingerprint"].to_numpy("i8").view("u8"), bits), "u8").reshape(-1, 2).view("i8")
         return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
-    placed = prints.mapInPandas(place, "fingerprint long, shard long, home boolean")
+    placed = prints.mapInPandas(place, "fingerprint long, shard long")
     return placed.groupBy("shard").applyInPandas(search, "a long, b long")
 
 
