@@ -7,9 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language_id, personal_data, rank_array_bpe, simhash_groups, source_mix
+from tidewater.llm import (
+    ball_tree_search,
+    language_id,
+    personal_data,
+    rank_array_bpe,
+    simhash_groups,
+    source_mix,
+    url_templates,
+)
+from tidewater.llm.url_templates import Rule
 from tidewater.sources.landed import read_table
 
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document, and digests of its ids and of the text they decode to."""
@@ -42,3 +59,24 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where every document holds e-mail addresses, IP addresses, card numbers and phone numbers."""
     documents = read_table(spark, root, "documents")
     return personal_data.find_personal_data(documents, personal_data.learn_field(documents))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches by inner product, among all others, of every 50th vector id."""
+    vectors = read_table(spark, root, "embeddings").select(
+        "vec_id", ball_tree_search.integer_vector(F.col("embedding")).alias("vector")
+    )
+    return ball_tree_search.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the URL of every page is allowed: by the longest rule that fits, else by its path template,
+    which is learned from the URLs that the rules decide."""
+    pages = read_table(spark, root, "pages").select(
+        "page_id", url_templates.host_of(F.col("url")).alias("host"), url_templates.path_of(F.col("url")).alias("path")
+    )
+    fitting = url_templates.longest_rule(F.col("host"), F.col("path"), URL_RULES)
+    known = pages.withColumn("rule", fitting["rule"]).withColumn("known", fitting["verdict"])
+    return url_templates.judge_by_templates(known).select(
+        "page_id", "host", "path", "rule", F.coalesce("known", "judged").alias("verdict"), "template", "purity"
+    )
