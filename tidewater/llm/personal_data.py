@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.shared import share
+from tidewater.llm.shared import draw_sample, share
 
 KINDS = ("email", "ip", "card", "phone")
 #: What may stand before and must stand after the @ of an e-mail address.
@@ -222,9 +222,9 @@ def all_spans(text: str, field: SkipChainField) -> tuple[list[tuple[str, int, in
 
 
 def learn_field(documents: DataFrame, sample_size: int = 2000) -> SkipChainField:
-    """Fits the field on the ``sample_size`` texts with a digit whose ids hash lowest (all, if fewer)."""
-    rows = documents.where("text rlike '[0-9@]' and length(text) < 20000").select("doc_id", "text")
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
+    """Fits the field on about ``sample_size`` texts of up to 20,000 characters with a digit or an ``@``."""
+    rows = documents.where("text rlike '[0-9@]' and length(text) <= 20000").select("doc_id", "text")
+    sample = draw_sample(rows, sample_size).orderBy("doc_id", "text")
     return SkipChainField.fit([r["text"] for r in sample.collect()])
 
 

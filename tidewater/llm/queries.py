@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tidewater.llm import (
     ball_tree_search,
     language_id,
+    maxent_lm,
     personal_data,
     rank_array_bpe,
     simhash_groups,
     source_mix,
+    toxicity,
     url_templates,
 )
 from tidewater.llm.url_templates import Rule
@@ -80,3 +82,23 @@ def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_templates.judge_by_templates(known).select(
         "page_id", "host", "path", "rule", F.coalesce("known", "judged").alias("verdict"), "template", "purity"
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every document is; a quarter of the documents never teaches the network."""
+    documents = read_table(spark, root, "documents")
+    held_out = language_id.fold(F.col("doc_id"), 4) == 2
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    network = toxicity.learn_toxicity(documents.where(~held_out).join(labels, "doc_id"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(network, documents)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document, by token counts and by the model; a seventh of the documents
+    never teaches it."""
+    documents = read_table(spark, root, "documents")
+    held_out = language_id.fold(F.col("doc_id"), 7) == 2
+    scores = maxent_lm.score_texts(documents, documents.where(~held_out))
+    columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scores.select("doc_id", held_out.alias("held_out"), *columns)

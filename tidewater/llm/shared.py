@@ -1,9 +1,10 @@
-"""Hand a fitted model to the executors."""
+"""Draw the rows that a model learns from, and hand the fitted model to the executors."""
 
 from __future__ import annotations
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Packed:
@@ -23,3 +24,9 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     Models are of bounded size: each one's own parameters state the bound.
     """
     return spark.sparkContext.broadcast(Packed(model))
+
+
+def draw_sample(rows: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the rows, or all if there are fewer, by a hash of ``doc_id``, so reruns agree."""
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_007)) / 1_000_000_007
+    return rows.where(draw < size / max(1, rows.count()))
