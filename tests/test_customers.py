@@ -75,10 +75,9 @@ def test_load_refuses_a_contract_field_absent_everywhere(spark):
         customers.load_customers(spark, exports(spark, rows))
 
 
-def test_load_refuses_a_contract_field_that_is_always_an_array(spark):
-    rows = [("customers-20261001-s0.json", 1, T0, rec("a", accounts=[1]))]
-    with pytest.raises(ContractError, match="accounts"):
-        customers.load_customers(spark, exports(spark, rows))
+def test_load_keeps_a_contract_field_that_is_always_an_array_as_json_text(spark):
+    rows = [("customers-20261001-s0.json", 1, T0, rec("a", accounts=[1, 2]))]
+    assert customers.load_customers(spark, exports(spark, rows)).first()["accounts"] == "[1,2]"
 
 
 def test_newest_record_wins_whatever_the_landing_order(spark):
@@ -112,18 +111,6 @@ def test_history_versions_close_on_change(spark):
     assert hist[0]["valid_to"] == hist[1]["valid_from"] and hist[2]["valid_to"].year == 2999
 
 
-def test_history_paths_agree(spark):
-    rows = []
-    for day in range(1, 21):
-        rows.append((f"customers-202610{day:02d}-s0.json", 1, T0, rec("hot", name=f"v{day // 3}")))
-        rows.append((f"customers-202610{day:02d}-s0.json", 2, T0, rec(f"u{day % 4}", name=f"n{day // 7}")))
-    recs = customers.customer_records(exports(spark, rows))
-    by_window = sorted(map(tuple, customers.history(recs).collect()), key=repr)
-    by_position = sorted(map(tuple, customers.history(recs, max_window_group_rows=0).collect()), key=repr)
-    assert by_window == by_position
-    assert len([r for r in by_window if r[0] == "hot"]) == 7
-
-
 def test_history_updates_in_waves_equal_one_rebuild(spark):
     rows = [
         ("customers-20261001-s0.json", 1, T0, rec("a", name="v1")),

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal integer with an optional sign.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A finite decimal number: optional sign, digits with an optional fraction (or a bare fraction),
 # and an optional exponent. NaN and infinities do not match.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def int32_or_null(text: Column) -> Column:
@@ -18,8 +18,10 @@ def int32_or_null(text: Column) -> Column:
 
 
 def finite_double_or_null(text: Column) -> Column:
-    """The text as a double when it is a finite decimal number, else null."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    """The text as a double when it is a finite decimal number, else null; a number too large for a
+    double is not finite."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def clamp_unit(score: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import access_log as AL
-from tidewater.sources.landed import distinct_lines, spread_for_parsing
+from tidewater.sources.landed import spread_for_parsing
 
 LINE_KEY = ("server", "log_file", "line_no")
 
@@ -51,7 +51,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         "referer",
         "agent",
     )
-    return distinct_lines(out, LINE_KEY)
+    return out.distinct()
 
 
 def traffic_report(lines: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def traffic_report(lines: DataFrame) -> DataFrame:
     client or the pooled null group is absorbed by the map-side partial aggregation.
     """
     return (
-        distinct_lines(traffic_rows(lines), LINE_KEY)
+        traffic_rows(lines).distinct()
         .groupBy("ip", "user", "request")
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
     )
@@ -101,7 +101,7 @@ def parse_failures(lines: DataFrame) -> DataFrame:
         *LINE_KEY, AL.matches(F.col("value")).alias("matched"), (F.length("value") == 0).alias("is_empty")
     )
     return (
-        distinct_lines(flagged, LINE_KEY)
+        flagged.distinct()
         .groupBy("server", "log_file")
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -124,7 +124,7 @@ def _timed(lines: DataFrame) -> DataFrame:
         "ip",
         F.coalesce(AL.byte_count(F.col("bytes")), F.lit(0)).cast("bigint").alias("bytes"),
     )
-    return distinct_lines(timed, LINE_KEY).where(F.col("ts").isNotNull())
+    return timed.distinct().where(F.col("ts").isNotNull())
 
 
 def traffic_by_hour(lines: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def traffic_by_hour(lines: DataFrame) -> DataFrame:
     )
 
 
-def distinct_clients_per_day(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_clients_per_day(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day, a HyperLogLog++ estimate of distinct client addresses (relative error ``rsd``).
 
     Each task keeps one fixed-size sketch per day, so the shuffle is a handful of sketches however
@@ -169,7 +169,7 @@ def heavy_hitters(lines: DataFrame, k: int = 10, tracked: int = HEAVY_HITTER_TRA
     k-th by more than twice that is listed. Ties go to the smaller address text.
     """
     parsed = _parsed(lines, ("ip",)).select(*LINE_KEY, "ip")
-    matching = distinct_lines(parsed, LINE_KEY).where(F.col("ip").isNotNull())
+    matching = parsed.distinct().where(F.col("ip").isNotNull())
     sketch = matching.agg(F.expr(f"approx_top_k(ip, {int(k) + HEAVY_HITTER_MARGIN}, {int(tracked)})").alias("top"))
     candidates = sketch.select(F.inline("top")).select(F.col("item").alias("ip"), F.col("count").cast("bigint").alias("approx_requests"))
     top = candidates.orderBy(F.col("approx_requests").desc(), F.col("ip").asc()).limit(k)
@@ -188,7 +188,7 @@ def status_by_day(lines: DataFrame) -> DataFrame:
         F.coalesce(AL.byte_count(F.col("bytes")), F.lit(0)).cast("bigint").alias("bytes"),
     )
     return (
-        distinct_lines(rows, LINE_KEY)
+        rows.distinct()
         .where(F.col("ts").isNotNull())
         .groupBy(AL.utc_day(F.col("ts")).alias("day"), "status")
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from tidewater.functions import json_records as J
 from tidewater.operators.contracts import CUSTOMER_CONTRACT, Contract, ContractError
-from tidewater.operators.ordering import with_positions
 from tidewater.session import work_root
 from tidewater.sources.landed import distinct_lines
 
@@ -77,10 +76,12 @@ def validate_records(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
 
 def quarantine_prepared(prepared: DataFrame) -> DataFrame:
     """Lines of ``prepared_lines`` that fail validation (blank lines are dropped silently), with
-    status, field and raw text."""
+    status, field and raw text. A good line of a file without a date in its name is ``undated``: it has
+    no place in the order of records."""
     status, field = line_status(F.col("value"))
+    status = F.when((status == "ok") & export_date(F.col("export_file")).isNull(), "undated").otherwise(status)
     flagged = prepared.select(*LINE_KEY, status.alias("status"), field.alias("field"), "value")
-    return flagged.where(F.col("status").isin("malformed", "missing_field", "not_scalar"))
+    return flagged.where(F.col("status").isin("malformed", "missing_field", "not_scalar", "undated"))
 
 
 def quarantine_lines(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
@@ -89,8 +90,9 @@ def quarantine_lines(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
 
 
 def export_date(export_file: Column) -> Column:
-    """The export date: the eight digits after ``customers-`` in the file name."""
-    return F.to_date(F.regexp_extract(export_file, r"^customers-(\d{8})", 1), "yyyyMMdd")
+    """The export date: the eight digits after ``customers-`` in the file name, or null."""
+    digits = F.regexp_extract(export_file, r"^customers-(\d{8})", 1)
+    return F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")
 
 
 def customer_records(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
@@ -101,14 +103,14 @@ def customer_records(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
 
 
 def records_from_prepared(prepared: DataFrame) -> DataFrame:
-    """The ok records with a non-null username from ``prepared_lines``."""
+    """The ok records with a non-null username from the dated files of ``prepared_lines``."""
     status, _ = line_status(F.col("value"))
     ok = prepared.where(status == "ok")
     rec = J.parse_records(F.col("value"), CUSTOMER_CONTRACT.schema())
     parsed = ok.select(
         *LINE_KEY, "landed_at", export_date(F.col("export_file")).alias("export_date"), rec.alias("r")
     )
-    return parsed.where(F.col("r.username").isNotNull()).select(
+    return parsed.where("r.username is not null and export_date is not null").select(
         F.col("r.username").alias("username"),
         *[F.col(f"r.{c}").alias(c) for c in VALUE_FIELDS],
         "export_file",
@@ -149,12 +151,10 @@ def merge_newest(current: DataFrame, updates: DataFrame) -> DataFrame:
     return newest_per_username(current.unionByName(updates))
 
 
-# A username with more records than this is versioned without a per-username window.
-MAX_WINDOW_GROUP_ROWS = 2_000_000
-HISTORY_ORDER = ("username", "export_date", "landed_at", "export_file", "line_no")
+RECORD_ORDER = ("landed_at", "export_file", "line_no")
 
 
-def history(records: DataFrame, max_window_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+def history(records: DataFrame) -> DataFrame:
     """Every version of each customer with its validity interval.
 
     Records of a username are walked in recency order; a record opens a new version when any contract
@@ -162,92 +162,49 @@ def history(records: DataFrame, max_window_group_rows: int = MAX_WINDOW_GROUP_RO
     export date of the version's first record and ``valid_to`` the next version's ``valid_from``, or
     2999-01-01 for the current version.
 
-    The records are checkpointed once and the largest username is measured. When every username fits
-    comfortably in one task, a window per username does the walk. Otherwise a window would put the
-    hot username in one task, so the walk runs on positions in the global order instead
-    (``_history_by_position``).
+    The walk runs per username and export date, so a username with very many records is spread over its
+    dates. What crosses from one date to the next, the last record and the number of versions, is a
+    table with one row per username and date.
     """
     work_root(records.sparkSession)
-    recs = records.select(*HISTORY_ORDER, *VALUE_FIELDS).checkpoint()
-    largest = recs.groupBy("username").count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_window_group_rows:
-        return _history_by_window(recs)
-    return _history_by_position(recs)
-
-
-def _finish(versions: DataFrame, next_from, has_next) -> DataFrame:
-    end = F.timestamp_seconds(F.lit(OPEN_END_EPOCH_SECONDS))
-    return versions.select(
+    day = ["username", "export_date"]
+    values = F.struct(*VALUE_FIELDS)
+    recs = records.select(*day, *RECORD_ORDER, values.alias("values")).checkpoint()
+    in_day, days = Window.partitionBy(*day).orderBy(*RECORD_ORDER), Window.partitionBy("username").orderBy("export_date")
+
+    last = recs.groupBy(*day).agg(F.max_by("values", F.struct(*RECORD_ORDER)).alias("last"))
+    before = last.select(*day, F.lag("last").over(days).alias("day_before"))
+    walked = recs.withColumn("previous", F.lag("values").over(in_day))
+    later = walked.where(F.col("previous").isNotNull() & (F.col("values") != F.col("previous")))
+    first = walked.where(F.col("previous").isNull()).join(before, day)
+    opened = first.where(F.col("day_before").isNull() | (F.col("values") != F.col("day_before")))
+    columns = [*day, *RECORD_ORDER, "values"]
+    starts = later.select(*columns).unionByName(opened.select(*columns)).checkpoint()
+
+    per_day = starts.groupBy(*day).agg(F.count(F.lit(1)).alias("n"))
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    placed = per_day.select(
+        *day, "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"), F.lead("export_date").over(days).alias("next_day")
+    )
+    numbered = starts.withColumn("nth", F.row_number().over(in_day)).join(placed, day)
+    # Within a date the next version starts on the same date.
+    next_day = F.when(F.col("nth") < F.col("n"), F.col("export_date")).otherwise(F.col("next_day"))
+    return numbered.select(
         "username",
-        "version",
-        "name",
-        "address",
-        "birthdate",
-        "email",
-        "accounts",
-        "valid_from",
-        F.when(has_next, next_from).otherwise(end).alias("valid_to"),
-        (~has_next).alias("is_current"),
+        (F.col("n_before") + F.col("nth")).cast("int").alias("version"),
+        "values.*",
+        _midnight(F.col("export_date")).alias("valid_from"),
+        F.coalesce(_midnight(next_day), F.timestamp_seconds(F.lit(OPEN_END_EPOCH_SECONDS))).alias("valid_to"),
+        next_day.isNull().alias("is_current"),
     )
 
 
-def _history_by_window(recs: DataFrame) -> DataFrame:
-    w = Window.partitionBy("username").orderBy(*[F.col(c) for c in HISTORY_ORDER[1:]])
-    changed = F.lag("username").over(w).isNull()
-    for c in VALUE_FIELDS:
-        changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = recs.withColumn("_starts", changed).where(F.col("_starts"))
-    versions = starts.select(
-        "username",
-        F.row_number().over(w).cast("int").alias("version"),
-        *VALUE_FIELDS,
-        F.timestamp_seconds(F.unix_date("export_date").cast("bigint") * 86400).alias("valid_from"),
-    )
-    nxt = F.lead("valid_from").over(Window.partitionBy("username").orderBy("version"))
-    return _finish(versions.withColumn("_next_from", nxt), F.col("_next_from"), F.col("_next_from").isNotNull())
-
-
-def _history_by_position(recs: DataFrame) -> DataFrame:
-    """The walk without a per-username window: every record gets its position in the total order,
-    computed per range partition, so a hot username spreads over many partitions. The previous record
-    and the next version are found by equi-joins on neighbouring positions, whose keys are unique and
-    cannot skew."""
-    order = list(HISTORY_ORDER)
-    placed = with_positions(recs, order, "_pos").checkpoint()
-    prev = placed.select(
-        (F.col("_pos") + 1).alias("_pos"),
-        F.col("username").alias("_prev_user"),
-        *[F.col(c).alias(f"_prev_{c}") for c in VALUE_FIELDS],
-    )
-    changed = F.col("_prev_user").isNull() | (F.col("_prev_user") != F.col("username"))
-    for c in VALUE_FIELDS:
-        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
-    starts = placed.join(prev, "_pos", "left").where(changed).select(
-        "username", *VALUE_FIELDS, "export_date", "_pos"
-    )
-    numbered = with_positions(
-        starts.select("username", "_pos", *VALUE_FIELDS, "export_date"), ["_pos"], "_start"
-    ).checkpoint()
-    first_start = numbered.groupBy("username").agg(F.min("_start").alias("_first"))
-    versions = numbered.join(first_start, "username").select(
-        "username",
-        (F.col("_start") - F.col("_first") + 1).cast("int").alias("version"),
-        *VALUE_FIELDS,
-        F.timestamp_seconds(F.unix_date("export_date").cast("bigint") * 86400).alias("valid_from"),
-        "_start",
-    )
-    following = versions.select(
-        (F.col("_start") - 1).alias("_start"),
-        F.col("username").alias("_next_user"),
-        F.col("valid_from").alias("_next_from"),
-    )
-    joined = versions.join(following, "_start", "left")
-    has_next = F.col("_next_user").isNotNull() & (F.col("_next_user") == F.col("username"))
-    return _finish(joined, F.col("_next_from"), has_next)
+def _midnight(date: Column) -> Column:
+    """Midnight UTC at the start of a date."""
+    return F.timestamp_seconds(F.unix_date(date).cast("bigint") * 86400)
 
 
-def update_history(history_table: DataFrame, records_table: DataFrame, new_records: DataFrame,
-                   max_window_group_rows: int = MAX_WINDOW_GROUP_ROWS) -> DataFrame:
+def update_history(history_table: DataFrame, records_table: DataFrame, new_records: DataFrame) -> DataFrame:
     """Fold newly landed records into an existing history table.
 
     Usernames without new records keep their rows untouched. For each username with new records the
@@ -261,7 +218,7 @@ def update_history(history_table: DataFrame, records_table: DataFrame, new_recor
     kept = history_table.join(affected, "username", "left_anti")
     columns = list(records_table.columns)
     redo_records = records_table.unionByName(new_records.select(*columns)).join(affected, "username", "left_semi")
-    return kept.unionByName(history(redo_records, max_window_group_rows))
+    return kept.unionByName(history(redo_records))
 
 
 def export_file_stats(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
@@ -295,7 +252,7 @@ def load_customers(spark: SparkSession, exports: DataFrame, glob: str = EXPORT_G
     come first, in contract order, then ``_corrupt_record`` (the line when it is not a JSON object),
     then every other top-level key with its inferred type. Schema inference is one distributed pass;
     it raises ``ContractError`` before anything is written when a contract key is absent from every
-    line, or always holds an array or object.
+    line. An array or object in a contract field loads as its compact JSON text.
     """
     not_blank = ~F.col("value").rlike(r"^\s*$")
     # Copies of a line do not change the schema, so inference reads the matching lines as landed and
@@ -303,11 +260,6 @@ def load_customers(spark: SparkSession, exports: DataFrame, glob: str = EXPORT_G
     inferred = J.infer_top_level_types(spark, exports.where(glob_matches(F.col("export_file"), glob) & not_blank))
     lines = matching_lines(exports, glob).where(not_blank)
     problems = [f"column '{c}' is missing" for c in contract.columns if c not in inferred]
-    problems += [
-        f"column '{c}' holds {inferred[c].split('<')[0].lower()} values, not strings"
-        for c in contract.columns
-        if c in inferred and inferred[c].startswith(("OBJECT", "ARRAY"))
-    ]
     if problems:
         raise ContractError(f"{contract.name} contract: " + "; ".join(problems))
     extras = sorted(k for k in inferred if k not in contract.columns and k != J.CORRUPT_RECORD)

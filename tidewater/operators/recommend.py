@@ -22,16 +22,22 @@ RANK = 10
 MAX_ITER = 10
 REG_PARAM = 0.01
 DEFAULT_SEED = 42
+# Factor blocks per side: as many tasks can work on the users, or the items, at once.
+FACTOR_BLOCKS = 100
 
 
-def factor_blocks(ratings: DataFrame) -> int:
-    """ALS factor blocks per side: one per core of the cluster, at least 10 and at most 1000."""
-    return min(max(10, ratings.sparkSession.sparkContext.defaultParallelism), 1000)
+def train_als(
+    ratings: DataFrame,
+    rank: int = RANK,
+    max_iter: int = MAX_ITER,
+    reg_param: float = REG_PARAM,
+    seed: int = DEFAULT_SEED,
+    blocks: int = FACTOR_BLOCKS,
+) -> ALSModel:
+    """Fit explicit ALS to ``user, item, rating``; the ratings stay cached only while fitting.
 
-
-def train_als(ratings: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM, seed: int = DEFAULT_SEED) -> ALSModel:
-    """Fit explicit ALS to ``user, item, rating``; the ratings stay cached only while fitting."""
-    blocks = factor_blocks(ratings)
+    Factors are seeded per block, so the same seed and ``blocks`` give the same model on any cluster.
+    """
     als = ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,

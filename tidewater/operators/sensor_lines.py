@@ -19,12 +19,12 @@ LINE_KEY = ("source_file", "line_no")
 
 def without_cr(value: Column) -> Column:
     """The line without a carriage return at its end."""
-    return F.regexp_replace(value, r"\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 def comma_fields(line: Column) -> Column:
     """Split on commas, dropping trailing empty fields; an empty line has one empty field."""
-    trimmed = F.regexp_replace(line, ",+$", "")
+    trimmed = F.regexp_replace(line, r",+\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

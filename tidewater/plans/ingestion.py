@@ -15,8 +15,10 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
+from itertools import groupby, islice
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,9 +26,9 @@ from tidewater.operators import manifests
 from tidewater.operators.contracts import CUSTOMER_CONTRACT, HVAC_CONTRACT, Contract, check_contract
 from tidewater.operators.customers import glob_matches, load_customers
 from tidewater.operators.sensor_lines import parse_csv_lines
-from tidewater.session import new_work_dir, work_root
+from tidewater.session import new_work_dir
 from tidewater.sources.landed import distinct_lines, read_table
-from tidewater.sources.sinks import publish_table
+from tidewater.sources.sinks import point_table, publish_table, write_format
 
 
 class SourceNotFound(FileNotFoundError):
@@ -65,6 +67,7 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("marker_path", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("written_at", T.TimestampType()),
+        T.StructField("version_path", T.StringType()),
     ]
 )
 
@@ -155,30 +158,46 @@ class IngestionRun:
             self._marker_table_ready = True
         return self.spark.read.schema(MARKER_SCHEMA).parquet(path)
 
+    def marker(self, table: str) -> Row | None:
+        """This run's marker row for ``table``, if it has one; other read errors propagate."""
+        return self._markers().where((F.col("run_id") == self.run_id) & (F.col("table_name") == table)).first()
+
     def is_done(self, table: str) -> bool:
-        """True when this run has a marker row for ``table``; other read errors propagate."""
-        done = self._markers().where((F.col("run_id") == self.run_id) & (F.col("table_name") == table))
-        return done.limit(1).count() > 0
+        return self.marker(table) is not None
 
-    def _write_marker(self, table: str, target: str, rows: int) -> None:
+    def _write_marker(self, table: str, target: str, rows: int, version_path: str) -> None:
         """Append this run's marker row for ``table``. Appending never removes an earlier marker."""
-        row = [(self.run_id, table, target, self.marker_path(table), rows, datetime.now(timezone.utc))]
+        row = [(self.run_id, table, target, self.marker_path(table), rows, datetime.now(timezone.utc), version_path)]
         self.spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(self._marker_folder())
 
     def _marker_folder(self) -> str:
         return f"{self.marker_root}/markers/run={self.run_id}"
 
     def ingest(self, table: str, target: str, load: Callable[[], DataFrame], contract: Contract | None = None) -> str:
-        """Load, check, publish and mark one table; 'skipped' when this run already finished it."""
-        if self.is_done(table):
+        """Load, check, publish and mark one table; 'skipped' when this run already finished it, in which
+        case the version it published is served from now on."""
+        if done := self.marker(table):
+            if not self.spark.catalog.tableExists(done["target_table"]):
+                point_table(self.spark, done["target_table"], done["version_path"])
+            self.published[table] = (done["target_table"], contract)
             return "skipped"
         df = load()
         if contract is not None:
             df = check_contract(df, contract)
         counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        publish_table(self.spark, df.observe(counter, F.count(F.lit(1)).alias("rows")), target, self.warehouse)
+        path = publish_table(self.spark, df.observe(counter, F.count(F.lit(1)).alias("rows")), target, self.warehouse)
         self.published[table] = (target, contract)
-        self._write_marker(table, target, int(counter.get["rows"]))
+        self._write_marker(table, target, int(counter.get["rows"]), path)
+        return "loaded"
+
+    def ingest_version(self, table: str, target: str, version: Callable[[], tuple[str, int]]) -> str:
+        """As ``ingest``, for a checked version of the table that is already written: its path and rows."""
+        if self.is_done(table):
+            return "skipped"
+        path, rows = version()
+        point_table(self.spark, target, path)
+        self.published[table] = (target, None)
+        self._write_marker(table, target, rows, path)
         return "loaded"
 
     def reuse(self, table: str, recompute: Callable[[], DataFrame] | None = None) -> DataFrame:
@@ -226,37 +245,34 @@ def execute_runs(
     """Execute every run's manifest and return what happened to each entry.
 
     Within a run, tables load one at a time in manifest order and the first failure stops the run.
-    Runs are independent (each has its own markers), so up to ``concurrent_runs`` of them run at once
-    as concurrent Spark jobs; the driver only sequences them. A dataset is read, checked and
-    checkpointed once per application and every run publishes its own copy from the checkpoint.
+    Runs are independent (each has its own markers), so ``concurrent_runs`` of them run at once as
+    concurrent Spark jobs; the driver only sequences them and holds no more manifests than that. Each
+    dataset is read, checked and written once, and every run that loads it points its table at that
+    version, so the data written does not grow with the number of runs. Results go to a table.
     """
     base = new_work_dir(spark, "manifest-runs")
     warehouse = warehouse or f"{base}/warehouse"
     marker_root = marker_root or f"{base}/markers"
-    work_root(spark)
     specs = read_registry(spark, root)
-    runs: dict[str, list] = {}
-    for row in plan_runs(spark, root).orderBy("run_id", "line_no").toLocalIterator():
-        runs.setdefault(row["run_id"], []).append(row)
-
-    loaded: dict[str, DataFrame] = {}
+    versions: dict[str, tuple[str, int]] = {}
     failed: dict[str, str] = {}
     locks = {name: threading.Lock() for name in specs}
 
-    def dataset(name: str) -> DataFrame:
+    def version(name: str) -> tuple[str, int]:
         with locks[name]:
             if name in failed:
                 raise SourceNotFound(failed[name])
-            if name not in loaded:
+            if name not in versions:
                 try:
-                    loaded[name] = load_dataset(spark, root, specs[name]).checkpoint()
+                    path = write_format(load_dataset(spark, root, specs[name]), f"{base}/versions/{name}")
+                    versions[name] = path, spark.read.parquet(path).count()
                 except Exception as err:
                     failed[name] = str(err).splitlines()[0]
                     raise
-            return loaded[name]
+            return versions[name]
 
-    def execute(run_id: str, entries: list) -> list[tuple]:
-        run = IngestionRun(spark, run_id, warehouse, marker_root)
+    def execute(entries: list[Row]) -> list[tuple]:
+        run = IngestionRun(spark, entries[0]["run_id"], warehouse, marker_root)
         stopped, out = False, []
         for e in entries:
             outcome, error = e["status"], None
@@ -265,16 +281,21 @@ def execute_runs(
                     outcome = "not_run"
                 else:
                     try:
-                        df = dataset(e["table_name"])
-                        outcome = run.ingest(e["table_name"], e["target_table"], lambda df=df: df)
+                        outcome = run.ingest_version(e["table_name"], e["target_table"], partial(version, e["table_name"]))
                     except Exception as err:
                         outcome, error, stopped = "failed", str(err).splitlines()[0], True
-            out.append((run_id, e["line_no"], e["table_name"], e["status"], outcome, e["target_table"], error))
+            out.append((run.run_id, e["line_no"], e["table_name"], e["status"], outcome, e["target_table"], error))
         return out
 
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
-        results = [row for rows in pool.map(lambda item: execute(*item), runs.items()) for row in rows]
-    return spark.createDataFrame(results, RUN_RESULT_SCHEMA)
+    results = f"{base}/results"
+    spark.createDataFrame([], RUN_RESULT_SCHEMA).write.parquet(results)
+    entries = plan_runs(spark, root).orderBy("run_id", "line_no").toLocalIterator()
+    manifests_in_order = (list(rows) for _, rows in groupby(entries, key=lambda e: e["run_id"]))
+    with ThreadPoolExecutor(max_workers=concurrent_runs) as pool:
+        while batch := list(islice(manifests_in_order, concurrent_runs)):
+            rows = [row for done in pool.map(execute, batch) for row in done]
+            spark.createDataFrame(rows, RUN_RESULT_SCHEMA).coalesce(1).write.mode("append").parquet(results)
+    return spark.read.schema(RUN_RESULT_SCHEMA).parquet(results)
 
 
 # Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for the run plan.

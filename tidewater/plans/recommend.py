@@ -17,24 +17,13 @@ from tidewater.sources.landed import read_table
 log = logging.getLogger(__name__)
 
 
-# Fitted models of this application, by (SparkContext, tables folder, seed), kept for scoring and
-# recommending after training. Each is also saved under the working folder.
-_FITTED: dict[tuple[str, str, int], ALSModel] = {}
-
-
 def fitted_model(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> ALSModel:
-    """The model fitted to the valid ratings under ``root``: trained and saved on first use, then
-    reused by every later scoring or recommending job of the application."""
-    key = (spark.sparkContext.applicationId, root, int(seed))
-    if key not in _FITTED:
-        model = recommend.train_als(valid_ratings(spark, root), seed=seed)
-        model.write().save(f"{new_work_dir(spark, 'als-model')}/model")
-        _FITTED[key] = model
-    return _FITTED[key]
+    """A model fitted to the valid ratings under ``root`` as they are now."""
+    return recommend.train_als(valid_ratings(spark, root), seed=seed)
 
 
 def als_factors(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> DataFrame:
-    """Fit (or reuse) the model and return its user and item factors."""
+    """Fit the model and return its user and item factors."""
     return recommend.factor_table(fitted_model(spark, root, seed))
 
 

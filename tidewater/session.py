@@ -25,6 +25,8 @@ def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="tidewater-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
@@ -36,6 +38,6 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A folder under the working root that no other run uses (the job name plus a random suffix)."""
     path = f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if path.startswith("/") and spark.sparkContext.master.startswith("local"):
         os.makedirs(path, exist_ok=True)
     return path

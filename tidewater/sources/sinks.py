@@ -54,8 +54,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", compres
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True, single_file: bool = False) -> str:
-    """CSV with a header line; by default fails if ``path`` exists."""
-    return write_format(df, path, "csv", mode, {"header": str(header).lower()}, single_file)
+    """CSV with a header line, spaces around values kept; by default fails if ``path`` exists. Values with
+    a line feed are quoted, so read the files with ``multiLine``."""
+    keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return write_format(df, path, "csv", mode, {"header": str(header).lower(), **keep_spaces}, single_file)
 
 
 def _check_name(name: str) -> str:
@@ -80,8 +82,14 @@ def publish_table(
     _check_name(target)
     path = f"{warehouse.rstrip('/')}/{target}/v-{uuid.uuid4().hex}"
     write_format(df, path, fmt, "errorifexists", options)
+    point_table(spark, target, path, fmt)
+    return path
+
+
+def point_table(spark: SparkSession, target: str, path: str, fmt: str = "parquet") -> None:
+    """Make the name ``target`` read the version written to ``path``."""
+    _check_name(target)
     with _CATALOG_LOCK:
         if "." in target:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.split('.')[0]}")
         spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM {fmt}.`{path}`")
-    return path
