@@ -57,8 +57,29 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
+class ClassWeights:
+    """The weights that tell a token's class from the three classes before it."""
+
+    def __init__(self, n_classes: int):
+        self.n_classes = n_classes
+        self.rows = np.zeros((FEATURE_ROWS, n_classes))
+
+    def features(self, history: np.ndarray) -> np.ndarray:
+        """Rows of weights for each history: the class before, two before, and skips."""
+        n = self.n_classes
+        one, two, three = history % n, history // n % n, history // n**2
+        named = np.stack([one, n + two, 2 * n + three, 3 * n + one * n + two, (n + 3) * n + one * n + three], axis=1)
+        return (named * 2654435761 >> 7) % FEATURE_ROWS
+
+    def log_odds(self, history: np.ndarray) -> np.ndarray:
+        """Natural log probability of each class after each history."""
+        scores = self.rows[self.features(history)].sum(1)
+        scores -= scores.max(1, keepdims=True)
+        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+
+
 class ClassModel:
-    """Word list, classes and weights.
+    """Word list, classes and the probabilities of classes.
 
     Classes are numbered: one per leading word, then words without company, rare words, text ends, and
     what comes before a text.
@@ -76,7 +97,6 @@ class ClassModel:
         self.log_counts = np.r_[np.log10(counts + 1), 0.0]
         in_class = np.bincount(classes, counts, self.n_classes)
         self.log_words = np.r_[np.log10(counts / in_class[classes]), rare_share]
-        self.weights = np.zeros((FEATURE_ROWS, self.n_classes))
         self.log_classes = None
 
     def number(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -98,19 +118,6 @@ class ClassModel:
             history = history * self.n_classes + np.where(place >= back, before, self.start)
         return history
 
-    def features(self, history: np.ndarray) -> np.ndarray:
-        """Rows of weights for each history: the class before, two before, and skips."""
-        n = self.n_classes
-        one, two, three = history % n, history // n % n, history // n**2
-        named = np.stack([one, n + two, 2 * n + three, 3 * n + one * n + two, (n + 3) * n + one * n + three], axis=1)
-        return (named * 2654435761 >> 7) % FEATURE_ROWS
-
-    def log_odds(self, history: np.ndarray) -> np.ndarray:
-        """Natural log probability of each class after each history."""
-        scores = self.weights[self.features(history)].sum(1)
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
 
 def company(texts: DataFrame, words: pd.DataFrame, n_leading: int) -> DataFrame:
     """``number`` of each listed word and ``class``, the leading word that is its neighbour most often
@@ -177,10 +184,11 @@ def learn_model(
         yield pd.DataFrame({"history": found // n, "class": found % n, "n": seen[found]})
 
     seen = texts.select("text").mapInPandas(count, "history long, class long, n long")
-    seen = seen.groupBy("history", "class").agg(F.sum("n").alias("n")).repartition(n_tasks, "history").checkpoint()
+    seen = seen.groupBy("history", "class").agg(F.sum("n").alias("n")).repartition(n_tasks).checkpoint()
 
+    fitted = ClassWeights(n)
     for _ in range(steps):
-        weights = share(spark, model)
+        weights = share(spark, fitted)
 
         def gradient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             """The weights' observed and expected counts over the histories of one task."""
@@ -199,9 +207,9 @@ def learn_model(
         parts = seen.mapInPandas(gradient, "sums binary").collect()
         seen_sums, expected = sum(np.frombuffer(p["sums"]).reshape(2, FEATURE_ROWS, n) for p in parts)
         # The gradient, scaled by each weight's expected count and shared by the features of a history.
-        model.weights += np.clip((seen_sums - expected) / (expected + 1), -2, 2) / 3
-        weights.unpersist()
-    model.log_classes = (model.log_odds(np.arange(n**3)) / np.log(10)).astype("f4")
+        fitted.rows += np.clip((seen_sums - expected) / (expected + 1), -2, 2) / 3
+        weights.destroy()
+    model.log_classes = (fitted.log_odds(np.arange(n**3)) / np.log(10)).astype("f4")
     return model, least, n_tokens
 
 
