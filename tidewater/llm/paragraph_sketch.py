@@ -52,26 +52,30 @@ def fingerprint(digests: Column, cells: int = 4) -> Column:
 
 
 def differing_paragraphs(pairs: DataFrame, keys: list[str], cells: int = 16, growth: int = 4, sweeps: int = 4) -> DataFrame:
-    """The digests in only one of two versions: ``keys``, ``digest`` and ``side`` (1: only in ``one``,
-    -1: only in ``two``).
+    """The digests in only one of two versions: ``keys`` and the arrays ``only_one`` and ``only_two``, with
+    a row for each pair that differs.
 
     ``pairs`` has a row for each pair, named by ``keys``, with the digests ``one`` and ``two``. The first
     tables have ``cells`` cells in each subtable; pairs that leave cells over are compared again with
-    ``growth`` times as many, until none does. Pairs whose keys are equal or null count as one pair.
+    ``growth`` times as many, until none does. Of pairs that repeat their keys, null included, one counts.
 
     The rows of a pair stay in one partition from the first shuffle on, whatever the number of sweeps.
     """
-    found, left = None, pairs.select(*keys, "one", "two")
+    found, left = None, pairs.select(*keys, "one", "two").dropDuplicates(keys)
     while True:
-        table = _peel(left.repartition(*keys), keys, cells, sweeps).checkpoint()
-        failed = table.where(F.col("subtable") < SUBTABLES).select(*keys).distinct()
+        given_away = F.col("subtable") == SUBTABLES
+        peeled = _peel(left, keys, cells, sweeps).groupBy(*keys).agg(
+            F.count_if(~given_away).alias("n_left"),
+            F.collect_list(F.when(given_away & (F.col("n") > 0), F.col("mixed"))).alias("only_one"),
+            F.collect_list(F.when(given_away & (F.col("n") < 0), F.col("mixed"))).alias("only_two"),
+        ).checkpoint()
+        failed = peeled.where("n_left > 0").select(*(F.col(k).alias(f"failed_{k}") for k in keys))
         same = [F.col(k).eqNullSafe(F.col(f"failed_{k}")) for k in keys]
-        failed = failed.toDF(*(f"failed_{k}" for k in keys)).checkpoint()
-        solved = table.join(failed, same, "left_anti").select(*keys, F.col("mixed").alias("digest"), F.col("n").alias("side"))
+        solved = peeled.where("n_left = 0").drop("n_left")
         found = solved if found is None else found.unionByName(solved)
         if failed.isEmpty():
             return found
-        left, cells = left.join(failed, same, "left_semi"), cells * growth
+        left, cells = left.join(failed, same, "left_semi").repartition(*keys), cells * growth
 
 
 def _peel(pairs: DataFrame, keys: list[str], cells: int, sweeps: int) -> DataFrame:
@@ -114,7 +118,7 @@ def likeness(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
     Two versions without paragraphs are alike (1). ``pairs`` is as for ``differing_paragraphs``.
     """
-    differing = differing_paragraphs(pairs, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_differing"))
+    differing = differing_paragraphs(pairs, keys).select(*keys, (F.size("only_one") + F.size("only_two")).alias("n_differing"))
     sizes = pairs.select(*(F.col(k).alias(f"of_{k}") for k in keys), (F.size("one") + F.size("two")).alias("n_both"))
     joined = sizes.join(differing, [F.col(f"of_{k}").eqNullSafe(F.col(k)) for k in keys], "left")
     n_differing = F.coalesce("n_differing", F.lit(0))
