@@ -277,7 +277,7 @@ def mask_personal_data(documents: DataFrame, field: SkipChainField) -> DataFrame
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([mask(t, s) for t, s in zip(texts, spans)], dtype=object)
+        return pd.Series([t and mask(t, s) for t, s in zip(texts, spans)], dtype=object)
 
     text = F.when(F.col("spans") == "", F.col("document.text")).otherwise(masked("document.text", "spans"))
     done = packed.withColumn("masked", text)

@@ -22,8 +22,8 @@ from tidewater.llm.shared import share
 NO_MERGE = 1 << 30
 #: Words of more bytes than this are merged with arrays instead of lists.
 LONG_WORD = 200
-#: A Python worker forgets its words at this number, about 200 MB.
-CACHED_WORDS = 1_000_000
+#: A Python worker forgets its words at this number, about 70 MB.
+CACHED_WORDS = 300_000
 
 
 def byte_letters() -> list[str]:

@@ -55,8 +55,8 @@ def apportion(parties: DataFrame, group: list[str], party: str, votes: str, seat
     ranked, about three per party, however many seats there are. Ties go to the smaller party, null last.
     """
     whole = Window.partitionBy(*group)
-    share = F.col(votes) * F.col(seats) / F.sum(votes).over(whole)
-    slack = F.ceil(F.col("share") * F.count(F.lit(1)).over(whole) / (2 * F.col(seats))) + 1
+    share = F.try_divide(F.col(votes) * F.col(seats), F.sum(votes).over(whole))
+    slack = F.ceil(F.try_divide(F.col("share") * F.count(F.lit(1)).over(whole), 2 * F.col(seats))) + 1
     ranked = (
         parties.withColumn("share", F.coalesce(share, F.lit(0.0)))
         .withColumn("slack", F.coalesce(slack, F.lit(0)).cast("long"))
@@ -123,7 +123,7 @@ def mix_sources(
     ).select(F.col("of").alias("shard_of"), F.col("shard").alias("shard_no"), "shard_size", "quota")
     placed = dealt.join(shards, dealt.of.eqNullSafe(shards.shard_of) & (dealt.shard == shards.shard_no))
     line = Window.partitionBy("of", "shard").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
-    held = F.ceil(F.col("shard_size") / block_words)
+    held = F.nullif(F.ceil(F.col("shard_size") / block_words), F.lit(0))
     quota = F.least(F.col("quota"), held * max_repeats)
     start = F.coalesce(F.sum("size").over(line), F.lit(0))
     extra = F.greatest(F.lit(0), F.least(F.col("size"), quota % held * block_words - F.col("start")))
