@@ -23,7 +23,7 @@ MAX_ITER = 10
 REG_PARAM = 0.01
 DEFAULT_SEED = 42
 # Factor blocks per side: as many tasks can work on the users, or the items, at once.
-FACTOR_BLOCKS = 100
+FACTOR_BLOCKS = 10
 
 
 def train_als(
