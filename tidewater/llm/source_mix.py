@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import new_work_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -99,7 +101,10 @@ def mix_sources(
     are equal in ``doc_id`` are separate rows in a tied order. An empty table gives an empty table.
 
     A source of any size is split into shards of about ``shard_rows`` rows, so no task holds a source.
+    The quotas are written as tables, whose size tells Spark whether to broadcast them; while they are
+    small, the rows are shuffled only once, to their shards.
     """
+    spark, folder = rows.sparkSession, new_work_dir(rows.sparkSession, "source-mix")
     keep = [c for c in rows.columns if c not in ("source_size", "target", "taken")]
     sized = rows.select(
         F.struct(*keep).alias("row"), "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"),
@@ -110,17 +115,19 @@ def mix_sources(
         weights, max_repeats,
     )
     all_blocks = F.round(F.sum("target").over(Window.partitionBy("pool")) / block_words).cast("long")
-    quotas = apportion(
+    apportion(
         sources.withColumn("pool", F.lit(0)).withColumn("blocks", all_blocks), ["pool"], "source", "target", "blocks"
     ).select(
         F.col("source").alias("of"), "source_size", "target", F.col("quota").alias("source_quota"),
         F.ceil(F.col("n_rows") / shard_rows).cast("long").alias("n_shards"),
-    )
+    ).write.parquet(f"{folder}/sources")
+    quotas = spark.read.parquet(f"{folder}/sources")
     dealt = sized.join(quotas, sized.source.eqNullSafe(quotas.of)).withColumn("shard", F.pmod("draw", "n_shards"))
-    shards = apportion(
+    apportion(
         dealt.groupBy("of", "shard", "source_quota").agg(F.sum("size").alias("shard_size")),
         ["of"], "shard", "shard_size", "source_quota",
-    ).select(F.col("of").alias("shard_of"), F.col("shard").alias("shard_no"), "shard_size", "quota")
+    ).select(F.col("of").alias("shard_of"), F.col("shard").alias("shard_no"), "shard_size", "quota").write.parquet(f"{folder}/shards")
+    shards = spark.read.parquet(f"{folder}/shards")
     placed = dealt.join(shards, dealt.of.eqNullSafe(shards.shard_of) & (dealt.shard == shards.shard_no))
     line = Window.partitionBy("of", "shard").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, -1)
     held = F.nullif(F.ceil(F.col("shard_size") / block_words), F.lit(0))
