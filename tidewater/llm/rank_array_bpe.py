@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,16 +134,20 @@ def tokenize_texts(documents: DataFrame, tokenizer_file: str, with_ids: bool = T
     shared = share(documents.sparkSession, Tokenizer.from_file(tokenizer_file))
     columns = ["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * with_ids]
 
-    def tokenize(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = shared.value
-        for series in texts:
-            rows = []
-            for text in series:
-                encoded = tokenizer.encode(text or "")
-                decoded = tokenizer.decode(encoded).encode()
-                row = len(encoded) // 4, hashlib.sha256(encoded).hexdigest(), hashlib.sha256(decoded).hexdigest()
-                rows.append((*row, np.frombuffer(encoded, "<i4")) if with_ids else row)
-            yield pd.DataFrame(rows, columns=columns)
-
-    udf = F.pandas_udf(tokenize, "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
+        for texts in batches:
+            encoded, digests, decoded_digests = [], [], []
+            for text in texts:
+                encoded.append(ids := tokenizer.encode(text.as_py() or ""))
+                digests.append(hashlib.sha256(ids).hexdigest())
+                decoded_digests.append(hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest())
+            n_tokens = np.array([len(ids) // 4 for ids in encoded], "i8")
+            held = [pa.array(n_tokens), pa.array(digests, pa.string()), pa.array(decoded_digests, pa.string())]
+            if with_ids:
+                ends = pa.array(np.r_[0, np.cumsum(n_tokens)].astype("i4"))
+                held.append(pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(encoded), "<i4"))))
+            yield pa.StructArray.from_arrays(held, columns)
+
+    udf = F.arrow_udf(tokenize, "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids)
     return documents.select("doc_id", udf("text").alias("tokens")).select("doc_id", "tokens.*")
