@@ -24,6 +24,8 @@ NO_MERGE = 1 << 30
 LONG_WORD = 200
 #: A Python worker forgets its words at this number, about 70 MB.
 CACHED_WORDS = 300_000
+#: Texts tokenised at once, which bounds the ids that a Python worker holds.
+CHUNK = 500
 
 
 def byte_letters() -> list[str]:
@@ -136,7 +138,7 @@ def tokenize_texts(documents: DataFrame, tokenizer_file: str, with_ids: bool = T
 
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = shared.value
-        for texts in batches:
+        for texts in (batch.slice(at, CHUNK) for batch in batches for at in range(0, len(batch), CHUNK)):
             encoded, digests, decoded_digests = [], [], []
             for text in texts:
                 encoded.append(ids := tokenizer.encode(text.as_py() or ""))
