@@ -61,14 +61,19 @@ def differing_paragraphs(pairs: DataFrame, keys: list[str], cells: int = 16, gro
 
     The rows of a pair stay in one partition from the first shuffle on, whatever the number of sweeps.
     """
+    only_one, only_two = (F.collect_list(F.when(_given_away() & side, F.col("mixed"))) for side in (F.col("n") > 0, F.col("n") < 0))
+    return _recover(pairs, keys, [only_one.alias("only_one"), only_two.alias("only_two")], cells, growth, sweeps)
+
+
+def _given_away() -> Column:
+    return F.col("subtable") == SUBTABLES
+
+
+def _recover(pairs: DataFrame, keys: list[str], results: list[Column], cells: int = 16, growth: int = 4, sweeps: int = 4) -> DataFrame:
+    """``keys`` and ``results``, which are aggregated from the recovered digests of each pair that differs."""
     found, left = None, pairs.select(*keys, "one", "two").dropDuplicates(keys)
     while True:
-        given_away = F.col("subtable") == SUBTABLES
-        peeled = _peel(left, keys, cells, sweeps).groupBy(*keys).agg(
-            F.count_if(~given_away).alias("n_left"),
-            F.collect_list(F.when(given_away & (F.col("n") > 0), F.col("mixed"))).alias("only_one"),
-            F.collect_list(F.when(given_away & (F.col("n") < 0), F.col("mixed"))).alias("only_two"),
-        ).checkpoint()
+        peeled = _peel(left, keys, cells, sweeps).groupBy(*keys).agg(F.count_if(~_given_away()).alias("n_left"), *results).checkpoint()
         failed = peeled.where("n_left > 0").select(*(F.col(k).alias(f"failed_{k}") for k in keys))
         same = [F.col(k).eqNullSafe(F.col(f"failed_{k}")) for k in keys]
         solved = peeled.where("n_left = 0").drop("n_left")
@@ -118,7 +123,7 @@ def likeness(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
     Two versions without paragraphs are alike (1). ``pairs`` is as for ``differing_paragraphs``.
     """
-    differing = differing_paragraphs(pairs, keys).select(*keys, (F.size("only_one") + F.size("only_two")).alias("n_differing"))
+    differing = _recover(pairs, keys, [F.count_if(_given_away()).alias("n_differing")])
     sizes = pairs.select(*(F.col(k).alias(f"of_{k}") for k in keys), (F.size("one") + F.size("two")).alias("n_both"))
     joined = sizes.join(differing, [F.col(f"of_{k}").eqNullSafe(F.col(k)) for k in keys], "left")
     n_differing = F.coalesce("n_differing", F.lit(0))
