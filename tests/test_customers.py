@@ -3,9 +3,11 @@
 import datetime
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tidewater.operators import customers
 from tidewater.operators.contracts import ContractError
+from tidewater.plans.customers import ingest_customer_files
 
 T0 = datetime.datetime(2026, 10, 2, 2, 0, tzinfo=datetime.timezone.utc)
 
@@ -127,3 +129,28 @@ def test_history_updates_in_waves_equal_one_rebuild(spark):
     assert sorted(map(tuple, hist2.collect()), key=repr) == sorted(map(tuple, customers.history(all_recs).collect()), key=repr)
     assert [r["name"] for r in hist2.where("username = 'a'").orderBy("version").collect()] == ["v1", "late", "v2"]
     assert hist2.where("username = 'b'").count() == 1
+
+
+def test_numbers_in_contract_fields_keep_their_text(spark):
+    # Made-up export lines for the test.
+    lines = [
+        '{"birthdate": 1.50, "accounts": [{"name": 2.50}], "address": "\\"name\\": 3.50,", "name": 1234567890123456789012.10, "username": "7.0", "email": -1E5, "more": {"name": 4.5}}',
+        '{"birthdate": true, "accounts": 12, "address": null, "name": "n", "username": "u", "email": "e"}',
+        '{"birthdate": 1.50, "accounts": ',
+    ]
+    df = customers.read_records(spark, spark.createDataFrame([(x,) for x in lines], "value string"))
+    assert [tuple(r)[:7] for r in df.collect()] == [
+        ("1.50", '[{"name":2.5}]', '"name": 3.50,', "1234567890123456789012.10", "7.0", "-1E5", None),
+        ("true", "12", None, "n", "u", "e", None),
+        (None, None, None, None, None, None, lines[2]),
+    ]
+    assert df.first()["more"]["name"] == 4.5
+
+
+def test_customer_files_load_by_glob(spark, tmp_path):
+    # Made-up export files for the test.
+    (tmp_path / "customers-20261001.json").write_bytes((rec("a") + "\n \n" + rec("a") + "\r\n").encode())
+    (tmp_path / "customers-20261001.json.tmp").write_text(rec("b") + "\n")
+    assert [r["username"] for r in ingest_customer_files(spark, str(tmp_path)).collect()] == ["a", "a"]
+    with pytest.raises(AnalysisException):
+        ingest_customer_files(spark, str(tmp_path), "orders-*.json")

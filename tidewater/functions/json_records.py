@@ -1,7 +1,8 @@
 """JSON Lines records as columns: parsing, key presence and JSON-type checks, and schema inference.
 
 Values are read with Spark's JSON reader into string fields, so a JSON string gives its decoded text, a
-number or boolean its JSON text and an array or object its compact JSON text. Key presence and value
+boolean its JSON text and an array or object its compact JSON text. Numbers keep their JSON text where
+the caller names the field. Key presence and value
 kinds come from the VARIANT form of the line, which tells an absent key (SQL NULL) from a JSON null.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +43,31 @@ def is_nested(v: Column, key: str) -> Column:
     return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 
 
-def parse_records(line: Column, schema: T.StructType) -> Column:
+def parse_records(line: Column, schema: T.StructType, as_written: Sequence[str] = ()) -> Column:
     """Spark's JSON reader in permissive mode: a line that is not a JSON object gives a struct of
-    nulls with the line in ``_corrupt_record`` (when the schema has that field)."""
-    return F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD})
+    nulls with the line in ``_corrupt_record`` (when the schema has that field).
+
+    Numbers in the string fields ``as_written`` keep their text, so ``1.50`` is not shortened to ``1.5``.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+    record = F.from_json(line, schema, options)
+    if not as_written:
+        return record
+    # Quoting a number makes it a string, which is read as it stands. Inside a JSON string quotes are
+    # escaped, so the pattern finds keys only; keys of nested values are found too, and those values stay.
+    number = r'("(?:' + "|".join(map(re.escape, as_written)) + r')"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+    texts = F.from_json(F.regexp_replace(line, number, '$1"$2"'), T.StructType([schema[c] for c in as_written]), options)
+
+    def exact(both: Column) -> Column:
+        def field(name: str) -> Column:
+            value = both["record"][name]
+            return F.when(value.rlike("^-?[0-9]"), both["texts"][name]).otherwise(value) if name in as_written else value
+
+        return F.struct(*(field(f.name).alias(f.name) for f in schema))
+
+    # As an element of an array the line is parsed once for all fields.
+    both = F.array(F.struct(record.alias("record"), texts.alias("texts")))
+    return F.when(line.rlike(number), F.transform(both, exact)[0]).otherwise(record)
 
 
 def _variant_type_to_ddl(text: str) -> str:

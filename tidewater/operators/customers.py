@@ -106,7 +106,7 @@ def records_from_prepared(prepared: DataFrame) -> DataFrame:
     """The ok records with a non-null username from the dated files of ``prepared_lines``."""
     status, _ = line_status(F.col("value"))
     ok = prepared.where(status == "ok")
-    rec = J.parse_records(F.col("value"), CUSTOMER_CONTRACT.schema())
+    rec = J.parse_records(F.col("value"), CUSTOMER_CONTRACT.schema(), CUSTOMER_CONTRACT.columns)
     parsed = ok.select(
         *LINE_KEY, "landed_at", export_date(F.col("export_file")).alias("export_date"), rec.alias("r")
     )
@@ -254,11 +254,19 @@ def load_customers(spark: SparkSession, exports: DataFrame, glob: str = EXPORT_G
     it raises ``ContractError`` before anything is written when a contract key is absent from every
     line. An array or object in a contract field loads as its compact JSON text.
     """
-    not_blank = ~F.col("value").rlike(r"^\s*$")
     # Copies of a line do not change the schema, so inference reads the matching lines as landed and
     # needs no de-duplicating shuffle.
-    inferred = J.infer_top_level_types(spark, exports.where(glob_matches(F.col("export_file"), glob) & not_blank))
-    lines = matching_lines(exports, glob).where(not_blank)
+    landed = exports.where(glob_matches(F.col("export_file"), glob))
+    return read_records(spark, matching_lines(exports, glob), contract, landed)
+
+
+def read_records(spark: SparkSession, lines: DataFrame, contract: Contract = CUSTOMER_CONTRACT, landed: DataFrame | None = None) -> DataFrame:
+    """The customers table, as ``load_customers`` returns it, from JSON lines in ``value``.
+
+    The schema is inferred from ``landed``, which may hold lines more than once, or else from ``lines``.
+    """
+    not_blank = ~F.col("value").rlike(r"^\s*$")
+    inferred = J.infer_top_level_types(spark, (lines if landed is None else landed).where(not_blank))
     problems = [f"column '{c}' is missing" for c in contract.columns if c not in inferred]
     if problems:
         raise ContractError(f"{contract.name} contract: " + "; ".join(problems))
@@ -268,4 +276,5 @@ def load_customers(spark: SparkSession, exports: DataFrame, glob: str = EXPORT_G
         + [T.StructField(J.CORRUPT_RECORD, T.StringType(), True)]
         + [T.StructField(k, J.ddl_type(spark, inferred[k]), True) for k in extras]
     )
-    return lines.select(J.parse_records(F.col("value"), schema).alias("r")).select("r.*")
+    record = J.parse_records(F.col("value"), schema, contract.columns)
+    return lines.where(not_blank).select(record.alias("r")).select("r.*")

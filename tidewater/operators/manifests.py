@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,3 +51,36 @@ def run_plan(manifest: DataFrame, markers: DataFrame, registry: DataFrame) -> Da
         status.alias("status"),
         F.when(~rejected, F.col("target_table")).alias("target_table"),
     )
+
+
+def reload_plan(manifest: DataFrame, markers: DataFrame, registry: DataFrame, reload: Sequence[str], served: Mapping[str, int]) -> DataFrame:
+    """What each run loads, and what it takes from published copies instead:
+    ``run_id, list_name, position, table_name, status, served_rows``.
+
+    Every run has its manifest (``load``, see ``run_plan``) and the same list of tables to ``reload``, with
+    the rows of their published copies in ``served``. A run that names a table in both lists, or an
+    unregistered one in either, is rejected as a whole.
+    """
+    plan = run_plan(manifest, markers, registry).select(
+        "run_id", F.lit("load").alias("list_name"), F.col("line_no").cast("int").alias("position"), "table_name", "status",
+        F.lit(None).cast("bigint").alias("served_rows"),
+    )
+    if not reload:
+        return plan
+    known = {r["table_name"] for r in registry.where(F.col("table_name").isin(*reload)).select("table_name").collect()}
+    entries = F.array(*(
+        F.struct(
+            F.lit("reload").alias("list_name"), F.lit(i).alias("position"), F.lit(name).alias("table_name"),
+            F.lit("reloaded").alias("status"), F.lit(served.get(name)).cast("bigint").alias("served_rows"),
+        )
+        for i, name in enumerate(reload, 1)
+    ))
+    both = plan.unionByName(manifest.select("run_id").distinct().select("run_id", F.explode(entries).alias("e")).select("run_id", "e.*"))
+    clash = (F.col("list_name") == "load") & F.col("table_name").isin(*reload)
+    refused = clash | (F.col("status") == "rejected") | F.lit(not known.issuperset(reload))
+    rejected = F.max(refused).over(Window.partitionBy("run_id"))
+    return both.withColumn("rejected", rejected).select(
+        "run_id", "list_name", "position", "table_name",
+        F.when(F.col("rejected"), "rejected").otherwise(F.col("status")).alias("status"),
+        F.when(~F.col("rejected"), F.col("served_rows")).alias("served_rows"),
+    )

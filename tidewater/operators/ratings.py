@@ -6,6 +6,8 @@ relevant item. Every valid line counts: repeated lines and re-ratings of a pair
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,12 +167,15 @@ def join_recs_relevant(top: DataFrame, relevant: DataFrame) -> DataFrame:
     return ranked_lists(top).join(relevant, "user", "inner").select("user", "recs", "relevant")
 
 
-def join_predictions_labels(ratings: DataFrame, predictions: DataFrame, prediction_col: str = "score") -> DataFrame:
+def join_predictions_labels(
+    ratings: DataFrame, predictions: DataFrame, prediction_col: str = "score", keys: Sequence[str] = ("user", "item")
+) -> DataFrame:
     """Each valid rating once, with the prediction of its (user, item): ``..., prediction, label``.
 
-    ``predictions`` holds one row per distinct pair, so no rating is repeated.
+    ``predictions`` holds one row per distinct ``keys``, so no rating is repeated. Predictions that are the
+    same for all users are joined by item alone.
     """
-    return ratings.join(predictions.select("user", "item", F.col(prediction_col).alias("prediction")), ["user", "item"]).select(
+    return ratings.join(predictions.select(*keys, F.col(prediction_col).alias("prediction")), list(keys)).select(
         "source_file", "line_no", "user", "item", "prediction", F.col("rating").alias("label")
     )
 

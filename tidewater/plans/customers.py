@@ -12,7 +12,7 @@ from tidewater.operators import customers
 from tidewater.operators.contracts import CUSTOMER_CONTRACT
 from tidewater.plans.ingestion import IngestionRun
 from tidewater.session import new_work_dir
-from tidewater.sources.landed import read_table
+from tidewater.sources.landed import read_files, read_table
 from tidewater.sources.sinks import write_format
 
 CUSTOMERS_TARGET = "raw.customers"
@@ -55,6 +55,22 @@ def ingest_customers(spark: SparkSession, root: str, run: IngestionRun | None =
     return run.reuse("customers")
 
 
+def ingest_customer_files(
+    spark: SparkSession, folder: str, glob: str = customers.EXPORT_GLOB, run: IngestionRun | None = None
+) -> DataFrame:
+    """Full refresh of the customers table from the JSON Lines files in ``folder`` that match ``glob``.
+
+    Lines end at a line feed only. Fails, writing nothing, when no file matches or a contract field is in no line.
+    """
+    run = run or IngestionRun.fresh(spark)
+
+    def load() -> DataFrame:
+        return customers.read_records(spark, read_files(spark, folder, glob, "text", {"lineSep": "\n"}))
+
+    run.ingest("customers", CUSTOMERS_TARGET, load, CUSTOMER_CONTRACT)
+    return run.reuse("customers")
+
+
 def add_audit_columns(df: DataFrame, loaded_at: datetime = DEFAULT_LOAD_TIME, after: str | None = None) -> DataFrame:
     """Stamp rows with one load time (an instant) and the fixed validity bounds (no time zone).
 

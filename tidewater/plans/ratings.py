@@ -107,7 +107,7 @@ def item_mean_ndcg_at_k(spark: SparkSession, root: str) -> DataFrame:
 
 def _predictions_and_labels(spark: SparkSession, root: str) -> DataFrame:
     valid = _parsed_once(spark, root)
-    return ratings.join_predictions_labels(valid, ratings.score_by_item_mean(valid))
+    return ratings.join_predictions_labels(valid, ratings.item_mean_scores(valid), keys=["item"])
 
 
 def item_mean_predictions_with_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,10 @@ copy of each (file, line) so every line counts once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,6 +22,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_files(
+    spark: SparkSession,
+    folder: str,
+    glob: str,
+    source_format: str,
+    options: Mapping[str, str] | None = None,
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    """Read the files in ``folder`` whose names match ``glob``, in any format that Spark reads.
+
+    Without a ``schema`` the format's own, or an inferred one, is used. Fails when no file matches.
+    """
+    reader = spark.read.format(source_format).options(**(options or {}))
+    return (reader.schema(schema) if schema else reader).load(f"{folder.rstrip('/')}/{glob}")
+
+
 def distinct_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per line key; copies of a line landed twice collapse to one.
 
