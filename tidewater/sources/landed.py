@@ -41,7 +41,7 @@ def read_files(
 def distinct_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per line key; copies of a line landed twice collapse to one.
 
-    Copies are identical, so any copy will do. Spark plans this as a hash aggregation on the line key
+    Copies are identical, so any copy will do. Spark plans this as an aggregation on the line key
     with a map-side partial step, so a file landed many times shrinks before the shuffle. The key is a
     (file, line) pair, which no hot client or user can skew. Callers project to the columns they need
     first, so the shuffle carries only those.
