@@ -106,6 +106,17 @@ def test_language_model_scores_against_plain_counts(spark):
     assert got[1]["score"] > got[1]["base_score"]
 
 
+@pytest.mark.parametrize("n_listed", [1000, 1])
+def test_language_model_knows_which_words_follow_each_other(spark, n_listed):
+    """Also where all words are in one class, and where they are too rare for the word list."""
+    pairs = [(f"one{i}", f"two{i}") for i in range(60)]
+    training = [(i, " ".join(pairs[i % 60]), None) for i in range(1200)]
+    asked = [(0, " ".join(f"{a} {b}" for a, b in pairs), None), (1, " ".join(f"{a} {pairs[i - 7][1]}" for i, (a, _) in enumerate(pairs)), None)]
+    scores = maxent_lm.score_texts(documents(spark, asked), documents(spark, training), n_listed=n_listed, n_leading=1, n_tasks=2)
+    right, swapped = (r["score"] for r in scores.orderBy("doc_id").collect())
+    assert right > swapped + 10
+
+
 def test_language_model_without_training_texts(spark):
     rows = documents(spark, [(1, "some words", None)])
     row = maxent_lm.score_texts(rows, rows.limit(0), steps=1, n_tasks=1).first()

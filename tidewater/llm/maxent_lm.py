@@ -1,17 +1,21 @@
 """A maximum-entropy language model that scores whole texts.
 
-The probability of a token is that of its class, given the classes before it, times that of the token in
-its class. Classes gather words that keep the same company: each word belongs to the very frequent word
-that stands beside it most often, against chance. The class before, the two before, and classes further
-back with others skipped are features, hashed to rows of weights that are trained by gradient steps over
-all training text. Words that are too rare for the model's word list share one class and are looked up in
-the full table of counts by a join.
+The probability of a token is that of its class, given the words before it, times that of the token in its
+class, given the same words. Classes gather words that keep the same company: each word belongs to the very
+frequent word that stands beside it most often, against chance. Both the classes and the words of a class
+are the leaves of binary trees, and a token's probability is the product of those of the branches on its
+way. The word before, the two before, words further back with others skipped, and the classes of all these
+are features of each branch, hashed to weights that are trained by gradient steps over all training text.
+Words that are too rare for the model's word list are leaves in groups, told apart by their counts, which a
+join looks up. Groups and weights grow with the number of distinct words.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -19,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.shared import share
+from tidewater.session import new_work_dir
 
 END = b""
-FEATURE_ROWS = 1 << 12
+#: Weights are added up in Spark by slices of this size.
+SLICE = 1 << 16
 #: A task hands on its counts when it has this many distinct tokens.
 HELD_TOKENS = 1_000_000
 
@@ -57,105 +63,173 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-class ClassWeights:
-    """The weights that tell a token's class from the three classes before it."""
+def halve(ends: np.ndarray, low: np.ndarray, high: np.ndarray, links: np.ndarray, first: int) -> tuple[np.ndarray, ...]:
+    """Cuts runs of leaves in two of about the same weight, until each leaf is alone.
 
-    def __init__(self, n_classes: int):
-        self.n_classes = n_classes
-        self.rows = np.zeros((FEATURE_ROWS, n_classes))
-
-    def features(self, history: np.ndarray) -> np.ndarray:
-        """Rows of weights for each history: the class before, two before, and skips."""
-        n = self.n_classes
-        one, two, three = history % n, history // n % n, history // n**2
-        named = np.stack([one, n + two, 2 * n + three, 3 * n + one * n + two, (n + 3) * n + one * n + three], axis=1)
-        return (named * 2654435761 >> 7) % FEATURE_ROWS
-
-    def log_odds(self, history: np.ndarray) -> np.ndarray:
-        """Natural log probability of each class after each history."""
-        scores = self.rows[self.features(history)].sum(1)
-        scores -= scores.max(1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-
-class ClassModel:
-    """Word list, classes and the probabilities of classes.
-
-    Classes are numbered: one per leading word, then words without company, rare words, text ends, and
-    what comes before a text.
+    ``ends`` adds up the leaves' weights, from 0 on; run i has the leaves ``low[i]`` to ``high[i]`` and hangs
+    on ``links[i]``, which is twice the fork above it, plus 1 on the right. Forks are numbered from ``first``.
+    Returns the links of all leaves, the links of the new forks, and their log odds of the right side.
     """
-
-    def __init__(self, words: pd.DataFrame, n_leading: int, rare_share: float):
-        """``words`` has ``token``, ``n`` and ``class``."""
-        self.n_classes = n_leading + 4
-        self.alone, self.rare, self.end, self.start = range(n_leading, self.n_classes)
+    leaves, forks, odds = np.full(len(ends) - 1, -1), [], []
+    while len(low):
+        alone = high - low == 1
+        leaves[low[alone]] = links[alone]
+        low, high, links = low[~alone], high[~alone], links[~alone]
+        cut = np.clip(np.searchsorted(ends, (ends[low] + ends[high]) / 2), low + 1, high - 1)
+        forks.append(links)
+        odds.append(np.log((ends[high] - ends[cut]) / (ends[cut] - ends[low])))
+        new = first + np.arange(len(low))
+        first += len(low)
+        low, high, links = np.r_[low, cut], np.r_[cut, high], np.r_[2 * new, 2 * new + 1]
+    return leaves, np.concatenate(forks), np.concatenate(odds)
+
+
+class WordNumbers:
+    """Numbers the words of the list by rank, and all others by groups that a hash deals them to."""
+
+    def __init__(self, words: pd.DataFrame, in_group: np.ndarray):
+        """``words`` has ``token`` and ``n``; ``in_group`` adds up the counts of each group, plus one for each
+        of its words and one for words never seen."""
         self.numbers = {t.encode(): i for i, t in enumerate(words["token"])}
-        classes = words["class"].fillna(self.alone).to_numpy("i8")
-        classes[words["token"].to_numpy() == ""] = self.end
-        self.classes = np.r_[classes, self.rare]
-        counts = words["n"].to_numpy("f8")
-        self.log_counts = np.r_[np.log10(counts + 1), 0.0]
-        in_class = np.bincount(classes, counts, self.n_classes)
-        self.log_words = np.r_[np.log10(counts / in_class[classes]), rare_share]
-        self.log_classes = None
-
-    def number(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Word numbers of all tokens of ``texts``, each text's number of tokens, and the tokens."""
+        self.n_listed, self.n_groups = len(words), len(in_group)
+        self.log_counts = np.r_[np.log10(words["n"].to_numpy("f8") + 1), np.zeros(self.n_groups)]
+        self.log_shares = np.r_[np.zeros(self.n_listed), -np.log10(in_group)]
+
+    def number(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Numbers of all tokens of ``texts``, each text's number of tokens, and the tokens."""
         tokens, sizes = [], []
         for text in texts:
             found = tokens_of(text)
             sizes.append(len(found))
             tokens += found
-        get, rare = self.numbers.get, len(self.numbers)
-        return np.array([get(t, rare) for t in tokens], "i4"), np.array(sizes, "i8"), tokens
-
-    def histories(self, classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Number of the three classes before each token, those before its text included."""
-        place = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        history = np.zeros(len(classes), "i8")
-        for back in (3, 2, 1):
-            before = np.r_[np.full(min(back, len(classes)), self.start), classes[:-back]]
-            history = history * self.n_classes + np.where(place >= back, before, self.start)
-        return history
-
-
-def company(texts: DataFrame, words: pd.DataFrame, n_leading: int) -> DataFrame:
+        numbers = np.array([*map(self.numbers.get, tokens, repeat(-1))], "i4")
+        for i in np.flatnonzero(numbers < 0):
+            numbers[i] = self.n_listed + crc32(tokens[i]) % self.n_groups
+        return numbers, np.array(sizes, "i8"), tokens
+
+
+class BranchModel:
+    """The trees of classes and words, and the weights of their branches."""
+
+    def __init__(self, counts: np.ndarray, classes: np.ndarray, end: int, n_weights: int):
+        """``counts`` and ``classes`` of all word numbers; ``end`` is the number of the end of a text."""
+        self.classes, self.end = classes.astype("u4"), end
+        order = np.lexsort((-counts, classes))
+        ends = np.r_[0, np.cumsum(counts[order], dtype="f8")]
+        edges = np.r_[np.flatnonzero(np.diff(classes[order], prepend=-1)), len(order)]
+        tops, forks, odds = halve(ends[edges], np.array([0]), np.array([len(edges) - 1]), np.array([-1]), 0)
+        leaves, more, more_odds = halve(ends, edges[:-1], edges[1:], tops, len(forks))
+        self.leaves = np.empty(len(order), "i4")
+        self.leaves[order] = leaves
+        self.forks, self.odds = np.r_[forks, more].astype("i4"), np.r_[odds, more_odds].astype("f4")
+        self.weights, self.trained = np.zeros(n_weights, "f4"), False
+
+    def features(self, numbers: np.ndarray) -> np.ndarray:
+        """Hashes of what stands before each token, a row for each feature. Nothing before its text counts."""
+        before, ended = [], np.zeros(len(numbers), bool)
+        for back in (1, 2, 3):
+            word = np.r_[np.full(min(back, len(numbers)), self.end), numbers[:-back]]
+            ended |= word == self.end
+            before.append(np.where(ended, self.end, word))
+        one, two, three = (w.astype("u8") for w in before)
+        class_one, class_two, class_three = (self.classes[w].astype("u8") for w in before)
+        named = [one, two, three, one << 32 | two, class_one << 32 | class_two, class_one << 32 | class_three]
+        mixed = np.stack([(n * 8 + i + 1) * np.uint64(0x9E3779B97F4A7C15) for i, n in enumerate(named)])
+        return ((mixed ^ mixed >> 29) * np.uint64(0xBF58476D1CE4E5B9) >> 32).astype("u4")
+
+    def branches(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level, from the leaves up: places of the tokens that are not at the root yet, their weights'
+        cells, whether they are on the right, and the log odds of that."""
+        hashed, links, at = self.features(numbers), self.leaves[numbers], np.arange(len(numbers))
+        shift = np.uint32(33 - len(self.weights).bit_length())
+        while True:
+            left = links >= 0
+            if not left.all():
+                hashed, links, at = hashed[:, left], links[left], at[left]
+            if not len(at):
+                return
+            fork = links >> 1
+            cells = (hashed + fork.astype("u4") * np.uint32(2654435769) >> shift).astype("i8")
+            odds = self.odds[fork]
+            if self.trained:
+                for own in cells:
+                    odds += self.weights[own]
+            yield at, cells, links & 1, odds
+            links = self.forks[fork]
+
+    def log_odds(self, numbers: np.ndarray) -> np.ndarray:
+        """Natural log probability of each token after those before it."""
+        logs = np.zeros(len(numbers))
+        for at, _, right, odds in self.branches(numbers):
+            logs[at] -= np.logaddexp(0, np.where(right, -odds, odds))
+        return logs
+
+
+def company(numbered: DataFrame, n_words: int, n_leading: int) -> DataFrame:
     """``number`` of each listed word and ``class``, the leading word that is its neighbour most often
-    against chance. The leading words are the first ``n_leading`` of ``words``."""
-    shared = share(texts.sparkSession, {t.encode(): i for i, t in enumerate(words["token"])})
-    n_words = len(words)
+    against chance. The leading words are the first ``n_leading`` of the ``n_words`` listed."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         met = np.zeros((n_words + 1) * n_leading, "i4")
-        get = shared.value.get
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                numbers = np.array([get(t, n_words) for text in batch["text"].iloc[at : at + 500] for t in tokens_of(text)], "i8")
+            for held in batch["numbers"]:
+                numbers = np.minimum(np.frombuffer(held, "i4"), n_words).astype("i8")
                 for away in (1, 2):
                     one, two = numbers[:-away], numbers[away:]
                     for word, leading in ((one, two), (two, one)):
                         led = leading < n_leading
-                        pairs, n = np.unique(word[led] * n_leading + leading[led], return_counts=True)
-                        met[pairs] += n.astype("i4")
+                        np.add.at(met, word[led] * n_leading + leading[led], 1)
         pairs = np.flatnonzero(met[: n_words * n_leading])
         yield pd.DataFrame({"number": pairs // n_leading, "leading": pairs % n_leading, "n": met[pairs]})
 
-    met = texts.select("text").mapInPandas(count, "number long, leading long, n long")
+    met = numbered.mapInPandas(count, "number long, leading long, n long")
     met = met.groupBy("number", "leading").agg(F.sum("n").alias("n")).checkpoint()
     often = met.groupBy("leading").agg(F.sum("n").alias("often"))
     against_chance = F.struct(F.col("n") / F.col("often"), -F.col("leading"))
     return met.join(F.broadcast(often), "leading").groupBy("number").agg(F.max_by("leading", against_chance).alias("class"))
 
 
+def number_texts(texts: DataFrame, words: WordNumbers) -> DataFrame:
+    """``numbers``: the word numbers of all texts, up to 50 texts to a row, as a table."""
+    shared = share(texts.sparkSession, words)
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 50):
+                yield pd.DataFrame({"numbers": [shared.value.number(batch["text"].iloc[at : at + 50])[0].tobytes()]})
+
+    path = f"{new_work_dir(texts.sparkSession, 'numbered-texts')}/table"
+    texts.select("text").mapInPandas(number, "numbers binary").write.option("compression", "zstd").parquet(path)
+    return texts.sparkSession.read.parquet(path)
+
+
+def gradient(model: BranchModel, texts: Iterable[np.ndarray]) -> np.ndarray:
+    """For each weight, how much more often its branches go right than expected, and as imaginary part the
+    variance of that; so both lie side by side in memory."""
+    sums = np.zeros(len(model.weights), "c8")
+    for numbers in texts:
+        for _, cells, right, odds in model.branches(numbers):
+            expected = 1 / (1 + np.exp(-odds))
+            both = (right - expected + 1j * expected * (1 - expected)).astype("c8")
+            for own in cells:
+                np.add.at(sums, own, both)
+    return sums
+
+
+def step(sums: np.ndarray) -> np.ndarray:
+    """The change of the weights: a Newton step for each on its own, shared by the features of a branch."""
+    return np.clip(sums.real / (sums.imag + 1), -3, 3) / 3
+
+
 def learn_model(
-    texts: DataFrame, counts: DataFrame, n_listed: int = 200_000, n_leading: int = 24, steps: int = 25, n_tasks: int = 8
-) -> tuple[ClassModel, int, int]:
-    """Fits the model on the column ``text`` of all rows; also returns the smallest count of a listed word
-    and the number of tokens.
+    texts: DataFrame, counts: DataFrame, n_listed: int = 200_000, n_leading: int = 24, steps: int = 2, n_tasks: int = 8
+) -> tuple[WordNumbers, BranchModel, int, int]:
+    """Fits the model on the column ``text`` of all rows; also returns the word numbers, the smallest count
+    of a listed word, and the number of tokens.
 
     ``counts`` are their token counts. At most ``n_listed`` words, the most frequent, are in the word list
-    that Spark's driver and every worker hold. Each gradient step runs over all histories in ``n_tasks``
-    tasks, whose sums have the fixed size of the weights.
+    that Spark's driver and every worker hold, with a group for every eight other words and at least one
+    weight for every distinct word. Each gradient step runs over all texts in ``n_tasks`` tasks.
     """
     spark = texts.sparkSession
     often = counts.groupBy("n").agg(F.count(F.lit(1)).alias("n_tokens"))
@@ -165,52 +239,44 @@ def learn_model(
     words = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "token"], ascending=[False, True], ignore_index=True)
     total = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
     n_tokens, n_distinct = total[0] or 0, total[1]
+    n_groups = 1 + (n_distinct - len(words)) // 8
+    group = (F.crc32("token") % n_groups).alias("group")
+    rare = counts.where(F.col("n") < least).groupBy(group).agg(F.sum(F.col("n") + 1).alias("n")).toPandas()
+    in_group = np.ones(n_groups)
+    in_group[rare["group"].to_numpy("i8")] += rare["n"].to_numpy("f8")
+    numbers = WordNumbers(words, in_group)
+    numbered = number_texts(texts, numbers).coalesce(n_tasks)
     n_leading = min(n_leading, len(words))
-    classes = company(texts, words, n_leading).toPandas() if n_leading else pd.DataFrame({"number": [], "class": []})
-    words["class"] = classes.set_index("number")["class"].reindex(words.index)
-    n_rare = n_tokens - int(words["n"].sum()) + n_distinct - len(words)
-    model = ClassModel(words, n_leading, -np.log10(n_rare + 1))
-    shared, n = share(spark, model), model.n_classes
+    # After the classes of the leading words come those of words without company, rare words, and text ends.
+    classes = np.full(len(words) + n_groups, n_leading + 1)
+    classes[: len(words)] = n_leading
+    if n_leading:
+        met = company(numbered, len(words), n_leading).toPandas()
+        classes[met["number"]] = met["class"]
+    end = numbers.numbers.get(END, len(words) + crc32(END) % n_groups)
+    if end < len(words):
+        classes[end] = n_leading + 2
+    n_weights = max(SLICE, 1 << n_distinct.bit_length())
+    model = BranchModel(np.r_[words["n"].to_numpy("f8"), in_group], classes, end, n_weights)
+
+    def add_up(slices: pd.DataFrame) -> pd.DataFrame:
+        sums = sum(np.frombuffer(s, "c8").astype("c16") for s in slices["sums"])
+        return pd.DataFrame({"slice": slices["slice"].iloc[:1], "change": [step(sums).astype("f4").tobytes()]})
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(n**4, "i4")
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                numbers, sizes, _ = shared.value.number(batch["text"].iloc[at : at + 500].tolist())
-                classes = shared.value.classes[numbers]
-                found, times = np.unique(shared.value.histories(classes, sizes) * n + classes, return_counts=True)
-                seen[found] += times.astype("i4")
-        found = np.flatnonzero(seen)
-        yield pd.DataFrame({"history": found // n, "class": found % n, "n": seen[found]})
+    for _ in range(steps):
+        shared = share(spark, model)
 
-    seen = texts.select("text").mapInPandas(count, "history long, class long, n long")
-    seen = seen.groupBy("history", "class").agg(F.sum("n").alias("n")).repartition(n_tasks).checkpoint()
+        def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = gradient(shared.value, (np.frombuffer(held, "i4") for batch in batches for held in batch["numbers"]))
+            for i in range(0, len(sums), SLICE):
+                yield pd.DataFrame({"slice": [i], "sums": [sums[i : i + SLICE].tobytes()]})
 
-    fitted = ClassWeights(n)
-    for _ in range(steps):
-        weights = share(spark, fitted)
-
-        def gradient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            """The weights' observed and expected counts over the histories of one task."""
-            sums = np.zeros((2, FEATURE_ROWS, n))
-            for batch in batches:
-                history, at = np.unique(batch["history"].to_numpy("i8"), return_inverse=True)
-                times = np.zeros((len(history), n))
-                np.add.at(times, (at, batch["class"].to_numpy("i8")), batch["n"].to_numpy("f8"))
-                rows = weights.value.features(history)
-                expected = np.exp(weights.value.log_odds(history)) * times.sum(1, keepdims=True)
-                for own in rows.T:
-                    np.add.at(sums[0], own, times)
-                    np.add.at(sums[1], own, expected)
-            yield pd.DataFrame({"sums": [sums.tobytes()]})
-
-        parts = seen.mapInPandas(gradient, "sums binary").collect()
-        seen_sums, expected = sum(np.frombuffer(p["sums"]).reshape(2, FEATURE_ROWS, n) for p in parts)
-        # The gradient, scaled by each weight's expected count and shared by the features of a history.
-        fitted.rows += np.clip((seen_sums - expected) / (expected + 1), -2, 2) / 3
-        weights.destroy()
-    model.log_classes = (fitted.log_odds(np.arange(n**3)) / np.log(10)).astype("f4")
-    return model, least, n_tokens
+        summed = numbered.mapInPandas(slices, "slice long, sums binary").groupBy("slice")
+        for row in summed.applyInPandas(add_up, "slice long, change binary").toLocalIterator():
+            model.weights[row["slice"] : row["slice"] + SLICE] += np.frombuffer(row["change"], "f4")
+        model.trained = True
+        shared.destroy()
+    return numbers, model, least, n_tokens
 
 
 def score_texts(documents: DataFrame, training: DataFrame, **settings) -> DataFrame:
@@ -222,26 +288,24 @@ def score_texts(documents: DataFrame, training: DataFrame, **settings) -> DataFr
     to one. Without training texts both scores are 0.
     """
     counts = token_counts(training).checkpoint()
-    model, least, n_tokens = learn_model(training, counts, **settings)
-    shared = share(documents.sparkSession, model)
+    words, model, least, n_tokens = learn_model(training, counts, **settings)
+    shared = share(documents.sparkSession, (words, model))
     log_all = float(np.log10(n_tokens + counts.count() + 1))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row for each text, and one for each of its tokens that is not in the word list."""
-        model = shared.value
-        n_listed = len(model.numbers)
+        words, model = shared.value
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500].reset_index(drop=True)
-                numbers, sizes, tokens = model.number(part["text"].tolist())
-                classes = model.classes[numbers]
-                logs = model.log_classes[model.histories(classes, sizes), classes] + model.log_words[numbers]
+                numbers, sizes, tokens = words.number(part["text"])
+                logs = model.log_odds(numbers) / np.log(10) + words.log_shares[numbers]
                 starts = np.cumsum(sizes) - sizes
-                listed = numbers < n_listed
+                listed = numbers < words.n_listed
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"], "token": strings(f" {d}" for d in part["doc_id"]), "n": 0, "n_tokens": sizes,
-                    "n_listed": np.add.reduceat(listed.astype("i8"), starts), "score": np.add.reduceat(logs.astype("f8"), starts),
-                    "log_counts": np.add.reduceat(model.log_counts[numbers], starts),
+                    "n_listed": np.add.reduceat(listed.astype("i8"), starts), "score": np.add.reduceat(logs, starts),
+                    "log_counts": np.add.reduceat(words.log_counts[numbers], starts),
                 })
                 owners = np.repeat(np.arange(len(part)), sizes)
                 rare = Counter((int(owners[i]), tokens[i]) for i in np.flatnonzero(~listed))

@@ -21,7 +21,7 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcasts ``model``; in a task, ``value`` is the model, and the executors need not have this
     package installed. A Python worker keeps it between its tasks, with whatever it caches.
 
-    Models are of bounded size: each one's own parameters state the bound.
+    Models are of bounded size, which their own parameters state, or say how they grow with the data.
     """
     return spark.sparkContext.broadcast(Packed(model))
 
