@@ -114,6 +114,18 @@ def test_differing_paragraphs_are_recovered_whatever_their_number(spark):
     assert alike == pytest.approx({1: 48 / 53, 2: 0, 3: 1, 4: 1, 5: 0, None: 1 / 3})
 
 
+def test_long_texts_keep_most_paragraphs_when_their_end_changes(spark):
+    """Whatever their sentences begin with, and also without sentence marks, line feeds or spaces."""
+    draw = random.Random(3)
+    words = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(800)]
+    signs = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(2000))
+    texts = [". ".join(" ".join(words[i : i + 10]) for i in range(0, 800, 10)), " ".join(words), signs]
+    rows = [(t, t[: len(t) * 3 // 4] + " another end") for t in texts]
+    held = spark.createDataFrame(rows, "a string, b string").select(*(paragraph_sketch.paragraph_digests(F.col(c)) for c in "ab"))
+    for one, two in held.collect():
+        assert len(one) > 30 and len({*one} & {*two}) / len({*one} | {*two}) > 0.6
+
+
 def test_apportionment_equals_dealing_one_seat_at_a_time(spark):
     draw = random.Random(6)
     votes = [(g, p, draw.choice([0, 1, 5, 40, 900]) * draw.random()) for g in range(12) for p in range(1 + g)]

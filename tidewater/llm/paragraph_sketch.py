@@ -10,12 +10,19 @@ difference, and the pair is compared again with larger ones.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Paragraphs end at line feeds. Long lines are also cut where a sentence begins with a word of at most
-#: three characters: such cuts depend on the text around them only, so an edit does not move the others.
-PARAGRAPH_END = r"\n+|(?<=[.!?])\s+(?=\S{1,3}\s)"
+#: Paragraphs end at line feeds and at the end of each sentence. What is then still longer than ``LONG``
+#: characters is cut after the words whose hash says so, about one in ``CUT_WORDS``. All these cuts depend on
+#: the text around them only, so an edit does not move the others.
+PARAGRAPH_END = r"\n+|(?<=[.!?])\s+|(?<=[。！？])"
+LONG, CUT_WORDS = 300, 12
+#: Scripts without spaces between words, of which each character counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+WORD = rf"[{UNSPACED}]\s*|[^\s{UNSPACED}]+\s*|\s+"
 #: The lowest bits of a digest check the others, which tells one digest from a mixture of several.
 CHECK_BITS = 20
 SUBTABLES = 3
@@ -23,10 +30,29 @@ SUBTABLES = 3
 
 def paragraph_digests(text: Column) -> Column:
     """Digests of the distinct paragraphs of a text; none for null and for texts without any."""
-    held = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
+    cut = F.transform(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: F.when(F.length(p) > LONG, _pieces(p)).otherwise(F.array(p)))
+    held = F.filter(F.flatten(cut), lambda p: p != "")
     return F.array_distinct(F.transform(held, lambda p: _checked(F.shiftrightunsigned(F.xxhash64(p), CHECK_BITS))))
 
 
+def _pieces(paragraph: Column) -> Column:
+    """A long paragraph, cut after some of its words."""
+
+    def once(value: Column, use: Callable[[Column], Column]) -> Column:
+        # As a lambda's variable, the value is not computed again for each element.
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def cut(words: Column) -> Column:
+        last = F.size(words)
+        ends = F.filter(F.sequence(F.lit(1), last), lambda i: (F.pmod(F.xxhash64(F.get(words, i - 1)), F.lit(CUT_WORDS)) == 0) | (i == last))
+        return once(ends, lambda e: F.transform(e, lambda end, k: piece(words, F.coalesce(F.get(e, k - 1), F.lit(0)), end)))
+
+    def piece(words: Column, start: Column, end: Column) -> Column:
+        return F.array_join(F.slice(words, start + 1, end - start), "")
+
+    return once(F.regexp_extract_all(paragraph, F.lit(WORD), F.lit(0)), cut)
+
+
 def _checked(high: Column) -> Column:
     low = F.shiftrightunsigned(F.xxhash64(high), 64 - CHECK_BITS)
     return F.shiftleft(high, CHECK_BITS).bitwiseOR(low)
