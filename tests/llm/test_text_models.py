@@ -45,6 +45,11 @@ def test_without_labels_every_language_is_unknown(spark, speech):
     assert {r["lang_pred"] for r in language_id.predict_languages(speech, model).collect()} == {"und"}
 
 
+def test_words_of_any_script_are_read_by_their_letters():
+    rows, there = toxicity.characters(["погода", "привет", "καιρός"])
+    assert there.sum(1).tolist() == [6, 6, 6] and len({tuple(r) for r in rows.tolist()}) == 3
+
+
 def test_gradients_match_finite_differences():
     network = toxicity.ToxicityNetwork()
     network.part = {k: v.astype("f8") for k, v in network.part.items()}

@@ -41,7 +41,7 @@ def windows(words: np.ndarray) -> np.ndarray:
 
 def characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Rows of each word's character trigrams, and which of them are there."""
-    held = np.array([w.encode("latin-1", "replace") for w in words], "S26").view("u1").reshape(len(words), 26).astype("i4")
+    held = np.array(words, "U26").view("u4").reshape(len(words), 26).astype("i4")
     rows = held[:, :-2] * 961 + held[:, 1:-1] * 31 + held[:, 2:]
     rows[:, 0] += 7  # a word's start is told from its middle
     return rows % GRAM_ROWS, held[:, :-2] > 0
