@@ -12,9 +12,11 @@ from tidewater.llm import (
     language_id,
     maxent_lm,
     personal_data,
+    prefix_forest,
     rank_array_bpe,
     simhash_groups,
     source_mix,
+    target_resampling,
     toxicity,
     url_templates,
 )
@@ -102,3 +104,14 @@ def text_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
     scores = maxent_lm.score_texts(documents, documents.where(~held_out))
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return scores.select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents with 20 words or more, drawn by how much their words are like the benchmark's."""
+    return target_resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def approximate_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """About the twenty nearest vectors by inner product, among all others, of every 20th vector id."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return prefix_forest.nearest(vectors, vectors.where("vec_id % 20 = 0"))
