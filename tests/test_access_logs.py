@@ -62,3 +62,53 @@ def test_heavy_hitters_rank_by_count_then_address(spark):
     values.append(HOST)
     rows = [(r["rank"], r["ip"], r["approx_requests"]) for r in access_logs.heavy_hitters(log_lines(spark, values), 3).orderBy("rank").collect()]
     assert rows == [(1, "10.0.0.9", 5), (2, "10.0.0.1", 3), (3, "10.0.0.2", 3)]
+
+
+def request(ip, time, size="10"):
+    # A made-up log line.
+    return f'{ip} - "A" [{time} +0000] "GET / HTTP/1.1" 200 {size} "-" "ua"'
+
+
+def landed(spark, values, log_file="access-20261002.log"):
+    return spark.createDataFrame([("s", log_file, i, v) for i, v in enumerate(values)], "server string, log_file string, line_no long, value string")
+
+
+def test_sessions_equal_a_plain_walk(spark):
+    """Over several days, servers and files, with one busy client and gaps of exactly half an hour."""
+    import datetime
+    import random
+
+    draw = random.Random(7)
+    begin = datetime.datetime(2026, 10, 1, tzinfo=datetime.timezone.utc)
+    hits = [("10.0.0.1", 60 * draw.randrange(0, 4 * 1440)) for _ in range(900)]
+    hits += [(f"10.0.1.{draw.randrange(20)}", 1800 * draw.randrange(0, 190) + draw.choice([0, 0, 1])) for _ in range(900)]
+    hits += [("10.0.2.1", s) for s in (86_399, 86_400, 86_400, 88_200, 89_999)]
+    lines = [request(ip, (begin + datetime.timedelta(seconds=s)).strftime("%d/%b/%Y:%H:%M:%S"), "-" if s % 7 == 0 else "10") for ip, s in hits]
+    table = landed(spark, lines + ["junk", request("10.0.2.1", "99/Oct/2026:00:00:00")])
+    expected = []
+    for ip, second in sorted(hits):
+        size = 0 if second % 7 == 0 else 10
+        if expected and expected[-1][0] == ip and second - expected[-1][2] < 1800:
+            last = expected[-1]
+            expected[-1] = (ip, last[1], second, last[3] + 1, last[4] + size)
+        else:
+            expected.append((ip, second, second, 1, size))
+    got = access_logs.sessions(table.union(table)).selectExpr("ip", "unix_seconds(started_at)", "unix_seconds(ended_at)", "requests", "total_bytes")
+    at = int(begin.timestamp())
+    assert sorted((r[0], r[1] - at, r[2] - at, r[3], r[4]) for r in got.collect()) == expected
+
+
+def test_late_lines_begin_fourteen_hours_before_the_day(spark):
+    lines = [request("1.1.1.1", t) for t in ("01/Oct/2026:09:59:59", "01/Oct/2026:10:00:00", "05/Oct/2026:10:00:00", "xx")] + ["junk"]
+    table = landed(spark, lines).union(landed(spark, lines, "access-20261399.log")).union(landed(spark, ["junk"], "access-20261002.log.1"))
+    got = {r["log_file"]: (r["dated_lines"], r["late_lines"]) for r in access_logs.late_lines(table).collect()}
+    assert got == {"access-20261002.log": (3, 1), "access-20261399.log": (3, None), "access-20261002.log.1": (0, None)}
+
+
+def test_lines_are_parsed_above_the_exchange_only(spark):
+    """A filter on a parsed column must not reach the scan, which would parse every line twice."""
+    table = landed(spark, [request("1.1.1.1", "01/Oct/2026:09:59:59")]).coalesce(1)
+    for job in (access_logs.traffic_by_hour, access_logs.distinct_clients_per_day, access_logs.heavy_hitters, access_logs.status_by_day, access_logs.sessions):
+        plan = job(table)._jdf.queryExecution().optimizedPlan().toString()
+        below = plan[plan.rindex("RepartitionByExpression"):]
+        assert "RLIKE" not in below and "regexp_replace" not in below, job.__name__

@@ -3,64 +3,70 @@
 import pytest
 
 from tests.sqlcheck import assert_matches_sql, duck
-from tidewater.plans import catalog, customers, formats, ingestion, inventory, logs, oracles, ratings, sensors, words
+from tidewater.plans import catalog, customers, formats, ingestion, inventory, logs, ratings, sensors, words
 
-JOBS = {
-    "upsert_customers": customers.newest_customers,
-    "customer_history": customers.customer_versions,
-    "add_surrogate_key": catalog.titles_with_surrogate_key,
-    "sql_surrogate_key": catalog.customer_surrogate_keys_sql,
-    "scan_format_orc": inventory.inventory_round_trip,
-    "project_columns": catalog.inventory_names_and_sizes,
-    "project_arithmetic": catalog.titles_next_year,
-    "filter_compare": catalog.titles_released_after,
-    "ingest_run_plan": ingestion.plan_runs,
-    "validate_customer_records": customers.customer_line_status,
-    "quarantine_customer_lines": customers.customer_quarantine,
-    "export_file_stats": customers.customer_export_stats,
-    "table_row_counts": catalog.landed_table_row_counts,
-    "log_traffic_report": logs.access_traffic_report,
-    "parse_access_log": logs.access_log_fields,
-    "format_traffic_lines": logs.access_traffic_text,
-    "log_parse_failures": logs.access_parse_failures,
-    "log_traffic_by_hour": logs.access_traffic_by_hour,
-    "log_heavy_hitters_approx": logs.access_heavy_hitters,
-    "join_recs_relevant": ratings.recs_with_relevant,
-    "precision_at_k": ratings.item_mean_precision_at_k,
-    "mean_average_precision": ratings.item_mean_average_precision,
-    "ndcg_at_k": ratings.item_mean_ndcg_at_k,
-    "join_predictions_labels": ratings.item_mean_predictions_with_labels,
-    "rmse": ratings.item_mean_rmse,
-    "r_squared": ratings.item_mean_r_squared,
-    "clamp_scores": ratings.clamped_item_mean_scores,
-    "popular_titles": ratings.most_relevant_titles,
-    "parse_ratings": ratings.parse_rating_lines,
-    "quarantine_rating_lines": ratings.rejected_rating_lines,
-    "ratings_summary": ratings.summarise_ratings,
-    "count_ratings_by_value": ratings.ratings_per_value,
-    "binarize_ratings": ratings.relevance_labels,
-    "score_by_item_mean": ratings.item_mean_scores,
-    "top10_per_user": ratings.top10_item_mean,
-    "collect_relevant": ratings.relevant_items,
-    "extract_item_ids": ratings.relevant_item_ids_in_order,
-    "retention_plan": inventory.object_retention_plan,
-    "retention_summary": inventory.object_retention_summary,
-    "hvac_line_filter": sensors.sensor_lines_with_short_field,
-    "hvac_bad_lines": sensors.sensor_lines_too_short,
-    "sort_rows": catalog.titles_sorted_by_release,
-    "preview_rows": catalog.titles_preview,
-    "sql_temp_view": catalog.titles_below_ten_sql,
-    "sql_global_view": catalog.titles_per_year_other_session,
-    "word_count": words.word_counts,
-    "split_words": words.words_per_line,
-    "scan_json": formats.customers_json_round_trip,
-    "scan_csv": formats.orders_csv_round_trip,
-    "scan_parquet": formats.orders_parquet_round_trip,
-    "scan_text": formats.customer_names_text_round_trip,
-    "count_by_key": formats.orders_per_status,
-    "rating_file_stats": ratings.rating_file_quality,
-    "log_status_by_day": logs.access_status_by_day,
-}
+# Each job and the SQL that states its result.
+JOBS = [
+    (customers.newest_customers, customers.NEWEST_CUSTOMERS_SQL),
+    (customers.customer_versions, customers.CUSTOMER_HISTORY_SQL),
+    (catalog.titles_with_surrogate_key, catalog.SURROGATE_KEY_SQL),
+    (catalog.customer_surrogate_keys_sql, catalog.CUSTOMER_SURROGATE_KEY_SQL),
+    (inventory.inventory_round_trip, catalog.INVENTORY_SQL),
+    (catalog.inventory_names_and_sizes, catalog.NAMES_AND_SIZES_SQL),
+    (catalog.titles_next_year, catalog.NEXT_YEAR_SQL),
+    (catalog.titles_released_after, catalog.RELEASED_AFTER_2000_SQL),
+    (ingestion.plan_runs, ingestion.RUN_PLAN_SQL),
+    (customers.customer_line_status, customers.LINE_STATUS_SQL),
+    (customers.customer_quarantine, customers.QUARANTINED_LINES_SQL),
+    (customers.customer_export_stats, customers.EXPORT_FILE_STATS_SQL),
+    (catalog.landed_table_row_counts, catalog.ROW_COUNTS_SQL),
+    (logs.access_traffic_report, logs.TRAFFIC_REPORT_SQL),
+    (logs.access_log_fields, logs.ACCESS_LOG_FIELDS_SQL),
+    (logs.access_traffic_text, logs.TRAFFIC_TEXT_SQL),
+    (logs.access_parse_failures, logs.PARSE_FAILURES_SQL),
+    (logs.access_traffic_by_hour, logs.TRAFFIC_BY_HOUR_SQL),
+    (logs.access_heavy_hitters, logs.HEAVY_HITTERS_SQL),
+    (ratings.recs_with_relevant, ratings.RECS_WITH_RELEVANT_SQL),
+    (ratings.item_mean_precision_at_k, ratings.PRECISION_AT_K_SQL),
+    (ratings.item_mean_average_precision, ratings.MEAN_AVERAGE_PRECISION_SQL),
+    (ratings.item_mean_ndcg_at_k, ratings.NDCG_AT_K_SQL),
+    (ratings.item_mean_predictions_with_labels, ratings.PREDICTIONS_WITH_LABELS_SQL),
+    (ratings.item_mean_rmse, ratings.RMSE_SQL),
+    (ratings.item_mean_r_squared, ratings.R_SQUARED_SQL),
+    (ratings.clamped_item_mean_scores, ratings.CLAMPED_SCORES_SQL),
+    (ratings.most_relevant_titles, ratings.POPULAR_TITLES_SQL),
+    (ratings.parse_rating_lines, ratings.PARSE_RATINGS_SQL),
+    (ratings.rejected_rating_lines, ratings.QUARANTINE_RATING_LINES_SQL),
+    (ratings.summarise_ratings, ratings.RATINGS_SUMMARY_SQL),
+    (ratings.ratings_per_value, ratings.RATINGS_BY_VALUE_SQL),
+    (ratings.relevance_labels, ratings.BINARIZED_RATINGS_SQL),
+    (ratings.item_mean_scores, ratings.ITEM_MEAN_SCORES_SQL),
+    (ratings.top10_item_mean, ratings.TOP10_SQL),
+    (ratings.relevant_items, ratings.RELEVANT_ITEMS_SQL),
+    (ratings.relevant_item_ids_in_order, ratings.RELEVANT_ITEMS_IN_ORDER_SQL),
+    (inventory.object_retention_plan, inventory.RETENTION_PLAN_SQL),
+    (inventory.object_retention_summary, inventory.RETENTION_SUMMARY_SQL),
+    (sensors.sensor_lines_with_short_field, sensors.SHORT_FIELD_LINES_SQL),
+    (sensors.sensor_lines_too_short, sensors.SHORT_LINES_SQL),
+    (catalog.titles_sorted_by_release, catalog.SORTED_BY_RELEASE_SQL),
+    (catalog.titles_preview, catalog.PREVIEW_SQL),
+    (catalog.titles_below_ten_sql, catalog.BELOW_TEN_SQL),
+    (catalog.titles_per_year_other_session, catalog.PER_YEAR_SQL),
+    (words.word_counts, words.WORD_COUNTS_SQL),
+    (words.words_per_line, words.WORDS_PER_LINE_SQL),
+    (formats.customers_json_round_trip, formats.CUSTOMER_SQL),
+    (formats.orders_csv_round_trip, formats.ORDERS_SQL),
+    (formats.orders_parquet_round_trip, formats.ORDERS_SQL),
+    (formats.customer_names_text_round_trip, formats.CUSTOMER_NAMES_SQL),
+    (formats.orders_per_status, formats.ORDERS_PER_STATUS_SQL),
+    (ratings.rating_file_quality, ratings.RATING_FILE_STATS_SQL),
+    (logs.access_status_by_day, logs.STATUS_BY_DAY_SQL),
+    (ratings.related_titles, ratings.RELATED_TITLES_SQL),
+    (logs.access_sessions, logs.SESSIONS_SQL),
+    (logs.access_late_lines, logs.LATE_LINES_SQL),
+    (customers.customer_versions_with_late_day, customers.CUSTOMER_HISTORY_SQL),
+    (sensors.temperature_drift, sensors.TEMPERATURE_DRIFT_SQL),
+]
 
 
 @pytest.fixture(scope="module")
@@ -68,9 +74,9 @@ def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_expected_sql(spark, sf001, con, name):
-    assert_matches_sql(JOBS[name](spark, sf001), oracles.all_sql()[name], con)
+@pytest.mark.parametrize("job, sql", JOBS, ids=[job.__name__ for job, _ in JOBS])
+def test_job_matches_expected_sql(spark, sf001, con, job, sql):
+    assert_matches_sql(job(spark, sf001), sql, con)
 
 
 def test_released_after_sql_form_matches_dataframe_form(spark, sf001):

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.operators import metrics, ratings
+from tidewater.operators import metrics, ratings, recommend
 
 
 def lines(spark, values):
@@ -132,3 +132,44 @@ def test_als_fits_scores_and_recommends(spark):
     assert top.groupBy("user").agg(F.max("rank").alias("m"), F.count("*").alias("n")).where("m != 5 OR n != 5").count() == 0
     evaluation = recommend.evaluate(df, model, 5).first()
     assert 0 <= evaluation["precision_at_1"] <= 1 and evaluation["r_squared"] > 0
+
+
+def test_related_items_equal_brute_force_with_a_user_who_likes_thousands(spark):
+    import random
+    from collections import Counter
+
+    draw = random.Random(3)
+    liked = {user: {draw.randrange(3000) for _ in range(8)} for user in range(300)} | {300: set(range(1500)), 301: set()}
+    rows = [("f", i, user, item, 1.0) for user, items in liked.items() for i, item in enumerate(items)]
+    rows += rows[:50] + [("f", 0, 5, 9999, -1.0), ("f", 0, 6, 9999, 0.0)]
+    table = spark.createDataFrame(rows, "source_file string, line_no long, user int, item int, rating double")
+    titles = spark.createDataFrame([(1, "One"), (2, "Two")], "item_id long, title string")
+    got = {}
+    for r in ratings.related_items(table, titles, items_per_slice=100).collect():
+        got.setdefault(r["item"], []).append((r["rank"], r["related_item"], r["shared_users"], r["title"]))
+    shared = {}
+    for items in liked.values():
+        for a in items:
+            shared.setdefault(a, Counter()).update(b for b in items if b != a)
+    names = {1: "One", 2: "Two"}
+    for item, counts in shared.items():
+        best = sorted(counts.items(), key=lambda c: (-c[1], c[0]))[:10]
+        assert sorted(got.pop(item, [])) == [(i + 1, other, n, names.get(other)) for i, (other, n) in enumerate(best)]
+    assert not got
+
+
+def test_the_best_setting_is_chosen_on_ratings_no_model_saw(spark, tmp_path):
+    from pyspark.ml.recommendation import ALSModel
+
+    rows = [(u, i, float((u % 3) * (i % 4)) - 2) for u in range(30) for i in range(20) if (u * i) % 7] + [(99, 1, 1.0)]
+    table = spark.createDataFrame(rows, "user int, item int, rating double")
+    held_out = (F.col("user") + F.col("item")) % 5 == 0
+    settings = recommend.compare_settings(table, held_out, [(1, 10.0), (3, 0.01), (3, 0.01)]).orderBy("setting").collect()
+    outside = [r for r in rows if (r[0] + r[1]) % 5 == 0]
+    assert {(r["trained"], r["scored"]) for r in settings} == {(len(rows) - len(outside), len(outside) - 1)}
+    assert [r["chosen"] for r in settings] == [False, True, False]
+    assert settings[1]["heldout_rmse"] == settings[2]["heldout_rmse"] < settings[0]["heldout_rmse"]
+    model = recommend.train_als(table, rank=2)
+    kept = recommend.kept_model(model, f"{tmp_path}/model")
+    assert sorted(map(str, ALSModel.load(f"{tmp_path}/model").userFactors.collect())) == sorted(map(str, model.userFactors.collect()))
+    assert kept.rank == 2

@@ -3,7 +3,7 @@
 import os
 import time
 
-from tidewater.streaming import word_counts
+from tidewater.streaming import unique_files, word_counts
 
 
 def drop(folder, name, text, mtime):
@@ -31,6 +31,44 @@ def test_counts_are_per_batch_and_restart_adds_nothing(spark, scratch):
     assert [(r["batch_id"], r["word"]) for r in preview] == [(0, "x"), (1, "y"), (2, "")]
 
 
+def test_files_of_one_time_are_numbered_by_name(spark, scratch):
+    """Also names that begin with an underscore, and files without any word, and after a restart."""
+    watch, out, ck = scratch + "/watch", scratch + "/out", scratch + "/ck"
+    os.makedirs(watch)
+    now = int(time.time()) - 1000
+    names = sorted([f"{i * 7919 % 100:02}.txt" for i in range(60)] + ["_u.txt", "007"])
+    texts = {name: "  \n" if name == names[3] else f"{name}\n" for name in names}
+    for part in (names[::2], names[1::2]):
+        for name in part:
+            drop(watch, "in-" + name, texts[name], now)
+        word_counts.start_word_count_stream(spark, watch, out, ck, files_per_batch=7, name_prefix="in-").awaitTermination()
+    got = sorted(tuple(r) for r in word_counts.read_word_counts(spark, out).collect())
+    assert got == [(i, name, name, 1) for i, name in enumerate(names) if i != 3]
+
+
+def test_each_content_is_loaded_once(spark, scratch):
+    """Repeats within a batch, across batches and after a restart, also when the earliest file comes last."""
+    watch, out, ck = scratch + "/watch", scratch + "/out", scratch + "/ck"
+    os.makedirs(watch)
+    now = int(time.time()) - 1000
+    waves = [
+        [("b", "x\ny\n", 5), ("a", "x\ny\n", 5), ("c", "x\ny", 6), ("d", "X\ny\n", 7), ("e", "\n", 1)],
+        [("f", "x\ny\n", 9), ("g", " x\ny\n", 9), ("h", "X\ny\n", 2), ("i", "\n\n", 3)],
+    ]
+    for wave in waves:
+        for name, text, at in wave:
+            drop(watch, name, text, now + at)
+        for query in unique_files.start_unique_file_streams(spark, watch, out, ck, files_per_batch=2):
+            query.awaitTermination()
+    got = {r["file_name"]: (r["lines"], r["original"], r["loaded"]) for r in unique_files.read_files(spark, out).collect()}
+    assert got == {
+        "a": (2, "a", True), "b": (2, "a", False), "c": (2, "a", False), "d": (2, "h", False), "e": (1, "e", True),
+        "f": (2, "a", False), "g": (2, "g", True), "h": (2, "h", True), "i": (2, "i", True),
+    }
+    lines = sorted(tuple(r) for r in unique_files.read_loaded_lines(spark, out).collect())
+    assert lines == [("a", 1, "x"), ("a", 2, "y"), ("e", 1, ""), ("g", 1, " x"), ("g", 2, "y"), ("h", 1, "X"), ("h", 2, "y"), ("i", 1, ""), ("i", 2, "")]
+
+
 def test_customer_stream_survives_a_crash_after_writing_a_batch(spark, scratch):
     import datetime
     import json

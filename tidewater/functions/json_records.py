@@ -20,8 +20,22 @@ CORRUPT_RECORD = "_corrupt_record"
 
 
 def as_variant(line: Column) -> Column:
-    """The line as VARIANT; SQL NULL when it is not valid JSON."""
-    return F.try_parse_json(line)
+    """The line as VARIANT; SQL NULL unless the whole line is one valid JSON value.
+
+    Spark's parser stops after the first value and takes no notice of what follows it. The line is therefore
+    parsed as a field of an object that ends with a digest of the line: text behind the value then breaks that
+    object or adds fields to it. An object that repeats a key has no certain meaning and is not valid.
+    """
+    digest = F.xxhash64(line)
+    whole = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":'), digest.cast("string"), F.lit("}")))
+
+    def checked(v: Column) -> Column:
+        fields = F.variant_get(v, "$", "map<string,variant>")
+        one = (F.size(fields) == 2) & (F.try_variant_get(v, "$.end", "bigint") == digest)
+        return F.when(one, F.variant_get(v, "$.line", "variant"))
+
+    # As an element of an array the line is parsed once for all tests.
+    return F.transform(F.array(whole), checked)[0]
 
 
 def is_object(v: Column) -> Column:
@@ -43,6 +57,41 @@ def is_nested(v: Column, key: str) -> Column:
     return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 
 
+def _typed_value(v: Column, key: str, kind: str, spark_type: str) -> Column:
+    """The value under ``key`` if its VARIANT type begins with ``kind``, else null."""
+    value = F.variant_get(v, _path(key), "variant")
+    return F.when(F.schema_of_variant(value).startswith(kind), F.try_variant_get(value, "$", spark_type))
+
+
+def string_value(v: Column, key: str) -> Column:
+    """The JSON string under ``key``; null for any other value."""
+    return _typed_value(v, key, "STRING", "string")
+
+
+def time_value(v: Column, key: str) -> Column:
+    """The time under ``key``: a string ``yyyy-MM-ddTHH:mm:ss`` in UTC, or whole milliseconds since 1970 from
+    the year 1 to 9999; null for any other value."""
+    text = string_value(v, key)
+    written = F.when(
+        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+        F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
+    )
+    millis = _typed_value(v, key, "BIGINT", "bigint")
+    return F.coalesce(written, F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(millis)))
+
+
+def whole_numbers(v: Column, key: str) -> Column:
+    """The whole 64-bit numbers, written in digits only, of the array or comma-joined string under ``key``;
+    other entries drop out, and any other value gives null."""
+    entries = F.transform(
+        _typed_value(v, key, "ARRAY", "array<variant>"),
+        lambda e: F.when(F.schema_of_variant(e).isin("BIGINT", "STRING"), F.try_variant_get(e, "$", "string")),
+    )
+    texts = F.coalesce(entries, F.split(string_value(v, key), ",", -1))
+    numbers = F.transform(texts, lambda t: F.when(F.trim(t).rlike(r"^[0-9]+\z"), F.trim(t).try_cast("bigint")))
+    return F.filter(numbers, lambda n: n.isNotNull())
+
+
 def parse_records(line: Column, schema: T.StructType, as_written: Sequence[str] = ()) -> Column:
     """Spark's JSON reader in permissive mode: a line that is not a JSON object gives a struct of
     nulls with the line in ``_corrupt_record`` (when the schema has that field).
@@ -80,11 +129,16 @@ def _variant_type_to_ddl(text: str) -> str:
     return text
 
 
+#: A table has no more columns than this; records with more keys use data as keys.
+MAX_COLUMNS = 10_000
+
+
 def infer_top_level_types(spark: SparkSession, lines: DataFrame, value_col: str = "value") -> dict[str, str]:
     """Each top-level key of the JSON objects in ``lines`` with its inferred Spark DDL type.
 
     One distributed pass: every object is exploded into (key, value) pairs and the value schemas are
-    merged per key with a partial aggregation, so only one small row per key reaches the driver.
+    merged per key with a partial aggregation, so only one small row per key reaches the driver. Fails when
+    there are more than ``MAX_COLUMNS`` keys.
     """
     view = f"json_lines_{uuid.uuid4().hex[:10]}"
     lines.select(as_variant(F.col(value_col)).alias("v")).where(is_object(F.col("v"))).createOrReplaceTempView(view)
@@ -92,9 +146,11 @@ def infer_top_level_types(spark: SparkSession, lines: DataFrame, value_col: str
         rows = spark.sql(
             f"SELECT e.key AS key, schema_of_variant_agg(e.value) AS t "
             f"FROM {view}, LATERAL variant_explode({view}.v) e GROUP BY e.key"
-        ).collect()
+        ).limit(MAX_COLUMNS + 1).collect()
     finally:
         spark.catalog.dropTempView(view)
+    if len(rows) > MAX_COLUMNS:
+        raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
     return {r["key"]: r["t"] for r in rows}
 
 

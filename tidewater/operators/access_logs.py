@@ -111,12 +111,14 @@ def parse_failures(lines: DataFrame) -> DataFrame:
     )
 
 
-def _timed(lines: DataFrame) -> DataFrame:
-    """Distinct matching lines whose time parses: ``ts`` (instant), ``ip``, ``bytes`` (0 unless digits).
+def _one_per_line(parsed: DataFrame) -> DataFrame:
+    """One row per line key. Unlike after ``distinct()``, a filter that follows on a parsed column stays
+    above the exchange: below it, the narrow scan stage would parse every line a second time."""
+    return parsed.dropDuplicates(list(LINE_KEY))
 
-    The filter comes after the de-duplication on the line key, so it runs where the parsing runs,
-    after the exchange, instead of being pushed into the scan tasks.
-    """
+
+def _timed(lines: DataFrame) -> DataFrame:
+    """Distinct matching lines whose time parses: ``ts`` (instant), ``ip``, ``bytes`` (0 unless digits)."""
     parsed = _parsed(lines, ("ip", "time", "bytes"))
     timed = parsed.select(
         *LINE_KEY,
@@ -124,7 +126,7 @@ def _timed(lines: DataFrame) -> DataFrame:
         "ip",
         F.coalesce(AL.byte_count(F.col("bytes")), F.lit(0)).cast("bigint").alias("bytes"),
     )
-    return timed.distinct().where(F.col("ts").isNotNull())
+    return _one_per_line(timed).where(F.col("ts").isNotNull())
 
 
 def traffic_by_hour(lines: DataFrame) -> DataFrame:
@@ -169,7 +171,7 @@ def heavy_hitters(lines: DataFrame, k: int = 10, tracked: int = HEAVY_HITTER_TRA
     k-th by more than twice that is listed. Ties go to the smaller address text.
     """
     parsed = _parsed(lines, ("ip",)).select(*LINE_KEY, "ip")
-    matching = parsed.distinct().where(F.col("ip").isNotNull())
+    matching = _one_per_line(parsed).where(F.col("ip").isNotNull())
     sketch = matching.agg(F.expr(f"approx_top_k(ip, {int(k) + HEAVY_HITTER_MARGIN}, {int(tracked)})").alias("top"))
     candidates = sketch.select(F.inline("top")).select(F.col("item").alias("ip"), F.col("count").cast("bigint").alias("approx_requests"))
     top = candidates.orderBy(F.col("approx_requests").desc(), F.col("ip").asc()).limit(k)
@@ -188,8 +190,55 @@ def status_by_day(lines: DataFrame) -> DataFrame:
         F.coalesce(AL.byte_count(F.col("bytes")), F.lit(0)).cast("bigint").alias("bytes"),
     )
     return (
-        rows.distinct()
+        _one_per_line(rows)
         .where(F.col("ts").isNotNull())
         .groupBy(AL.utc_day(F.col("ts")).alias("day"), "status")
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
     )
+
+
+def _joined_visits(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join the time spans of each key that follow the one before by less than the gap. The spans of a key
+    don't overlap."""
+    in_order = Window.partitionBy(*keys).orderBy("started_at")
+    pause = F.unix_seconds("started_at") - F.unix_seconds(F.lag("ended_at").over(in_order))
+    opens = F.when(pause < gap_seconds, 0).otherwise(1)
+    numbered = spans.withColumn("opens", opens).withColumn("visit", F.sum("opens").over(in_order))
+    return numbered.groupBy(*keys, "visit").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("requests").cast("bigint").alias("requests"),
+        F.sum("total_bytes").cast("bigint").alias("total_bytes"),
+    ).drop("visit")
+
+
+def sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each client's visits over all servers and files: ``ip, started_at, ended_at, requests, total_bytes``.
+
+    A request ``gap_minutes`` or more after the one before opens a new visit. Requests are first added up per
+    client and second, then joined within each UTC day, and then across days. So a day of even the busiest
+    client is a task of its own with one row per second at most, and what is joined across days is a few
+    dozen visits a day.
+    """
+    seconds = _timed(lines).groupBy("ip", F.col("ts").alias("started_at")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("total_bytes")
+    )
+    spans = seconds.select("*", F.col("started_at").alias("ended_at"), AL.utc_day(F.col("started_at")).alias("day"))
+    within_days = _joined_visits(spans, ["ip", "day"], gap_minutes * 60)
+    return _joined_visits(within_days, ["ip"], gap_minutes * 60).select("ip", "started_at", "ended_at", "requests", "total_bytes")
+
+
+def late_lines(lines: DataFrame, offset_hours: int = 14) -> DataFrame:
+    """Per (server, log_file): lines with a request time, and those among them from before the file's day.
+
+    The day is the date in the name ``access-YYYYMMDD.log``; without one ``late_lines`` is null. A day begins up
+    to ``offset_hours`` before midnight UTC somewhere, so only earlier lines are late.
+    """
+    parsed = _parsed(lines, ("time",)).select(*LINE_KEY, F.when(F.col("matched"), AL.request_time(F.col("time"))).alias("ts"))
+    digits = F.regexp_extract("log_file", r"^access-([0-9]{8})\.log\z", 1)
+    day = F.unix_date(F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date")).cast("bigint")
+    begins = day * 86400 - offset_hours * 3600
+    counted = parsed.distinct().groupBy("server", "log_file").agg(
+        F.count("ts").alias("dated_lines"), F.count_if(F.unix_seconds("ts") < begins).alias("late")
+    )
+    return counted.select("server", "log_file", "dated_lines", F.when(day.isNotNull(), F.col("late")).alias("late_lines"))

@@ -75,18 +75,18 @@ def validate_records(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
 
 
 def quarantine_prepared(prepared: DataFrame) -> DataFrame:
-    """Lines of ``prepared_lines`` that fail validation (blank lines are dropped silently), with
-    status, field and raw text. A good line of a file without a date in its name is ``undated``: it has
-    no place in the order of records."""
+    """Lines of ``prepared_lines`` that can't be merged by username (blank lines are dropped silently), with
+    status, field and raw text. Besides those that fail validation, a good line of a file without a date in
+    its name is ``undated``: it has no place in the order of records."""
     status, field = line_status(F.col("value"))
     status = F.when((status == "ok") & export_date(F.col("export_file")).isNull(), "undated").otherwise(status)
     flagged = prepared.select(*LINE_KEY, status.alias("status"), field.alias("field"), "value")
-    return flagged.where(F.col("status").isin("malformed", "missing_field", "not_scalar", "undated"))
+    return flagged.where(~F.col("status").isin("ok", "blank"))
 
 
 def quarantine_lines(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """Lines of the matching files that fail validation, with status, field and raw text."""
-    return quarantine_prepared(prepared_lines(exports, glob))
+    return quarantine_prepared(prepared_lines(exports, glob)).where(F.col("status") != "undated")
 
 
 def export_date(export_file: Column) -> Column:
@@ -210,17 +210,47 @@ def update_history(history_table: DataFrame, records_table: DataFrame, new_recor
     Usernames without new records keep their rows untouched. For each username with new records the
     versions are rebuilt from its stored records plus the new ones, which appends the new versions and
     closes the previous current version, and also places a late export with an older date correctly.
-    ``records_table`` holds the records of earlier loads (as ``customer_records`` returns them).
+    ``records_table`` holds the records of earlier loads (as ``customer_records`` returns them). New records
+    that it holds already change nothing.
     """
     work_root(new_records.sparkSession)
     new_records = new_records.checkpoint()  # read twice below; parse the exports once
     affected = new_records.select("username").distinct()
     kept = history_table.join(affected, "username", "left_anti")
-    columns = list(records_table.columns)
-    redo_records = records_table.unionByName(new_records.select(*columns)).join(affected, "username", "left_semi")
+    redo_records = merge_records(records_table.join(affected, "username", "left_semi"), new_records)
     return kept.unionByName(history(redo_records))
 
 
+def merge_records(records_table: DataFrame, new_records: DataFrame) -> DataFrame:
+    """The records of both tables, each line once."""
+    return records_table.unionByName(new_records.select(*records_table.columns)).dropDuplicates(list(LINE_KEY))
+
+
+def conform_customers(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
+    """One typed row per customer, from the newest record: ``username, name, address, birthdate timestamp,
+    email, accounts array<bigint>``.
+
+    A record is a JSON object whose ``username`` is a string; other fields may be missing or of any type.
+
+    - Name, address and e-mail are strings, without spaces, tabs and line breaks around them.
+    - A birth date is a string ``yyyy-MM-ddTHH:mm:ss`` in UTC, or whole milliseconds since 1970.
+    - Accounts are the entries of an array or of a comma-joined string that are whole 64-bit numbers of digits
+      only, in their order. An array or string without such an entry gives an empty array.
+
+    Anything else is null. A file without a date in its name is older than all dated ones.
+    """
+    typed = prepared_lines(exports, glob).where(J.is_object(F.col("_v"))).select(
+        "export_file", "line_no", "landed_at", export_date(F.col("export_file")).alias("export_date"),
+        J.string_value(F.col("_v"), "username").alias("username"),
+        *(F.regexp_replace(J.string_value(F.col("_v"), c), r"^[ \t\r\n]+|[ \t\r\n]+\z", "").alias(c) for c in ("name", "address", "email")),
+        J.time_value(F.col("_v"), "birthdate").alias("birthdate"),
+        J.whole_numbers(F.col("_v"), "accounts").alias("accounts"),
+    )
+    columns = ("name", "address", "birthdate", "email", "accounts")
+    newest = typed.where("username is not null").groupBy("username").agg(F.max_by(F.struct(*columns), _recency()).alias("r"))
+    return newest.select("username", *(f"r.{c}" for c in columns))
+
+
 def export_file_stats(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """Per landed export file, matching the glob or not: distinct lines, blank, ok and bad lines, and
     the file's latest landing time."""
@@ -276,5 +306,8 @@ def read_records(spark: SparkSession, lines: DataFrame, contract: Contract = CUS
         + [T.StructField(J.CORRUPT_RECORD, T.StringType(), True)]
         + [T.StructField(k, J.ddl_type(spark, inferred[k]), True) for k in extras]
     )
-    record = J.parse_records(F.col("value"), schema, contract.columns)
+    # The JSON reader takes more than validation does, such as single quotes, NaN and text behind the record.
+    whole = J.is_object(J.as_variant(F.col("value")))
+    corrupt = F.struct(*((F.col("value") if f.name == J.CORRUPT_RECORD else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema))
+    record = F.when(whole, J.parse_records(F.col("value"), schema, contract.columns)).otherwise(corrupt)
     return lines.where(not_blank).select(record.alias("r")).select("r.*")

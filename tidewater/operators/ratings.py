@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import binary_label, clamp_unit, finite_double_or_null, int32_or_null
+from tidewater.session import work_root
 
 RATING_CENTRE = 2.5
 FIELD_SEPARATOR = "::"
@@ -209,6 +210,36 @@ def popular_titles(ratings: DataFrame, titles: DataFrame, n: int = 20) -> DataFr
     )
 
 
+def related_items(ratings: DataFrame, titles: DataFrame, k: int = 10, items_per_slice: int = 500) -> DataFrame:
+    """For every item, the ``k`` items that most of its users like too, ties by item id: ``item, rank,
+    related_item, shared_users, title``.
+
+    A user likes the items they rated above the centre, each once. Every two items of a user make a pair,
+    and pairs are counted where they arise, before the shuffle. A user's items are cut into slices of about
+    ``items_per_slice``, and each slice meets all of that user's items in a task of its own, so that a user
+    with very many items is spread over the cluster.
+    """
+    work_root(ratings.sparkSession)
+    liked = ratings.where(F.col("rating") > 0).select("user", "item").distinct().checkpoint()
+    sizes = liked.groupBy("user").agg(F.ceil(F.count(F.lit(1)) / items_per_slice).cast("int").alias("slices"))
+    sliced = liked.join(sizes, "user")
+    one = sliced.select("user", F.pmod(F.xxhash64("item"), "slices").cast("int").alias("slice"), "item")
+    other = sliced.select("user", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("item").alias("related_item"))
+    # Each pair is counted in one order and read in both.
+    counted = (
+        one.join(other, ["user", "slice"]).where(F.col("item") < F.col("related_item"))
+        .groupBy("item", "related_item").agg(F.count(F.lit(1)).alias("shared_users"))
+    )
+    both = F.array(F.struct("item", "related_item"), F.struct(F.col("related_item").alias("item"), F.col("item").alias("related_item")))
+    best = Window.partitionBy("item").orderBy(F.desc("shared_users"), "related_item")
+    top = (
+        counted.select(F.explode(both).alias("pair"), "shared_users").select("pair.*", "shared_users")
+        .withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    )
+    named = titles.select(F.col("item_id").alias("related_item"), "title")
+    return top.join(named, "related_item", "left").select("item", "rank", "related_item", "shared_users", "title")
+
+
 def rating_file_stats(lines: DataFrame) -> DataFrame:
     """Per rating file: lines, valid ratings, and rejected lines by first reason."""
     classified = classify_rating_lines(lines)

@@ -8,9 +8,10 @@ folder set it checkpoints the blocks so a lost executor does not replay the whol
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators import metrics
@@ -59,6 +60,40 @@ def train_als(
         cached.unpersist()
 
 
+def kept_model(model: ALSModel, path: str) -> ALSModel:
+    """Save the model to the new folder ``path`` and return it as read from there, so that no use of it fits
+    it again. ``ALSModel.load(path)`` serves later jobs."""
+    model.write().save(path)
+    return ALSModel.load(path)
+
+
+# (rank, regularisation) of the models to choose from.
+SETTINGS = ((10, 0.01), (10, 0.1), (20, 0.01), (20, 0.1))
+
+
+def compare_settings(ratings: DataFrame, held_out: Column, settings: Sequence[tuple[int, float]] = SETTINGS) -> DataFrame:
+    """One row per setting, numbered from 1, with its errors: ``setting, rank, regularisation, trained, scored,
+    train_rmse, heldout_rmse, chosen``.
+
+    Each model is fitted to the ratings that are not ``held_out``. Held-out ratings are scored if their user
+    and item occur among the others. The lowest held-out error is chosen, ties going to the lower setting.
+    """
+    split = ratings.select("user", "item", "rating", held_out.alias("held_out")).checkpoint()
+    train = split.where("not held_out")
+    users, items = (train.select(c).distinct() for c in ("user", "item"))
+    known = split.join(users, "user", "left_semi").join(items, "item", "left_semi").checkpoint()
+    rows = []
+    for number, (rank, regularisation) in enumerate(settings, 1):
+        model = train_als(train, rank=rank, reg_param=regularisation)
+        error = F.pow(F.col("prediction").cast("double") - F.col("rating"), 2)
+        found = {r["held_out"]: r for r in model.transform(known).groupBy("held_out").agg(F.count(error).alias("n"), F.sqrt(F.avg(error)).alias("rmse")).collect()}
+        (trained, fit), (scored, miss) = ((found[h]["n"], found[h]["rmse"]) if h in found else (0, None) for h in (False, True))
+        rows.append((number, rank, float(regularisation), trained, scored, fit, miss))
+    best = min((r for r in rows if r[6] is not None), key=lambda r: (r[6], r[0]), default=rows[0])
+    schema = "setting int, rank int, regularisation double, trained long, scored long, train_rmse double, heldout_rmse double, chosen boolean"
+    return ratings.sparkSession.createDataFrame([(*r, r is best) for r in rows], schema)
+
+
 def factor_table(model: ALSModel) -> DataFrame:
     """The fitted factors: ``kind`` ('user' or 'item'), ``id``, ``features`` (rank floats)."""
     users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("int").alias("id"), "features")

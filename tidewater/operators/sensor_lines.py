@@ -47,6 +47,36 @@ def short_lines(lines: DataFrame, position: int = 7) -> DataFrame:
     return lines.where(n < position).select(*LINE_KEY, n.cast("int").alias("fields"), "value")
 
 
+def building_drift(readings: DataFrame) -> DataFrame:
+    """Per building and date, how far the measured temperatures strayed from their set points:
+    ``building_id, read_date, readings, mean_deviation, mean_abs_deviation, max_abs_deviation``.
+
+    ``readings`` has the columns of the CSV files as text. Spaces and tabs around a value don't count. Readings
+    without a whole building number, set point and temperature and a valid month/day/year are left out.
+    """
+
+    def trimmed(name: str) -> Column:
+        return F.regexp_replace(name, r"^[ \t]+|[ \t]+\z", "")
+
+    def whole(name: str) -> Column:
+        return F.when(trimmed(name).rlike(r"^[+-]?[0-9]+\z"), trimmed(name).try_cast("bigint"))
+
+    parts = F.regexp_replace(trimmed("ReadDate"), r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z", "20$3-$1-$2")
+    read_date = F.try_to_timestamp(parts, F.lit("yyyy-M-d")).cast("date")
+    cleaned = readings.select(
+        whole("BuildingId").alias("building_id"),
+        F.when(trimmed("ReadDate").rlike(r"^[0-9/]+\z"), read_date).alias("read_date"),
+        # Decimals hold the difference of any two 64-bit numbers.
+        (whole("MeasuredF").cast("decimal(20,0)") - whole("SetpointF").cast("decimal(20,0)")).alias("deviation"),
+    ).dropna()
+    return cleaned.groupBy("building_id", "read_date").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(F.col("deviation").cast("double")).alias("mean_deviation"),
+        F.avg(F.abs("deviation").cast("double")).alias("mean_abs_deviation"),
+        F.max(F.abs("deviation")).try_cast("bigint").alias("max_abs_deviation"),
+    )
+
+
 def header_columns(lines: DataFrame) -> list[list[str]]:
     """The distinct header lines (line 1 of each file), split into column names.
 

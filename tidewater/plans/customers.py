@@ -129,6 +129,36 @@ def customer_versions(spark: SparkSession, root: str, out_dir: str | None = None
     return spark.read.parquet(f"{base}/table")
 
 
+def customer_versions_with_late_day(spark: SparkSession, root: str, day: str = "2026-10-15", out_dir: str | None = None) -> DataFrame:
+    """Fold the exports of one ``day`` into the history of all other days, later ones included, and return
+    the new table. It equals the history built from all exports at once.
+
+    The history and the records it was built from are kept as tables, and both are written anew.
+    """
+    base = out_dir or new_work_dir(spark, "customers-history")
+    records = customers.customer_records(_exports(spark, root))
+    others, of_day = records.where(F.col("export_date") != F.lit(day).cast("date")), records.where(F.col("export_date") == F.lit(day).cast("date"))
+    write_format(others, f"{base}/before/records", "parquet")
+    kept = spark.read.parquet(f"{base}/before/records")
+    write_format(customers.history(kept), f"{base}/before/table", "parquet")
+    fold_into_history(spark, f"{base}/before", f"{base}/after", of_day)
+    return spark.read.parquet(f"{base}/after/table")
+
+
+def fold_into_history(spark: SparkSession, before: str, after: str, new_records: DataFrame) -> None:
+    """Fold records into the history kept in the folder ``before``, and write table and records to ``after``."""
+    records, table = (spark.read.parquet(f"{before}/{part}") for part in ("records", "table"))
+    write_format(customers.update_history(table, records, new_records), f"{after}/table", "parquet")
+    write_format(customers.merge_records(records, new_records), f"{after}/records", "parquet")
+
+
+def typed_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write one typed row per customer, with mixed forms of birth dates and accounts repaired, and return them."""
+    target = out_dir or f"{new_work_dir(spark, 'customers-typed')}/table"
+    write_format(customers.conform_customers(_exports(spark, root)), target, "parquet")
+    return spark.read.parquet(target)
+
+
 # Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 CUSTOMER_LINES_SQL = r"""
 WITH lines AS (

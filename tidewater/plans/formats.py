@@ -30,7 +30,7 @@ def orders_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     orders = read_table(spark, root, "orders")
     target = f"{new_work_dir(spark, 'csv')}/orders"
     write_csv(orders, target)
-    back = spark.read.option("header", True).csv(target)
+    back = spark.read.option("header", True).option("multiLine", True).csv(target)
     return back.select(*[F.col(c).cast(orders.schema[c].dataType).alias(c) for c in orders.columns])
 
 

@@ -57,6 +57,16 @@ def access_status_by_day(spark: SparkSession, root: str) -> DataFrame:
     return access_logs.status_by_day(_lines(spark, root))
 
 
+def access_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's visits: requests that follow one another by less than 30 minutes."""
+    return access_logs.sessions(_lines(spark, root))
+
+
+def access_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Per server and log file: lines with a request time, and those from before the file's day."""
+    return access_logs.late_lines(_lines(spark, root))
+
+
 # Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 PARSED_LINES_SQL = r"""
 WITH lines AS (SELECT DISTINCT server, log_file, line_no, value FROM access_lines),
@@ -111,6 +121,24 @@ HEAVY_HITTERS_SQL = PARSED_LINES_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, ip) AS INTEGER) AS rank, ip, n AS approx_requests
 FROM (SELECT ip, count(*) AS n FROM parsed WHERE matched GROUP BY ip) ORDER BY n DESC, ip LIMIT 10
 """
+SESSIONS_SQL = PARSED_LINES_SQL + """
+, walked AS (
+    SELECT ip, ts, coalesce(bytes, 0) AS b,
+        CASE WHEN ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM timed WHERE ts IS NOT NULL
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM walked
+)
+SELECT ip, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS requests, CAST(sum(b) AS BIGINT) AS total_bytes
+FROM numbered GROUP BY ip, visit
+"""
+LATE_LINES_SQL = PARSED_LINES_SQL + """
+SELECT p.server, p.log_file, count(t.ts) AS dated_lines,
+    CASE WHEN any_value(day) IS NOT NULL THEN count(*) FILTER (WHERE t.ts < CAST(day AS TIMESTAMPTZ) - INTERVAL 14 HOUR) END AS late_lines
+FROM (SELECT *, try_strptime(nullif(regexp_extract(log_file, '^access-([0-9]{8})\\.log$', 1), ''), '%Y%m%d') AS day FROM parsed) p
+LEFT JOIN timed t USING (server, log_file, line_no)
+GROUP BY p.server, p.log_file
+"""
 STATUS_BY_DAY_SQL = PARSED_LINES_SQL + """
 SELECT CAST(ts AS DATE) AS day, status, count(*) AS requests, CAST(sum(coalesce(bytes, 0)) AS BIGINT) AS total_bytes
 FROM timed WHERE ts IS NOT NULL GROUP BY 1, 2

@@ -125,6 +125,11 @@ def item_mean_r_squared(spark: SparkSession, root: str) -> DataFrame:
     return metrics.r_squared(_predictions_and_labels(spark, root))
 
 
+def related_titles(spark: SparkSession, root: str) -> DataFrame:
+    """For every liked item, the ten other items that most of the same users like, with their titles."""
+    return ratings.related_items(valid_ratings(spark, root), read_table(spark, root, "titles"))
+
+
 def most_relevant_titles(spark: SparkSession, root: str) -> DataFrame:
     """The twenty catalogue titles with the most relevant ratings."""
     return ratings.popular_titles(valid_ratings(spark, root), read_table(spark, root, "titles"), 20)
@@ -231,3 +236,14 @@ SELECT source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS
     count(*) FILTER (WHERE reason = 'bad_rating') AS bad_rating
 FROM classified GROUP BY source_file
 """
+RELATED_TITLES_SQL = VALID_RATINGS_SQL + """
+, liked AS (
+    SELECT DISTINCT "user", item FROM valid WHERE rating > 0
+), shared AS (
+    SELECT a.item, b.item AS related_item, count(*) AS shared_users
+    FROM liked a JOIN liked b ON a."user" = b."user" AND a.item <> b.item GROUP BY ALL
+)
+SELECT s.item, CAST(s.rank AS INTEGER) AS rank, s.related_item, s.shared_users, t.title FROM (
+    SELECT *, row_number() OVER (PARTITION BY item ORDER BY shared_users DESC, related_item) AS rank FROM shared
+) s LEFT JOIN titles t ON t.item_id = s.related_item WHERE s.rank <= 10
+"""

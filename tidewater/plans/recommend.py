@@ -11,31 +11,48 @@ from pyspark.sql import functions as F
 from tidewater.operators import ratings as R
 from tidewater.operators import recommend
 from tidewater.plans.ratings import valid_ratings
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, work_root
 from tidewater.sources.landed import read_table
 
 log = logging.getLogger(__name__)
 
 
-def fitted_model(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> ALSModel:
-    """A model fitted to the valid ratings under ``root`` as they are now."""
-    return recommend.train_als(valid_ratings(spark, root), seed=seed)
+def fitted_model(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED, model_dir: str | None = None) -> ALSModel:
+    """The model kept in ``model_dir``; without one, a model is fitted to the valid ratings under ``root`` and
+    kept in a new folder."""
+    if model_dir:
+        return ALSModel.load(model_dir)
+    target = f"{new_work_dir(spark, 'recommender')}/model"
+    log.info("keeping the fitted model in %s", target)
+    return recommend.kept_model(recommend.train_als(valid_ratings(spark, root), seed=seed), target)
 
 
 def als_factors(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> DataFrame:
-    """Fit the model and return its user and item factors."""
+    """Fit the model, keep it and return its user and item factors."""
     return recommend.factor_table(fitted_model(spark, root, seed))
 
 
-def als_pair_predictions(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> DataFrame:
-    """Score every distinct rated (user, item) pair with the fitted model."""
-    model = fitted_model(spark, root, seed)
+def als_pair_predictions(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED, model_dir: str | None = None) -> DataFrame:
+    """Score every distinct rated (user, item) pair with the kept model, or with a new one."""
+    model = fitted_model(spark, root, seed, model_dir)
     return recommend.predict_pairs(model, valid_ratings(spark, root).select("user", "item").distinct())
 
 
-def als_top10_with_titles(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED) -> DataFrame:
-    """Each user's ten best items by the ALS model, with catalogue titles."""
-    return recommend.recommend_top_k(fitted_model(spark, root, seed), 10, read_table(spark, root, "titles"))
+def als_top10_with_titles(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED, model_dir: str | None = None) -> DataFrame:
+    """Each user's ten best items by the kept model, or by a new one, with catalogue titles."""
+    return recommend.recommend_top_k(fitted_model(spark, root, seed, model_dir), 10, read_table(spark, root, "titles"))
+
+
+def als_model_choice(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Compare four settings of the recommender by their error on a fifth of the ratings, which no model saw,
+    and keep the best setting's model, fitted again to all ratings, in ``model`` under ``out_dir``."""
+    base = out_dir or new_work_dir(spark, "recommender-choice")
+    work_root(spark)
+    ratings = valid_ratings(spark, root).checkpoint()
+    compared = recommend.compare_settings(ratings, (F.col("user").cast("long") + F.col("item")) % 5 == 0)
+    chosen = compared.where("chosen").first()
+    recommend.train_als(ratings, rank=chosen["rank"], reg_param=chosen["regularisation"]).write().save(f"{base}/model")
+    return compared
 
 
 def als_evaluation(spark: SparkSession, root: str, seed: int = recommend.DEFAULT_SEED, quarantine_dir: str | None = None) -> DataFrame:

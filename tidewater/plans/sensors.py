@@ -38,6 +38,11 @@ def ingest_sensor_readings(spark: SparkSession, root: str, run=None) -> DataFram
     return run.reuse("hvac")
 
 
+def temperature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per building and day, how far the measured temperatures strayed from their set points."""
+    return sensor_lines.building_drift(sensor_lines.parse_csv_lines(read_table(spark, root, "hvac_lines")))
+
+
 # Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 SENSOR_FIELDS_SQL = r"""
 WITH l AS (
@@ -50,3 +55,15 @@ WITH l AS (
 """
 SHORT_FIELD_LINES_SQL = SENSOR_FIELDS_SQL + "SELECT source_file, line_no, v AS value FROM f WHERE len(fs) >= 7 AND length(fs[7]) = 1"
 SHORT_LINES_SQL = SENSOR_FIELDS_SQL + "SELECT source_file, line_no, CAST(len(fs) AS INTEGER) AS fields, value FROM f WHERE len(fs) < 7"
+TEMPERATURE_DRIFT_SQL = r"""
+WITH cells AS (
+    SELECT [trim(x, ' "' || chr(9)) FOR x IN string_split(regexp_replace(regexp_replace(value, '\r$', ''), '"[^"]*,[^"]*"', 'quoted'), ',')] AS c
+    FROM hvac_lines WHERE line_no > 1
+), readings AS (
+    SELECT TRY_CAST(c[7] AS BIGINT) AS building_id, CAST(try_strptime(c[1], '%m/%d/%y') AS DATE) AS read_date,
+        TRY_CAST(c[4] AS BIGINT) - TRY_CAST(c[3] AS BIGINT) AS d
+    FROM cells
+)
+SELECT building_id, read_date, count(*) AS readings, avg(d) AS mean_deviation, avg(abs(d)) AS mean_abs_deviation, max(abs(d)) AS max_abs_deviation
+FROM readings WHERE building_id IS NOT NULL AND read_date IS NOT NULL AND d IS NOT NULL GROUP BY ALL
+"""

@@ -41,3 +41,12 @@ SELECT batch_id, CAST(rank AS INTEGER) AS rank, word, count FROM (
     SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY count DESC, word) AS rank FROM batch_counts
 ) WHERE rank <= 10
 """
+UNIQUE_FILES_SQL = """
+WITH files AS (
+    SELECT file_name, min(modified_at) AS modified_at, count(*) AS lines, list(value ORDER BY line_no) AS content
+    FROM stream_drops GROUP BY file_name
+), originals AS (
+    SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY modified_at, file_name) AS original FROM files
+)
+SELECT file_name, lines, original, original = file_name AS loaded FROM originals
+"""
