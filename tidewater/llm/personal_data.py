@@ -1,10 +1,11 @@
 """Find personal data in text: patterns with checks, and a skip-chain random field for what they miss.
 
 The patterns find e-mail addresses, IP addresses, card numbers and phone numbers whose form is complete.
-The random field labels the tokens that could be personal data, those with a digit or an ``@``. Each
-token has a potential for its own form and its neighbours, adjacent tokens share one, and so do repeated
-or similar tokens however far apart. Messages passed along these links until they settle give repeated
-entities the same label in a whole document, so a mention that no pattern matches is found by its likes.
+The random field labels mentions: what the patterns found, and other tokens with a digit or an ``@``. Each
+mention has a potential for its own form and its neighbours, adjacent mentions share one, and so do all
+mentions of one entity, however far apart. Messages passed along these links until they settle give an entity
+the same label in a whole document. So a mention that no pattern matches is found by its likes, and numbers
+that are like nothing a pattern found are left alone.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -74,8 +76,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 def shape(token: str) -> str:
     """The token's form: runs of digits and letters with their rough lengths, and its other characters."""
-    runs = re.findall(r"[0-9]+|[^\W\d_]+|[\W_]", token[:200])
-    return "".join(f"9{min(len(r), 20)}" if r[0].isdigit() else "a" if r[0].isalpha() else r for r in runs[:12])
+    runs = re.findall(r"[0-9]+|[^\W\d_]+|[\W_]", token)
+    return "".join(f"9{min(len(r), 20)}" if r[0].isdigit() else "a" if r[0].isalpha() else r for r in runs)
 
 
 def features(text: str, start: int, end: int) -> list[int]:
@@ -105,18 +107,21 @@ class SkipChainField:
         """Learns from the labels that the patterns give the tokens of ``texts``.
 
         Piecewise: the features by softmax regression, the links by how often the labels at their ends
-        go together against chance.
+        go together against chance. A mention that no pattern finds teaches nothing if one finds another
+        mention of its entity, as its true label is then in doubt.
         """
-        rows, labels, pairs = [], [], {False: [], True: []}
+        rows, labels, beside, alike = [], [], [], []
         for text in texts:
-            tokens, given = tokens_of(text), []
-            spans = pattern_spans(text)
-            for start, end in tokens:
-                given.append(next((LABELS.index(k) for k, a, b in spans if a < end and start < b), 0))
-                rows.append(features(text, start, end))
-            for i, j, skip in links(text, tokens):
-                pairs[skip].append((given[i], given[j]))
-            labels += given
+            found, given = mentions(text, pattern_spans(text))
+            entity, known, last = entities(text, found), np.array(given, "i8"), {}
+            sure = (known > 0) | ~np.isin(entity, entity[known > 0])
+            beside += [(given[i], given[i + 1]) for i in neighbours(found) if sure[i] and sure[i + 1]]
+            for i in np.flatnonzero(sure).tolist():
+                rows.append(features(text, *found[i]))
+                labels.append(given[i])
+                if entity[i] in last:
+                    alike.append((last[entity[i]], given[i]))
+                last[entity[i]] = given[i]
         n = len(LABELS)
         weights = np.zeros((FEATURES, n))
         if rows:
@@ -130,38 +135,38 @@ class SkipChainField:
                 step = np.zeros_like(weights)
                 np.add.at(step, flat, miss[owner])
                 weights += rate * step / np.sqrt(often * len(rows) ** 0.5) - 1e-4 * weights
-        return cls(weights, agreement(pairs[False]), agreement(pairs[True]))
-
-    def label(self, text: str, tokens: list[tuple[int, int]], given: list[int], rounds: int = 10) -> np.ndarray:
-        """The likeliest label of each token; ``given`` fixes those that a pattern has found (else 0)."""
-        own = np.array([self.weights[features(text, a, b)].sum(0) for a, b in tokens])
-        for i, label in enumerate(given):
-            if label:
-                own[i] = -30.0
-                own[i, label] = 0.0
-        edges = links(text, tokens)
-        if not edges:
-            return own.argmax(1)
-        one, two, skip = map(np.array, zip(*edges))
+        return cls(weights, agreement(beside), agreement(alike))
+
+    def label(self, text: str, found: list[tuple[int, int]], given: list[int], entity: np.ndarray) -> np.ndarray:
+        """The likeliest label of each mention; ``given`` fixes those that a pattern has found (else 0).
+
+        The mentions of an entity are linked through one shared node, so any two are two steps apart. That node
+        has the label of a mention that a pattern has found, which no number of doubtful ones outvotes.
+        """
+        own = np.array([self.weights[features(text, a, b)].sum(0) for a, b in found])
+        known = np.flatnonzero(given)
+        own[known] = -30.0
+        own[known, np.array(given)[known]] = 0.0
+        shared = np.zeros((entity.max() + 1, len(LABELS)))
+        shared[entity[known]] = own[known]
+        own = np.r_[own, shared]
+        near = neighbours(found)
+        one, two = np.r_[near, np.arange(len(found))], np.r_[near + 1, len(found) + entity]
+        table = np.where((np.arange(len(one)) < len(near))[:, None, None], self.beside, self.alike)
         # Every link sends a message each way: from its sender's belief without what the link itself sent.
         sender, receiver = np.r_[one, two], np.r_[two, one]
-        table = np.where(skip[:, None, None], self.alike, self.beside)
-        table = np.concatenate([table, table.transpose(0, 2, 1)])
+        table = np.exp(np.concatenate([table, table.transpose(0, 2, 1)]))
         back = np.r_[len(one) : 2 * len(one), : len(one)]
-        sent = np.zeros((len(sender), len(LABELS)))
-        for _ in range(rounds):
+        sent, belief, changed, rounds = np.zeros((len(sender), len(LABELS))), own, 1.0, 0
+        while changed > 1e-3:
+            cavity = belief[sender] - sent[back]
+            new = np.log(np.exp(cavity - cavity.max(1, keepdims=True))[:, None, :] @ table)[:, 0]
+            # Ever smaller steps make messages settle that would go on swinging around a loop.
+            step = (new - new.mean(1, keepdims=True) - sent) * min(0.5, 20 / (rounds + 1))
+            sent, changed, rounds = sent + step, np.abs(step).max(), rounds + 1
             belief = own.copy()
             np.add.at(belief, receiver, sent)
-            cavity = belief[sender] - sent[back]
-            new = np.log(np.exp(cavity - cavity.max(1, keepdims=True))[:, None, :] @ np.exp(table))[:, 0]
-            new = 0.5 * sent + 0.5 * (new - new.mean(1, keepdims=True))
-            settled = np.abs(new - sent).max() < 1e-3
-            sent = new
-            if settled:
-                break
-        belief = own.copy()
-        np.add.at(belief, receiver, sent)
-        return belief.argmax(1)
+        return belief[: len(found)].argmax(1)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -178,63 +183,75 @@ def agreement(pairs: list[tuple[int, int]]) -> np.ndarray:
     return np.log(met / np.outer(met.sum(1), met.sum(0)))
 
 
-def tokens_of(text: str) -> list[tuple[int, int]]:
-    """Start and end of the tokens that could be personal data."""
-    found = []
+def mentions(text: str, spans: list[tuple[str, int, int]]) -> tuple[list[tuple[int, int]], list[int]]:
+    """Start and end of all that could be personal data, and the label of what a pattern has found (else 0):
+    the patterns' ``spans``, and the tokens that don't overlap them."""
+    held = sorted((a, b, LABELS.index(k)) for k, a, b in spans)
+    reach = np.maximum.accumulate([0, *(b for _, b, _ in held)])
+    starts = [a for a, _, _ in held]
     for m in TOKEN.finditer(text):
         end = m.start() + len(m.group().rstrip(".!?:"))
-        if end > m.start():
-            found.append((m.start(), end))
-    return found
+        if end > m.start() and reach[bisect_left(starts, end)] <= m.start():
+            held.append((m.start(), end, 0))
+    held.sort()
+    return [(a, b) for a, b, _ in held], [label for _, _, label in held]
+
+
+def neighbours(found: list[tuple[int, int]]) -> np.ndarray:
+    """The mentions that the next one follows within 30 characters."""
+    places = np.array(found, "i8").reshape(-1, 2)
+    return np.flatnonzero(places[1:, 0] - places[:-1, 1] <= 30)
 
 
-def links(text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, bool]]:
-    """(token, token, skip): neighbours within 30 characters, and each token with the last one before it
-    that is the same or, among those with eight or more digits or an ``@``, the same but for separators."""
-    found = [(i, i + 1, False) for i in range(len(tokens) - 1) if tokens[i + 1][0] - tokens[i][1] <= 30]
-    last: dict[str, int] = {}
-    for i, (start, end) in enumerate(tokens):
+def entities(text: str, found: list[tuple[int, int]]) -> np.ndarray:
+    """A number for each mention, the same for mentions of one entity: those that are equal or, with eight or
+    more digits or an ``@``, equal but for separators."""
+    numbers: dict[str, int] = {}
+    of = []
+    for start, end in found:
         token = text[start:end].lower()
         bare = re.sub(r"[^0-9a-z@]", "", token)
-        key = bare if "@" in bare or sum(map(str.isdigit, bare)) >= 8 else token
-        if key in last and last[key] != i - 1:
-            found.append((last[key], i, True))
-        elif key in last:
-            found.append((i - 1, i, True))
-        last[key] = i
-    return found
+        of.append(numbers.setdefault(bare if "@" in bare or sum(map(str.isdigit, bare)) >= 8 else token, len(numbers)))
+    return np.array(of, "i8")
 
 
 def all_spans(text: str, field: SkipChainField) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """The patterns' spans, and these with the ones that the field adds, by kind and start."""
+    """The patterns' spans, and these with the ones that the field adds, by kind and start.
+
+    The field adds a mention only with a label that a pattern gave to another mention of its entity.
+    """
     base = pattern_spans(text)
-    tokens = tokens_of(text)
-    starts = np.array([a for a, _ in tokens])
-    ends = np.array([b for _, b in tokens])
-    given = np.zeros(len(tokens), int)
-    for kind, start, end in base:
-        given[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end, "left")] = LABELS.index(kind)
-    if len(tokens) == 0 or given.all():
+    if not base:
         return base, base
-    labels = field.label(text, tokens, given.tolist())
-    added = [(LABELS[k], *tokens[i]) for i, k in enumerate(labels.tolist()) if k and not given[i]]
+    found, given = mentions(text, base)
+    entity, known = entities(text, found), np.array(given)
+    seen = set(zip(entity[known > 0].tolist(), known[known > 0].tolist()))
+    if not np.isin(entity[known == 0], entity[known > 0]).any():
+        return base, base
+    labels = field.label(text, found, given, entity).tolist()
+    added = [(LABELS[k], *found[i]) for i, k in enumerate(labels) if not given[i] and (entity[i], k) in seen]
     return base, sorted(base + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def learn_field(documents: DataFrame, sample_size: int = 2000) -> SkipChainField:
-    """Fits the field on about ``sample_size`` texts of up to 20,000 characters with a digit or an ``@``."""
-    rows = documents.where("text rlike '[0-9@]' and length(text) <= 20000").select("doc_id", "text")
-    sample = draw_sample(rows, sample_size).orderBy("doc_id", "text")
+def learn_field(documents: DataFrame, sample_size: int = 2000, piece: int = 20_000) -> SkipChainField:
+    """Fits the field on about ``sample_size`` pieces of texts with a digit or an ``@``. A text is one piece, or
+    several of ``piece`` characters, each as likely to be drawn as any other."""
+    at = F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / piece).cast("int"))).alias("at")
+    pieces = documents.where("length(text) > 0").select("doc_id", "text", at).select(
+        F.xxhash64("doc_id", "at").alias("doc_id"), F.substring("text", F.col("at") * piece + 1, F.lit(piece)).alias("text")
+    )
+    sample = draw_sample(pieces.where("text rlike '[0-9@]'"), sample_size).orderBy("doc_id", "text")
     return SkipChainField.fit([r["text"] for r in sample.collect()])
 
 
+def joined(spans: list[tuple[str, int, int]]) -> str:
+    return ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+
+
 def personal_data_in(field: SkipChainField, documents: DataFrame) -> Callable[[str], Column]:
     """A column function: text to a struct of the counts and spans that ``find_personal_data`` describes."""
     shared = share(documents.sparkSession, field)
 
-    def joined(spans: list[tuple[str, int, int]]) -> str:
-        return ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
-
     def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in texts:
             rows = []
@@ -272,14 +289,13 @@ def mask_personal_data(documents: DataFrame, field: SkipChainField) -> DataFrame
 
     All rows and columns stay; ``n_chars`` follows the text. A null text stays null.
     """
-    found = personal_data_in(field, documents)("text")["spans"]
-    packed = documents.select(F.struct(*documents.columns).alias("document"), found.alias("spans"))
+    shared = share(documents.sparkSession, field)
 
+    # One function finds and masks: a second one in the same task would need a Python worker of its own.
     @F.pandas_udf("string")
-    def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([t and mask(t, s) for t, s in zip(texts, spans)], dtype=object)
+    def masked(texts: pd.Series) -> pd.Series:
+        return pd.Series([t and mask(t, joined(all_spans(t, shared.value)[1])) for t in texts], dtype=object)
 
-    text = F.when(F.col("spans") == "", F.col("document.text")).otherwise(masked("document.text", "spans"))
-    done = packed.withColumn("masked", text)
+    done = documents.select(F.struct(*documents.columns).alias("document"), masked("text").alias("masked"))
     replaced = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
     return done.select(*(replaced.get(c, F.col("document")[c]).alias(c) for c in documents.columns))
