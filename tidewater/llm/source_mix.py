@@ -145,18 +145,13 @@ def mix_sources(
 def repeat_documents(documents: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: each document as many times as the mix takes it, with the columns it came with.
 
-    A document taken in part appears with its first words and the white space between them; ``n_chars``
-    follows the text. Documents of which the mix takes nothing, such as those without words, go.
+    Documents are never cut. Of the few that the mix takes in part, one per shard at most, that part becomes
+    a whole copy if it is half of the document or more, and none otherwise. Documents of which nothing is
+    taken, such as those without words, go.
     """
     packed = documents.select(
         "doc_id", "source", count_words(F.col("text")).alias("size"), F.struct(*documents.columns).alias("document")
     )
-    mixed = mix_sources(packed, **settings).where("taken > 0")
-    copy_words = F.expr("transform(sequence(0, (taken - 1) div size), i -> least(size, taken - i * size))")
-    copies = mixed.select("document", "size", F.explode(copy_words).alias("words"))
-    pieces = F.split("document.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(F.col("words") == F.col("size"), F.col("document.text")).otherwise(
-        F.array_join(F.slice(pieces, 1, F.col("words").cast("int")), "")
-    )
-    replaced = {"text": text, "n_chars": F.length(text).cast("long")}
-    return copies.select(*(replaced.get(c, F.col("document")[c]).alias(c) for c in documents.columns))
+    copies = F.expr("(2 * taken + size) div (2 * size)")
+    mixed = mix_sources(packed, **settings).where("taken > 0").select("document", copies.cast("int").alias("copies"))
+    return mixed.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
