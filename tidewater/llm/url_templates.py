@@ -50,21 +50,25 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fits)
 
 
-def segment(path: Column, depth: int) -> Column:
-    """The path's segment at ``depth`` (from 1) with varying parts as wildcards; empty past the end.
+def segments(path: Column) -> Column:
+    """All segments of the path with varying parts as wildcards; slashes at the end don't count.
 
     Numbers, long hexadecimal names and anything with three or more digits become ``*``, and a file
-    ending is kept. Segments below the tree's depth belong to the branch that they hang on.
+    ending is kept.
     """
-    part = F.coalesce(F.get(F.split(path, "/"), F.lit(depth)), F.lit(""))
-    stem = F.regexp_extract(part, r"(?s)^(.*?)(\.[A-Za-z]{1,5})?$", 1)
-    ending = F.regexp_extract(part, r"(?s)^(.*?)(\.[A-Za-z]{1,5})?$", 2)
-    varies = stem.rlike(r"^[0-9]+$|^[0-9a-fA-F-]{16,}$|[0-9].*[0-9].*[0-9]")
-    return F.when(varies, F.concat(F.lit("*"), ending)).otherwise(part)
+
+    def general(part: Column) -> Column:
+        stem = F.regexp_extract(part, r"(?s)^(.*?)(\.[A-Za-z]{1,5})?$", 1)
+        ending = F.regexp_extract(part, r"(?s)^(.*?)(\.[A-Za-z]{1,5})?$", 2)
+        varies = stem.rlike(r"^[0-9]+$|^[0-9a-fA-F-]{16,}$|[0-9].*[0-9].*[0-9]")
+        return F.when(varies, F.concat(F.lit("*"), ending)).otherwise(part)
+
+    parts = F.split(F.regexp_replace(path, r"/+\z", ""), "/", -1)
+    return F.transform(F.slice(parts, F.lit(2), F.size(parts)), general)
 
 
 def judge_by_templates(
-    urls: DataFrame, depth: int = 3, rare: int = 5, confidence: float = 0.05, prior: float = 2.0, reject: float = 0.5
+    urls: DataFrame, rare: int = 5, confidence: float = 0.05, prior: float = 2.0, reject: float = 0.5
 ) -> DataFrame:
     """Adds ``template`` and ``purity``, the smoothed share of blocked URLs, and ``judged``: ``block``
     where the purity is ``reject`` or more, else ``allow``.
@@ -72,7 +76,8 @@ def judge_by_templates(
     ``urls`` has ``host``, ``path`` and ``known`` (``block``, ``allow``, or null to learn nothing from it);
     its other columns are kept, and those with a name of the result are replaced. An empty host is a host.
 
-    * A segment that fewer than ``rare`` URLs share under its parent becomes ``*``.
+    * A segment that fewer than ``rare`` URLs share under its parent becomes ``*``. Where no branch is shared by
+      that many, all further segments are one ``*``, so the tree grows as deep as the URLs have a common form.
     * A branch merges with its siblings unless the share of its URLs that go on below it, or the share of
       its judged URLs that are blocked, differs from theirs by more than chance allows at ``confidence``
       (Hoeffding's bound, as for merging states of automata).
@@ -85,15 +90,15 @@ def judge_by_templates(
     n_blocked = F.sum(F.when(F.col("known") == "block", 1).otherwise(0)).alias("blocked")
     n_known = F.sum(F.when(F.col("known").isNotNull(), 1).otherwise(0)).alias("judged_urls")
     rows = urls.select(
-        F.struct(*kept).alias("row"), "host", "known", *(segment(F.col("path"), d).alias(f"s{d}") for d in range(1, depth + 1))
+        F.struct(*kept).alias("row"), "host", "known", segments(F.coalesce("path", F.lit(""))).alias("segments")
     )
     # One row per distinct generalised path: from here on the work follows these, not the URLs.
-    raw = [f"s{d}" for d in range(1, depth + 1)]
-    tree = rows.groupBy("host", *raw).agg(F.count(F.lit(1)).alias("n"), n_blocked, n_known)
-    tree = tree.select("*", *(F.col(s).alias(f"t{s[1:]}") for s in raw)).checkpoint()
-    for level in range(1, depth + 1):
-        parent, branch = ["host", *(f"t{d}" for d in range(1, level))], f"t{level}"
-        goes_on = F.col(f"t{level + 1}") != "" if level < depth else F.lit(False)
+    tree = rows.groupBy("host", "segments").agg(F.count(F.lit(1)).alias("n"), n_blocked, n_known).checkpoint()
+    names, grows = [], True
+    while grows:
+        level, parent = len(names), ["host", *names]
+        branch, goes_on = f"t{level + 1}", F.size("segments") > level + 1
+        tree = tree.withColumn(branch, F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
         branches = tree.groupBy(*parent, branch).agg(
             F.sum("n").alias("b_n"), F.sum(F.when(goes_on, F.col("n")).otherwise(0)).alias("b_on"),
             F.sum("blocked").alias("b_blocked"), F.sum("judged_urls").alias("b_judged"),
@@ -113,7 +118,10 @@ def judge_by_templates(
         )
         same = [F.col(c) == F.col(f"of_{c}") for c in (*parent, branch)]
         tree = tree.join(merged, same).select(*(c for c in tree.columns if c != branch), F.col("as").alias(branch)).checkpoint()
-    names = [f"t{d}" for d in range(1, depth + 1)]
+        names.append(branch)
+        grows = not tree.where(goes_on).groupBy("host", *names).agg(F.sum("n").alias("n")).where(F.col("n") >= rare).isEmpty()
+    tree = tree.withColumn("rest", F.when(F.size("segments") > len(names), "*").otherwise(""))
+    names.append("rest")
     of_template = tree.groupBy("host", *names).agg(F.sum("blocked").alias("blocked"), F.sum("judged_urls").alias("judged_urls"))
     of_host = tree.groupBy("host").agg(F.sum("blocked").alias("h_blocked"), F.sum("judged_urls").alias("h_judged"))
     of_all = tree.agg(((F.sum("blocked") + prior / 2) / (F.sum("judged_urls") + prior)).alias("share")).first()["share"]
@@ -122,11 +130,11 @@ def judge_by_templates(
         "host", *names, ((F.col("blocked") + prior * host_purity) / (F.col("judged_urls") + prior)).alias("purity")
     )
     decided = tree.join(purity, ["host", *names]).select(
-        F.col("host").alias("of_host"), *(F.col(s).alias(f"of_{s}") for s in raw),
+        F.col("host").alias("of_host"), F.col("segments").alias("of_segments"),
         F.concat(F.col("host"), *(F.when(F.col(t) != "", F.concat(F.lit("/"), t)).otherwise("") for t in names)).alias("template"),
         "purity",
     )
-    match = [F.col(c) == F.col(f"of_{c}") for c in ("host", *raw)]
+    match = [F.col(c) == F.col(f"of_{c}") for c in ("host", "segments")]
     return rows.join(decided, match).select(
         "row.*", "template", "purity", F.when(F.col("purity") >= reject, "block").otherwise("allow").alias("judged")
     )
