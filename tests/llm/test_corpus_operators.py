@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -99,6 +100,16 @@ def test_hosts_paths_rules_and_templates(spark):
     assert judged.count() == len(pages)
 
 
+def test_templates_read_all_segments_of_a_path(spark):
+    """Also where the good and the bad part ways late, and where one path is very long."""
+    pages = [("h", f"/a/b/c/{part}/x/y/{i}", verdict) for i in range(60) for part, verdict in (("bad", "block"), ("good", "allow"))]
+    pages += [("h", "/a/b/c/bad/x/y/9999", None), ("h", "/a/b/c/good/x/y/9999/", None), ("h", "/q" * 3000, None), ("h", None, None)]
+    judged = url_templates.judge_by_templates(spark.createDataFrame(pages, "host string, path string, known string"))
+    rows = [r for r in judged.collect() if r["known"] is None]
+    assert {r["path"][:12]: r["judged"] for r in rows if r["path"] and r["path"][1] == "a"} == {"/a/b/c/bad/x": "block", "/a/b/c/good/": "allow"}
+    assert judged.count() == len(pages) and url_templates.judge_by_templates(judged.limit(0)).count() == 0
+
+
 def test_differing_paragraphs_are_recovered_whatever_their_number(spark):
     def lines(*ranges):
         return "\n".join(f"line {i}" for r in ranges for i in r)
@@ -152,7 +163,12 @@ def test_mix_reaches_targets_within_limits(spark):
     assert mixed.drop_duplicates("source")["target"].sum() == pytest.approx(mixed["size"].sum())
     corpus = source_mix.repeat_documents(docs, shard_rows=100)
     assert corpus.columns == docs.columns
-    assert corpus.agg(F.sum(source_mix.count_words(F.col("text")))).first()[0] == mixed["taken"].sum()
+    # Every document appears whole, as often as the nearest number of copies.
+    whole = {r["doc_id"]: r["text"] for r in docs.collect()}
+    copies = Counter((r["doc_id"], r["text"]) for r in corpus.collect())
+    assert all(text == whole[doc_id] for doc_id, text in copies)
+    expected = {i: int(t / n + 0.5) for i, n, t in zip(mixed["doc_id"], mixed["size"], mixed["taken"]) if n and int(t / n + 0.5)}
+    assert {doc_id: n for (doc_id, _), n in copies.items()} == expected
     assert source_mix.repeat_documents(docs.limit(0)).count() == 0
 
 

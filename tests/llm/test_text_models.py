@@ -31,10 +31,10 @@ def speech(spark):
 def test_languages_by_words_and_by_ngrams_of_unseen_words(spark, speech):
     model = language_id.learn_languages(speech)
     assert model.langs == ["de", "en"]
-    asked = [(1, "the house", None), (2, "HUND und Katzen", None), (3, None, None), (4, "", None), (5, "12 + 3 !", None),
+    asked = [(1, "the house", None), (2, "HUND und Katzen", None), (3, None, None), (4, "", None), (5, "12 + 3 !", None), (7, "½ ² 5", None),
              (6, "the dog " * 60_000, None), (6, "the dog", None)]
     got = language_id.predict_languages(documents(spark, asked), model).collect()
-    assert [r["lang_pred"] for r in sorted(got, key=lambda r: r["doc_id"])] == ["en", "de", "und", "und", "und", "en", "en"]
+    assert [r["lang_pred"] for r in sorted(got, key=lambda r: r["doc_id"])] == ["en", "de", "und", "und", "und", "en", "en", "und"]
     assert all(0 <= r["score"] <= 1 for r in got)
     kept = language_id.keep_known_languages(documents(spark, asked), model)
     assert kept.columns == speech.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 6, 6]
@@ -153,6 +153,29 @@ def test_a_repeated_mention_is_labelled_like_its_first():
     assert [k for k, _, _ in base] == ["phone"] and [k for k, _, _ in spans] == ["phone", "phone"]
 
 
+HARMLESS = [
+    f"{before} {number} {after}"
+    for number in ("2019", "101", "10:30", "3.14", "1,250", "007", "12/24", "1999-2003", "5551234", "v2.10.3")
+    for before, after in (("The year", "was warm."), ("Room", "is closed."), ("At", "the train left."), ("in", "there were many."), ("They sold", "of them, then"))
+]
+
+
+def test_harmless_numbers_get_no_label():
+    """Alone, and in one text with contact data whose parts are numbers as well."""
+    field = personal_data.SkipChainField.fit([PRIVATE, *HARMLESS[::3], PRIVATE + " " + " ".join(HARMLESS[:9])])
+    assert len(HARMLESS) == 50
+    for text in [*HARMLESS, " ".join(HARMLESS), PRIVATE + " In 4111 the 555 and 7788 rode 10.0 miles, twice. " + " ".join(HARMLESS)]:
+        base, spans = personal_data.all_spans(text, field)
+        assert spans == sorted(base, key=lambda s: (personal_data.KINDS.index(s[0]), s[1]))
+
+
+def test_all_mentions_of_an_entity_are_found_however_many_and_far_apart():
+    text = "Call +1 (555) 010-7788. " + "Then 1-555-010-7788, and 12 others. " * 40 + "word " * 5000 + "Or 15550107788!"
+    field = personal_data.SkipChainField.fit([PRIVATE + " " + h for h in HARMLESS] + HARMLESS)
+    _, spans = personal_data.all_spans(text, field)
+    assert [k for k, _, _ in spans] == ["phone"] * 42
+
+
 def test_masking_keeps_rows_and_columns(spark):
     rows = documents(spark, [(1, PRIVATE, "en"), (2, None, "en"), (3, "", None), (4, "clean text 42", "en"), (4, "1" * 50_000, "en")])
     field = personal_data.learn_field(rows)

@@ -73,7 +73,8 @@ class LanguageModel:
     def judge(self, text: str | None) -> tuple[str, float]:
         """The language and its probability among the learned ones."""
         words = WORDS.findall(text.lower()) if text else []
-        if not words or not self.langs:
+        # The expression takes signs such as fractions for letters.
+        if not self.langs or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.langs))
         for start in range(0, len(words), CHUNK):

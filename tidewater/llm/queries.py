@@ -91,7 +91,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     documents = read_table(spark, root, "documents")
     held_out = language_id.fold(F.col("doc_id"), 4) == 2
     labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    network = toxicity.learn_toxicity(documents.where(~held_out).join(labels, "doc_id"))
+    network = toxicity.learn_toxicity(documents.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(network, documents)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
