@@ -3,7 +3,7 @@
 import pytest
 
 from tests.sqlcheck import assert_matches_sql, duck
-from tidewater.plans import catalog, customers, formats, ingestion, inventory, logs, ratings, sensors, words
+from tidewater.plans import catalog, customers, deliveries, formats, ingestion, inventory, logs, ratings, sensors, words
 
 # Each job and the SQL that states its result.
 JOBS = [
@@ -64,6 +64,8 @@ JOBS = [
     (ratings.related_titles, ratings.RELATED_TITLES_SQL),
     (logs.access_sessions, logs.SESSIONS_SQL),
     (logs.access_late_lines, logs.LATE_LINES_SQL),
+    (logs.access_page_flows, logs.PAGE_FLOWS_SQL),
+    (deliveries.missing_deliveries, deliveries.MISSING_DELIVERIES_SQL),
     (customers.customer_versions_with_late_day, customers.CUSTOMER_HISTORY_SQL),
     (sensors.temperature_drift, sensors.TEMPERATURE_DRIFT_SQL),
 ]

@@ -173,3 +173,17 @@ def test_the_best_setting_is_chosen_on_ratings_no_model_saw(spark, tmp_path):
     kept = recommend.kept_model(model, f"{tmp_path}/model")
     assert sorted(map(str, ALSModel.load(f"{tmp_path}/model").userFactors.collect())) == sorted(map(str, model.userFactors.collect()))
     assert kept.rank == 2
+
+
+def test_features_of_new_users_solve_the_least_squares_problem(spark):
+    import numpy as np
+
+    rows = [(u, i, float((u * i) % 5) - 2) for u in range(20) for i in range(15) if (u + i) % 3]
+    model = recommend.train_als(spark.createDataFrame(rows, "user int, item int, rating double"), rank=3)
+    new = [(99, i, 1.5 - i % 4) for i in range(6)] + [(99, 2, -1.0), (99, 777, 2.0), (98, 777, 1.0)]
+    got = recommend.fold_in_users(model, spark.createDataFrame(new, "user int, item int, rating double"), k=4).collect()
+    items = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    held = np.array([items[i] for _, i, _ in new[:7]])
+    x = np.linalg.solve(held.T @ held + 0.01 * 7 * np.eye(3), held.T @ np.array([r for _, _, r in new[:7]]))
+    assert [r["id"] for r in got] == [99] and got[0]["features"] == pytest.approx(x, abs=1e-5)
+    assert got[0]["recommended"] == sorted(items, key=lambda i: -items[i] @ x)[:4]

@@ -11,7 +11,7 @@ Filters on parsed columns come after the de-duplication, so they run where the p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import access_log as AL
@@ -228,6 +228,55 @@ def sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return _joined_visits(within_days, ["ip"], gap_minutes * 60).select("ip", "started_at", "ended_at", "requests", "total_bytes")
 
 
+def page_of(request: Column) -> Column:
+    """What stands between the first and the last space of a request line, up to the first ``?``; null with
+    fewer than two spaces."""
+    between = r"(?s)^[^ ]* (.*) [^ ]*\z"
+    return F.when(request.rlike(between), F.regexp_replace(F.regexp_extract(request, between, 1), r"(?s)\?.*", ""))
+
+
+def page_flows(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """How often each page leads to each next page of the same visit: ``from_page, to_page, steps, clients,
+    share``. Null leads to the first page of a visit, and the last page leads to null.
+
+    Visits are those of ``sessions``; requests of one second are ordered by server, file and line. Steps are
+    found within each client's hours first, so that no task holds all requests of a busy client. What remains
+    of an hour are the first and last page of its parts, and these are joined across hours.
+    """
+    parsed = _parsed(lines, ("ip", "time", "request")).select(
+        *LINE_KEY, "ip", page_of(F.col("request")).alias("page"), F.when(F.col("matched"), AL.request_time(F.col("time"))).alias("ts")
+    )
+    hits = _one_per_line(parsed).where(F.col("ts").isNotNull()).withColumn("hour", F.floor(F.unix_seconds("ts") / 3600))
+    gap = gap_minutes * 60
+    order = ["ts", *LINE_KEY]
+    in_hour = Window.partitionBy("ip", "hour").orderBy(*order)
+    pause = F.unix_seconds("ts") - F.unix_seconds(F.lag("ts").over(in_hour))
+    parts = hits.withColumn("opens", F.when(pause < gap, 0).otherwise(1)).withColumn("part", F.sum("opens").over(in_hour)).checkpoint()
+    paged = parts.where(F.col("page").isNotNull())
+    in_part = Window.partitionBy("ip", "hour", "part").orderBy(*order)
+    inside = paged.select("ip", F.col("page").alias("from_page"), F.lead("page").over(in_part).alias("to_page")).where(F.col("to_page").isNotNull())
+
+    place = F.when(F.col("page").isNotNull(), F.struct(*order))
+    spans = parts.groupBy("ip", "hour", "part").agg(
+        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
+        F.min_by("page", place).alias("first_page"), F.max_by("page", place).alias("last_page"),
+    )
+    of_client = Window.partitionBy("ip").orderBy("started_at")
+    pause = F.unix_seconds("started_at") - F.unix_seconds(F.lag("ended_at").over(of_client))
+    visits = spans.withColumn("opens", F.when(pause < gap, 0).otherwise(1)).withColumn("visit", F.sum("opens").over(of_client))
+    visits = visits.where(F.col("first_page").isNotNull())
+    of_visit = Window.partitionBy("ip", "visit").orderBy("started_at")
+    ends = visits.select(
+        "ip", "first_page", F.lag("last_page").over(of_visit).alias("before"), "last_page", F.lead("last_page").over(of_visit).alias("after")
+    )
+    entered = ends.select("ip", F.col("before").alias("from_page"), F.col("first_page").alias("to_page"))
+    left = ends.where(F.col("after").isNull()).select("ip", F.col("last_page").alias("from_page"), F.lit(None).cast("string").alias("to_page"))
+
+    steps = inside.unionByName(entered).unionByName(left).groupBy("from_page", "to_page", "ip").agg(F.count(F.lit(1)).alias("n"))
+    flows = steps.groupBy("from_page", "to_page").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("clients"))
+    return flows.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("from_page")))
+
+
 def late_lines(lines: DataFrame, offset_hours: int = 14) -> DataFrame:
     """Per (server, log_file): lines with a request time, and those among them from before the file's day.
 

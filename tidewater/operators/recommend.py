@@ -10,6 +10,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +96,34 @@ def compare_settings(ratings: DataFrame, held_out: Column, settings: Sequence[tu
     return ratings.sparkSession.createDataFrame([(*r, r is best) for r in rows], schema)
 
 
+def fold_in_users(model: ALSModel, ratings: DataFrame, k: int = 10, reg_param: float = REG_PARAM) -> DataFrame:
+    """Features and ``k`` best items of users whom the model has not seen: ``id, features, recommended``.
+
+    With the items' features left as they are, a user's features are the solution of the least-squares
+    problem that fitting solves for each user in turn. Ratings of items unknown to the model are ignored, and
+    users without others have no row.
+
+    Ratings are first added up per user and item, so a user has at most as many rows as there are items. Every
+    task holds the features of all items, which are a catalogue and don't grow with the ratings.
+    """
+    items = model.itemFactors.toPandas().sort_values("id")
+    ids = items["id"].to_numpy("i8")
+    rank = model.rank
+    factors = np.array(items["features"].tolist(), "f8").reshape(len(ids), rank)
+
+    def solve(own: pd.DataFrame) -> pd.DataFrame:
+        at = np.searchsorted(ids, own["item"])
+        held, n = factors[at], own["n"].to_numpy("f8")
+        left = (held * n[:, None]).T @ held + reg_param * n.sum() * np.eye(rank)
+        features = np.linalg.solve(left, held.T @ own["total"].to_numpy("f8"))
+        best = np.argsort(-(factors @ features), kind="stable")[:k]
+        return pd.DataFrame({"id": own["user"].iloc[:1], "features": [features.astype("f4")], "recommended": [ids[best]]})
+
+    known = ratings.join(model.itemFactors.select(F.col("id").alias("item")), "item", "left_semi")
+    summed = known.groupBy("user", "item").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    return summed.groupBy("user").applyInPandas(solve, "id int, features array<float>, recommended array<int>")
+
+
 def factor_table(model: ALSModel) -> DataFrame:
     """The fitted factors: ``kind`` ('user' or 'item'), ``id``, ``features`` (rank floats)."""
     users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("int").alias("id"), "features")

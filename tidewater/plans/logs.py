@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import access_logs
-from tidewater.session import new_work_dir
+from tidewater.session import new_work_dir, work_root
 from tidewater.sources.landed import read_table
 from tidewater.sources.sinks import write_text
 
@@ -62,6 +62,12 @@ def access_sessions(spark: SparkSession, root: str) -> DataFrame:
     return access_logs.sessions(_lines(spark, root))
 
 
+def access_page_flows(spark: SparkSession, root: str) -> DataFrame:
+    """How visitors move through the site: how often each page leads to each other within a visit."""
+    work_root(spark)
+    return access_logs.page_flows(_lines(spark, root))
+
+
 def access_late_lines(spark: SparkSession, root: str) -> DataFrame:
     """Per server and log file: lines with a request time, and those from before the file's day."""
     return access_logs.late_lines(_lines(spark, root))
@@ -132,6 +138,25 @@ SESSIONS_SQL = PARSED_LINES_SQL + """
 SELECT ip, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS requests, CAST(sum(b) AS BIGINT) AS total_bytes
 FROM numbered GROUP BY ip, visit
 """
+PAGE_FLOWS_SQL = PARSED_LINES_SQL + r"""
+, walked AS (
+    SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+    FROM timed WHERE ts IS NOT NULL
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY ts RANGE UNBOUNDED PRECEDING) AS visit FROM walked
+), paged AS (
+    SELECT ip, visit, ts, server, log_file, line_no,
+        regexp_replace(regexp_extract(request, '^[^ ]* (.*) [^ ]*$', 1, 's'), '\?.*', '', 's') AS page
+    FROM numbered WHERE regexp_matches(request, '^[^ ]* (.*) [^ ]*$', 's')
+), steps AS (
+    SELECT ip, page AS from_page, lead(page) OVER w AS to_page FROM paged WINDOW w AS (PARTITION BY ip, visit ORDER BY ts, server, log_file, line_no)
+    UNION ALL
+    SELECT ip, NULL, page FROM paged QUALIFY row_number() OVER (PARTITION BY ip, visit ORDER BY ts, server, log_file, line_no) = 1
+), counted AS (
+    SELECT from_page, to_page, count(*) AS steps, count(DISTINCT ip) AS clients FROM steps GROUP BY ALL
+)
+SELECT *, steps / sum(steps) OVER (PARTITION BY from_page) AS share FROM counted
+"""
 LATE_LINES_SQL = PARSED_LINES_SQL + """
 SELECT p.server, p.log_file, count(t.ts) AS dated_lines,
     CASE WHEN any_value(day) IS NOT NULL THEN count(*) FILTER (WHERE t.ts < CAST(day AS TIMESTAMPTZ) - INTERVAL 14 HOUR) END AS late_lines

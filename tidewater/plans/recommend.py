@@ -43,6 +43,20 @@ def als_top10_with_titles(spark: SparkSession, root: str, seed: int = recommend.
     return recommend.recommend_top_k(fitted_model(spark, root, seed, model_dir), 10, read_table(spark, root, "titles"))
 
 
+def als_for_new_users(spark: SparkSession, root: str, new_users: str = "user % 10 = 0") -> DataFrame:
+    """Recommend to users who came after the model was fitted, from their ratings and the kept model.
+
+    The model is fitted to the ratings of all others and kept. Returns its features of users and items, and
+    for every new user the features found without fitting again and the ten best items.
+    """
+    ratings = valid_ratings(spark, root)
+    target = f"{new_work_dir(spark, 'recommender')}/model"
+    model = recommend.kept_model(recommend.train_als(ratings.where(f"not ({new_users})")), target)
+    fitted = recommend.factor_table(model).withColumn("recommended", F.lit(None).cast("array<int>"))
+    new = recommend.fold_in_users(model, ratings.where(new_users))
+    return fitted.unionByName(new.withColumn("kind", F.lit("new_user")))
+
+
 def als_model_choice(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Compare four settings of the recommender by their error on a fifth of the ratings, which no model saw,
     and keep the best setting's model, fitted again to all ratings, in ``model`` under ``out_dir``."""
