@@ -23,16 +23,14 @@ def as_variant(line: Column) -> Column:
     """The line as VARIANT; SQL NULL unless the whole line is one valid JSON value.
 
     Spark's parser stops after the first value and takes no notice of what follows it. The line is therefore
-    parsed as a field of an object that ends with a digest of the line: text behind the value then breaks that
-    object or adds fields to it. An object that repeats a key has no certain meaning and is not valid.
+    parsed as the first element of an array whose second is a digest of the line: text behind the value then
+    breaks the array or moves the digest. An object that repeats a key has no certain meaning and is not valid.
     """
     digest = F.xxhash64(line)
-    whole = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":'), digest.cast("string"), F.lit("}")))
+    whole = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), digest.cast("string"), F.lit("]")))
 
     def checked(v: Column) -> Column:
-        fields = F.variant_get(v, "$", "map<string,variant>")
-        one = (F.size(fields) == 2) & (F.try_variant_get(v, "$.end", "bigint") == digest)
-        return F.when(one, F.variant_get(v, "$.line", "variant"))
+        return F.when(F.try_variant_get(v, "$[1]", "bigint") == digest, F.variant_get(v, "$[0]", "variant"))
 
     # As an element of an array the line is parsed once for all tests.
     return F.transform(F.array(whole), checked)[0]
