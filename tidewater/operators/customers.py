@@ -9,12 +9,16 @@ feed the full-refresh load, the keyed upsert of each customer's newest record an
 from __future__ import annotations
 
 import fnmatch
+import json
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import json_records as J
+from tidewater.operators.components import smallest_reachable
 from tidewater.operators.contracts import CUSTOMER_CONTRACT, Contract, ContractError
 from tidewater.session import work_root
 from tidewater.sources.landed import distinct_lines
@@ -251,6 +255,98 @@ def conform_customers(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     return newest.select("username", *(f"r.{c}" for c in columns))
 
 
+def customer_groups(customers: DataFrame) -> DataFrame:
+    """The group of every customer, where customers who hold an account in common belong together, directly or
+    through others: ``username, group_id, members, accounts``.
+
+    ``customers`` has one row per ``username`` with its ``accounts`` array. ``group_id`` is the smallest username
+    of the group, ``members`` its customers and ``accounts`` the distinct accounts that they hold. A customer
+    without accounts (null or empty) is a group of one with 0 accounts.
+
+    Each account links its holders to the smallest username among them, so an account gives no more links than
+    it has holders, and nothing is gathered per account or per group.
+    """
+    work_root(customers.sparkSession)
+    held = customers.select("username", F.explode(F.array_distinct("accounts")).alias("account")).where("account is not null")
+    accounts = held.groupBy("account").agg(F.min("username").alias("first_holder"), F.count(F.lit(1)).alias("holders")).checkpoint()
+    links = held.join(accounts.where("holders > 1"), "account").select(F.col("first_holder").alias("a"), F.col("username").alias("b"))
+    nodes = customers.select(F.col("username").alias("node"), F.col("username").alias("name"))
+    grouped = smallest_reachable(nodes, links).toDF("username", "group_id").checkpoint()
+    members = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("members"))
+    of_group = accounts.join(grouped, F.col("first_holder") == F.col("username")).groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts"))
+    return grouped.join(members, "group_id").join(of_group, "group_id", "left").select(
+        "username", "group_id", "members", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts")
+    )
+
+
+def username_of(value: Column) -> Column:
+    """The username of a line as the customers table shows it; null when the line is not one JSON object."""
+    username = J.parse_records(value, T.StructType([CUSTOMER_CONTRACT.schema()["username"]]), ["username"])["username"]
+    return F.when(J.is_object(J.as_variant(value)), username)
+
+
+def without_customers(exports: DataFrame, usernames: DataFrame) -> DataFrame:
+    """The distinct lines of all exports, matching the load glob or not, without those of the customers in
+    ``usernames`` (column ``username``, compared exactly).
+
+    Blank lines stay. Any other line without a username goes too, since nobody can tell whose data it holds.
+    """
+    lines = distinct_lines(exports, LINE_KEY)
+    blank = F.col("value").rlike(r"^\s*$")
+    named = lines.select("*", F.when(~blank, username_of(F.col("value"))).alias("_username"))
+    known = named.where(blank | F.col("_username").isNotNull())
+    return known.join(usernames.select(F.col("username").alias("_username")), "_username", "left_anti").select(*exports.columns)
+
+
+def field_profile(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
+    """Every field of the records in the matching files with its JSON types: ``field, json_type, lines,
+    first_date, last_date``.
+
+    A field is the path of a value: its keys from the outside in, each after ``/``, with ``~`` in a key written
+    ``~0`` and ``/`` written ``~1``. All elements of an array share the path of the array plus ``/[]``. ``lines``
+    counts the records that hold the field with that type, and the dates are their first and last export date, or
+    null where no file has a date in its name. Lines that are not one JSON object do not count; of a key that an
+    object repeats, the last value does.
+
+    Records nest to any depth, for which Spark's functions have no form, so a Python function opens each record
+    once. It adds up its batch, and only those counts are shuffled.
+    """
+
+    def count(batches):
+        names = {str: "string", bool: "boolean", float: "number", type(None): "null", dict: "object", list: "array"}
+
+        def refuse(constant):
+            raise ValueError(f"{constant} is not JSON")
+
+        def kinds(text):
+            try:
+                record = json.loads(text, parse_int=float, parse_constant=refuse)
+            except (ValueError, RecursionError):
+                return set()
+            found, open_values = set(), [("", record)] if isinstance(record, dict) else []
+            while open_values:
+                path, value = open_values.pop()
+                if isinstance(value, dict):
+                    inner = [(path + "/" + key.replace("~", "~0").replace("/", "~1"), v) for key, v in value.items()]
+                else:
+                    inner = [(path + "/[]", v) for v in value]
+                found.update((p, names[type(v)]) for p, v in inner)
+                open_values += [(p, v) for p, v in inner if isinstance(v, (dict, list))]
+            return found
+
+        for batch in batches:
+            counts = Counter((*kind, day) for day, text in zip(batch["day"], batch["value"]) for kind in kinds(text))
+            # Half of a surrogate pair, which an escape can spell, has no UTF-8 form.
+            rows = [(path.encode("utf-8", "replace").decode(), kind, day, n) for (path, kind, day), n in counts.items()]
+            yield pd.DataFrame(rows, columns=["field", "json_type", "day", "n"])
+
+    lines = matching_lines(exports, glob).select(export_date(F.col("export_file")).alias("day"), "value")
+    counted = lines.mapInPandas(count, "field string, json_type string, day date, n long")
+    return counted.groupBy("field", "json_type").agg(
+        F.sum("n").alias("lines"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    )
+
+
 def export_file_stats(exports: DataFrame, glob: str = EXPORT_GLOB) -> DataFrame:
     """Per landed export file, matching the glob or not: distinct lines, blank, ok and bad lines, and
     the file's latest landing time."""

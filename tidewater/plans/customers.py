@@ -159,6 +159,30 @@ def typed_customers(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(target)
 
 
+def linked_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer's group: those who share accounts, directly or through others, such as a household or a fraud ring."""
+    return customers.customer_groups(typed_customers(spark, root))
+
+
+def export_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields of which JSON types the exports carry, and since when, to notice a changed source early."""
+    return customers.field_profile(_exports(spark, root))
+
+
+def erase_customers(spark: SparkSession, exports: DataFrame, usernames: DataFrame, run: IngestionRun, out_dir: str | None = None) -> DataFrame:
+    """Erase the customers in ``usernames`` from the landed ``exports`` and from the customers table of ``run``.
+
+    Writes the cleaned exports to a new folder, publishes the table from them, and then deletes the versions of
+    the table that ``run`` published before. Versions of earlier runs and the raw exports stay, for their owner to
+    delete. Returns the cleaned exports; erasing the same customers from them again changes nothing.
+    """
+    target = out_dir or f"{new_work_dir(spark, 'customers-erased')}/exports"
+    write_format(customers.without_customers(exports, usernames), target, "parquet")
+    cleaned = spark.read.parquet(target)
+    run.replace("customers", CUSTOMERS_TARGET, lambda: customers.load_customers(spark, cleaned), CUSTOMER_CONTRACT)
+    return cleaned
+
+
 # Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for these jobs.
 CUSTOMER_LINES_SQL = r"""
 WITH lines AS (

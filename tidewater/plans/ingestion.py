@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+import warnings
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -135,6 +136,8 @@ class IngestionRun:
     marker_root: str
     published: dict[str, tuple[str, Contract | None]] = field(default_factory=dict)
     _marker_table_ready: bool = False
+    # The folders of the table versions that this object itself has written, by table.
+    _written: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
     def fresh(cls, spark: SparkSession, run_id: str | None = None) -> IngestionRun:
@@ -159,8 +162,9 @@ class IngestionRun:
         return self.spark.read.schema(MARKER_SCHEMA).parquet(path)
 
     def marker(self, table: str) -> Row | None:
-        """This run's marker row for ``table``, if it has one; other read errors propagate."""
-        return self._markers().where((F.col("run_id") == self.run_id) & (F.col("table_name") == table)).first()
+        """This run's newest marker row for ``table``, if it has one; other read errors propagate."""
+        of_table = self._markers().where((F.col("run_id") == self.run_id) & (F.col("table_name") == table))
+        return of_table.orderBy(F.desc("written_at")).first()
 
     def is_done(self, table: str) -> bool:
         return self.marker(table) is not None
@@ -181,14 +185,33 @@ class IngestionRun:
                 point_table(self.spark, done["target_table"], done["version_path"])
             self.published[table] = (done["target_table"], contract)
             return "skipped"
-        df = load()
+        self._publish(table, target, load(), contract)
+        return "loaded"
+
+    def replace(self, table: str, target: str, load: Callable[[], DataFrame], contract: Contract | None = None) -> None:
+        """Publish ``table`` anew, finished or not, and delete the versions that this object wrote before.
+
+        Other versions of the table in the warehouse stay, and a warning names them.
+        """
+        fs = self.spark._jvm.org.apache.hadoop.fs
+        self._publish(table, target, load(), contract)
+        *outdated, current = self._written[table]
+        folder = fs.Path(f"{self.warehouse.rstrip('/')}/{target}")
+        files = folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        for version in outdated:
+            files.delete(fs.Path(version), True)
+        self._written[table] = [current]
+        if left := sorted({status.getPath().getName() for status in files.listStatus(folder)} - {fs.Path(current).getName()}):
+            warnings.warn(f"older versions of {target} are left in {folder}: {', '.join(left)}", stacklevel=2)
+
+    def _publish(self, table: str, target: str, df: DataFrame, contract: Contract | None) -> None:
         if contract is not None:
             df = check_contract(df, contract)
         counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         path = publish_table(self.spark, df.observe(counter, F.count(F.lit(1)).alias("rows")), target, self.warehouse)
         self.published[table] = (target, contract)
+        self._written.setdefault(table, []).append(path)
         self._write_marker(table, target, int(counter.get["rows"]), path)
-        return "loaded"
 
     def ingest_version(self, table: str, target: str, version: Callable[[], tuple[str, int]]) -> str:
         """As ``ingest``, for a checked version of the table that is already written: its path and rows."""
