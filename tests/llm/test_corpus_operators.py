@@ -12,7 +12,8 @@ import tokenizers
 import xxhash
 from pyspark.sql import functions as F
 
-from tidewater.llm import ball_tree_search, components, paragraph_sketch, rank_array_bpe, simhash_groups, source_mix, url_templates
+from tidewater.llm import ball_tree_search, paragraph_sketch, rank_array_bpe, simhash_groups, source_mix, url_templates
+from tidewater.operators import components
 
 
 def smallest_of_groups(items, linked):
@@ -74,7 +75,7 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     odd = [(900, None), (901, [float("nan")] * 6), (902, [None, 1.0]), (903, [float("inf")]), (904, [])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     vectors = table.select("vec_id", ball_tree_search.integer_vector(F.col("embedding")).alias("vector"))
-    got = ball_tree_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), shard_size=150, block_size=5)
+    got = ball_tree_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), shard_size=150)
     held = {i: np.floor(256 * np.float32(v).astype("f8")).astype(int) for i, v in rows} | {904: np.zeros(6, int)}
     expected = set()
     for q in (i for i in held if i % 50 == 0):
@@ -84,6 +85,26 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert ball_tree_search.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_top_k_over_many_balls_with_a_crowded_one(spark):
+    """Vectors in far clusters, a third of them equal, so their ball takes several shards."""
+    draw = np.random.default_rng(6)
+    centres = draw.integers(-900, 900, (12, 8))
+    held = {i: centres[i % 12] + draw.integers(-40, 40, 8) for i in range(2000)} | {i: centres[0] for i in range(2000, 3000)}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in held.items()], "vec_id long, vector array<long>")
+    queries = table.where("vec_id % 50 = 0")
+    rows, ids = np.array(list(held.values())), np.array(list(held))
+    expected = set()
+    for q in ids[ids % 50 == 0].tolist():
+        scores = rows @ held[q]
+        order = [i for i in np.lexsort((ids, -scores)) if ids[i] != q][:5]
+        expected |= {(q, rank + 1, int(ids[i]), int(scores[i])) for rank, i in enumerate(order)}
+    assert {tuple(r) for r in ball_tree_search.top_k(table, queries, shard_size=100).collect()} == expected
+    few = ball_tree_search.top_k(table.where("vec_id < 3"), queries, shard_size=1)
+    assert few.where("query_id > 0").groupBy("query_id").count().where("count != 3").isEmpty()
+    assert few.where("query_id = 0").count() == 2
+    assert ball_tree_search.top_k(table.limit(0), queries).count() == ball_tree_search.top_k(table, queries.limit(0)).count() == 0
+
+
 def test_hosts_paths_rules_and_templates(spark):
     urls = [(1, "HTTP://A.Example.ORG/x?q"), (2, None), (3, "no scheme"), (4, "http://é.com"), (5, "s://h?x/y"), (6, "a://b://c/d#e")]
     table = spark.createDataFrame(urls, "page_id long, url string")
