@@ -105,3 +105,37 @@ def test_rerunning_the_manifests_skips_what_finished(spark, data_root, scratch):
             assert second[key] == "skipped"
         else:
             assert second[key] == outcome
+
+
+def test_runs_are_executed_together(spark, scratch):
+    """More runs take no more Spark jobs; each stops at its first failure, and a resumed run finds its markers."""
+    from tidewater.plans.ingestion import execute_runs
+
+    def execute(n_runs):
+        root = f"{scratch}/{n_runs}"
+        names = [["ratings", "gone", "access"], ["access", "ratings"], ["ratings", "unknown"]]
+        manifest = [(f"r{i}", line, name) for i in range(n_runs) for line, name in enumerate(names[i % 3], 1)]
+        registry = [("ratings", "text", "ratings-*", "it.ratings"), ("gone", "text", "gone-*", "it.gone"), ("access", "text", "access-*", "it.access")]
+        tables = {
+            "manifest_lines": spark.createDataFrame(manifest, "run_id string, line_no int, value string"),
+            "done_markers": spark.createDataFrame([], "marker_path string, run_id string, table_name string, marker_rows long"),
+            "dataset_registry": spark.createDataFrame(registry, "table_name string, source_format string, source_glob string, target_table string"),
+            "customer_exports": spark.createDataFrame([], "export_file string, line_no int, value string"),
+            "hvac_lines": spark.createDataFrame([], "source_file string, line_no int, value string"),
+            "rating_lines": spark.createDataFrame([("ratings-1", 1, "a")], "source_file string, line_no int, value string"),
+            "access_lines": spark.createDataFrame([("access-1", 1, "b")], "log_file string, line_no int, value string"),
+        }
+        for name, table in tables.items():
+            table.write.parquet(f"{root}/{name}.parquet")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+        before = max(jobs())
+        rows = execute_runs(spark, root, f"{root}/wh", f"{root}/mk").collect()
+        return max(jobs()) - before, {(r["run_id"], r["line_no"]): r["outcome"] for r in rows}
+
+    few, _ = execute(3)
+    many, outcomes = execute(60)
+    assert many <= few + 5
+    expected = [["loaded", "failed", "not_run"], ["loaded", "loaded"], ["rejected", "rejected"]]
+    assert outcomes == {(f"r{i}", line): o for i in range(60) for line, o in enumerate(expected[i % 3], 1)}
+    resumed = IngestionRun(spark, "r0", f"{scratch}/60/wh", f"{scratch}/60/mk")
+    assert resumed.is_done("ratings") and not resumed.is_done("gone") and not resumed.is_done("access")

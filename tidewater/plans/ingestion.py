@@ -1,4 +1,4 @@
-"""Manifest-driven ingestion: publish landed datasets as tables, one run at a time, with done markers.
+"""Manifest-driven ingestion: publish landed datasets as tables, with done markers.
 
 A run loads the tables of its manifest in order. Each load reads the landed files of the dataset,
 checks its record contract, publishes the table (a failed write leaves the old version readable) and
@@ -9,17 +9,14 @@ earlier markers stay.
 
 from __future__ import annotations
 
-import threading
 import uuid
 import warnings
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
-from functools import partial
-from itertools import groupby, islice
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +68,8 @@ MARKER_SCHEMA = T.StructType(
         T.StructField("version_path", T.StringType()),
     ]
 )
+# Begins the names of the marker table's folders that hold the markers of many runs.
+JOINT_MARKERS = "runs-"
 
 
 def read_registry(spark: SparkSession, root: str) -> dict[str, DatasetSpec]:
@@ -152,14 +151,15 @@ class IngestionRun:
         """The marker table: one row per finished (run, table), appended after each table's data.
 
         Each run appends to its own folder of the table, so concurrent runs never share a write
-        location. Appending zero rows creates the folder on first use, so reading it never fails for
-        want of a folder and a missing marker is simply a missing row.
+        location; markers of runs that were executed together are read too. Appending zero rows creates
+        the folder on first use, so reading it never fails for want of a folder and a missing marker is
+        simply a missing row.
         """
         path = self._marker_folder()
         if not self._marker_table_ready:
             self.spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").parquet(path)
             self._marker_table_ready = True
-        return self.spark.read.schema(MARKER_SCHEMA).parquet(path)
+        return self.spark.read.schema(MARKER_SCHEMA).parquet(f"{self.marker_root}/markers/{{run={self.run_id},{JOINT_MARKERS}*}}")
 
     def marker(self, table: str) -> Row | None:
         """This run's newest marker row for ``table``, if it has one; other read errors propagate."""
@@ -213,16 +213,6 @@ class IngestionRun:
         self._written.setdefault(table, []).append(path)
         self._write_marker(table, target, int(counter.get["rows"]), path)
 
-    def ingest_version(self, table: str, target: str, version: Callable[[], tuple[str, int]]) -> str:
-        """As ``ingest``, for a checked version of the table that is already written: its path and rows."""
-        if self.is_done(table):
-            return "skipped"
-        path, rows = version()
-        point_table(self.spark, target, path)
-        self.published[table] = (target, None)
-        self._write_marker(table, target, rows, path)
-        return "loaded"
-
     def reuse(self, table: str, recompute: Callable[[], DataFrame] | None = None) -> DataFrame:
         """Serve ``table`` from its published copy once this run has written it, re-checking the contract
         on read; otherwise recompute it, or fail when no recipe is given. A table from an earlier
@@ -263,62 +253,73 @@ def execute_runs(
     root: str,
     warehouse: str | None = None,
     marker_root: str | None = None,
-    concurrent_runs: int = 4,
+    concurrent_loads: int = 4,
 ) -> DataFrame:
     """Execute every run's manifest and return what happened to each entry.
 
-    Within a run, tables load one at a time in manifest order and the first failure stops the run.
-    Runs are independent (each has its own markers), so ``concurrent_runs`` of them run at once as
-    concurrent Spark jobs; the driver only sequences them and holds no more manifests than that. Each
-    dataset is read, checked and written once, and every run that loads it points its table at that
-    version, so the data written does not grow with the number of runs. Results go to a table.
+    Within a run, tables load one at a time in manifest order and the first failure stops the run. All runs
+    go forward together: a step loads the datasets that some run needs next, ``concurrent_loads`` at once,
+    and then appends the markers of all entries that are finished by that. Each dataset is read, checked and
+    written once, and serves every run that loads it. So there are no more steps than registered datasets,
+    however many runs there are, and manifests and markers stay in Spark. Results go to a table.
     """
     base = new_work_dir(spark, "manifest-runs")
     warehouse = warehouse or f"{base}/warehouse"
     marker_root = marker_root or f"{base}/markers"
     specs = read_registry(spark, root)
-    versions: dict[str, tuple[str, int]] = {}
+    # Runs that are executed together share a folder of the marker table, which no other execution writes to.
+    markers = f"{marker_root}/markers/{JOINT_MARKERS}{uuid.uuid4().hex}"
+    spark.createDataFrame([], MARKER_SCHEMA).write.parquet(markers)
+    finished = (
+        spark.read.schema(MARKER_SCHEMA).parquet(f"{marker_root}/markers/*")
+        .select("run_id", "table_name").distinct().withColumn("finished", F.lit(True))
+    )
+    to_load = (F.col("status") == "load") & F.col("finished").isNull()
+    planned = plan_runs(spark, root).join(finished, ["run_id", "table_name"], "left").withColumn("to_load", to_load)
+    entries = spark.read.parquet(write_format(planned, f"{base}/entries"))
+    until_here = Window.partitionBy("run_id").orderBy("line_no")
+    loaded: dict[str, tuple[str, int]] = {}
     failed: dict[str, str] = {}
-    locks = {name: threading.Lock() for name in specs}
-
-    def version(name: str) -> tuple[str, int]:
-        with locks[name]:
-            if name in failed:
-                raise SourceNotFound(failed[name])
-            if name not in versions:
-                try:
-                    path = write_format(load_dataset(spark, root, specs[name]), f"{base}/versions/{name}")
-                    versions[name] = path, spark.read.parquet(path).count()
-                except Exception as err:
-                    failed[name] = str(err).splitlines()[0]
-                    raise
-            return versions[name]
-
-    def execute(entries: list[Row]) -> list[tuple]:
-        run = IngestionRun(spark, entries[0]["run_id"], warehouse, marker_root)
-        stopped, out = False, []
-        for e in entries:
-            outcome, error = e["status"], None
-            if e["status"] == "load":
-                if stopped:
-                    outcome = "not_run"
-                else:
-                    try:
-                        outcome = run.ingest_version(e["table_name"], e["target_table"], partial(version, e["table_name"]))
-                    except Exception as err:
-                        outcome, error, stopped = "failed", str(err).splitlines()[0], True
-            out.append((run.run_id, e["line_no"], e["table_name"], e["status"], outcome, e["target_table"], error))
-        return out
-
-    results = f"{base}/results"
-    spark.createDataFrame([], RUN_RESULT_SCHEMA).write.parquet(results)
-    entries = plan_runs(spark, root).orderBy("run_id", "line_no").toLocalIterator()
-    manifests_in_order = (list(rows) for _, rows in groupby(entries, key=lambda e: e["run_id"]))
-    with ThreadPoolExecutor(max_workers=concurrent_runs) as pool:
-        while batch := list(islice(manifests_in_order, concurrent_runs)):
-            rows = [row for done in pool.map(execute, batch) for row in done]
-            spark.createDataFrame(rows, RUN_RESULT_SCHEMA).coalesce(1).write.mode("append").parquet(results)
-    return spark.read.schema(RUN_RESULT_SCHEMA).parquet(results)
+
+    def load(name: str) -> None:
+        try:
+            path = publish_table(spark, load_dataset(spark, root, specs[name]), specs[name].target_table, warehouse)
+            loaded[name] = path, spark.read.parquet(path).count()
+        except Exception as err:
+            failed[name] = str(err).splitlines()[0]
+
+    def with_versions() -> DataFrame:
+        """The entries with their datasets' versions; ``reached`` if the run has loaded all up to this one."""
+        known = [(name, path, rows, None) for name, (path, rows) in loaded.items()] + [(name, None, None, e) for name, e in failed.items()]
+        versions = spark.createDataFrame(known, "table_name string, version_path string, rows long, error string")
+        missing = F.col("to_load") & F.col("version_path").isNull()
+        return entries.join(F.broadcast(versions), "table_name", "left").withColumn("reached", ~F.max(missing).over(until_here))
+
+    while True:
+        waiting = with_versions().where("to_load and not reached").groupBy("run_id").agg(F.min_by("table_name", "line_no").alias("table_name"))
+        needed = {r["table_name"] for r in waiting.select("table_name").distinct().collect()} - failed.keys()
+        if not needed:
+            break
+        with ThreadPoolExecutor(max_workers=concurrent_loads) as pool:
+            list(pool.map(load, sorted(needed)))
+        marked = spark.read.schema(MARKER_SCHEMA).parquet(markers).select("run_id", "table_name")
+        marker_path = F.concat(F.lit(f"{marker_root}/"), "run_id", F.lit("/"), "table_name", F.lit(".done"))
+        new = with_versions().where("to_load and reached").join(marked, ["run_id", "table_name"], "left_anti").select(
+            "run_id", "table_name", "target_table", marker_path.alias("marker_path"), "rows",
+            F.current_timestamp().alias("written_at"), "version_path",
+        )
+        new.write.mode("append").parquet(markers)
+
+    stopped = F.max(F.col("to_load") & F.col("error").isNotNull()).over(until_here.rowsBetween(Window.unboundedPreceding, -1))
+    outcome = (
+        F.when(F.col("status") != "load", F.col("status")).when(stopped, "not_run").when(~F.col("to_load"), "skipped")
+        .when(F.col("error").isNotNull(), "failed").otherwise("loaded")
+    )
+    results = with_versions().withColumn("outcome", outcome).select(
+        "run_id", F.col("line_no").cast("int").alias("line_no"), "table_name", F.col("status").alias("planned"), "outcome", "target_table",
+        F.when(F.col("outcome") == "failed", F.col("error")).alias("error"),
+    )
+    return spark.read.schema(RUN_RESULT_SCHEMA).parquet(write_format(results, f"{base}/results"))
 
 
 # Expected-result SQL (DuckDB dialect, landed tables as views of the same names) for the run plan.
