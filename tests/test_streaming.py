@@ -152,3 +152,11 @@ def test_traffic_stream_counts_redelivered_lines_once(spark, scratch):
         got = {(r["ip"], r["requests"], r["total_bytes"]) for r in log_traffic.read_traffic(spark, out).collect()}
         assert got == {("10.0.0.1", 2, 20), (None, 1, 0)}
     spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_each_output_partition_is_one_file(spark, scratch):
+    """However many tasks hold the counts of a dropped file."""
+    rows = [("a", None, f"w{i}", 1) for i in range(50)]
+    counts = spark.createDataFrame(rows, "file_name string, file_time timestamp, word string, count long").repartition(8)
+    word_counts.WordCountWriter(scratch + "/out").write_counts(counts)
+    assert len([f for f in os.listdir(scratch + "/out/file_name=a") if f.endswith(".parquet")]) == 1
