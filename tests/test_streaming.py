@@ -160,3 +160,14 @@ def test_each_output_partition_is_one_file(spark, scratch):
     counts = spark.createDataFrame(rows, "file_name string, file_time timestamp, word string, count long").repartition(8)
     word_counts.WordCountWriter(scratch + "/out").write_counts(counts)
     assert len([f for f in os.listdir(scratch + "/out/file_name=a") if f.endswith(".parquet")]) == 1
+
+
+def test_state_of_met_contents_has_a_partition_per_core(spark, scratch):
+    """Each micro-batch opens and saves every partition, so there are no more than can run at once."""
+    watch, ck = scratch + "/watch", scratch + "/ck"
+    os.makedirs(watch)
+    drop(watch, "a", "x\n", time.time() - 100)
+    for query in unique_files.start_unique_file_streams(spark, watch, scratch + "/out", ck):
+        query.awaitTermination()
+    partitions = [f for f in os.listdir(ck + "/contents/state/0") if f.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
