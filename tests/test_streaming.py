@@ -171,3 +171,18 @@ def test_state_of_met_contents_has_a_partition_per_core(spark, scratch):
         query.awaitTermination()
     partitions = [f for f in os.listdir(ck + "/contents/state/0") if f.isdigit()]
     assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
+def test_word_count_stream_lists_files_in_a_task_per_core(spark, scratch):
+    """The caller's own session keeps its settings."""
+    watch, listing = scratch + "/watch", "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    os.makedirs(watch)
+    drop(watch, "a", "x\n", time.time() - 100)
+    before, seen = spark.conf.get(listing), []
+
+    def note(batch, batch_id):
+        seen.append((batch.sparkSession.conf.get(listing), batch.count()))
+
+    word_counts.start_word_count_stream(spark, watch, scratch + "/out", scratch + "/ck", writer=note).awaitTermination()
+    assert seen == [(str(spark.sparkContext.defaultParallelism), 1)]
+    assert spark.conf.get(listing) == before
