@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import customers
-from tidewater.streaming.batches import write_batch_partition
+from tidewater.streaming.batches import session_for_small_files, write_batch_partition
 
 EXPORT_LINE_SCHEMA = T.StructType(
     [
@@ -133,7 +133,7 @@ def start_customer_stream(
 ) -> StreamingQuery:
     """Start merging newly landed export files (those matching ``glob``) into the keyed table."""
     reader = (
-        spark.readStream.schema(EXPORT_LINE_SCHEMA)
+        session_for_small_files(spark).readStream.schema(EXPORT_LINE_SCHEMA)
         .option("pathGlobFilter", glob)
         .option("maxFileAge", "36500d")
     )
