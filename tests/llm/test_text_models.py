@@ -122,6 +122,14 @@ def test_language_model_knows_which_words_follow_each_other(spark, n_listed):
     assert right > swapped + 10
 
 
+def test_language_model_learns_which_words_follow_in_one_pass(spark):
+    """Each word has one follower, so a trained model is nearly sure of it after a single pass over the texts."""
+    training = [(i, " ".join(f"w{(i + j) % 40}" for j in range(80)), None) for i in range(2000)]
+    asked = documents(spark, [(0, " ".join(f"w{j % 40}" for j in range(80)), None)])
+    row = maxent_lm.score_texts(asked, documents(spark, training), steps=1, n_tasks=2).first()
+    assert row["score"] / row["n_tokens"] > -0.09
+
+
 def test_language_model_without_training_texts(spark):
     rows = documents(spark, [(1, "some words", None)])
     row = maxent_lm.score_texts(rows, rows.limit(0), steps=1, n_tasks=1).first()

@@ -5,7 +5,8 @@ class, given the same words. Classes gather words that keep the same company: ea
 frequent word that stands beside it most often, against chance. Both the classes and the words of a class
 are the leaves of binary trees, and a token's probability is the product of those of the branches on its
 way. The word before, the two before, words further back with others skipped, and the classes of all these
-are features of each branch, hashed to weights that are trained by gradient steps over all training text.
+are features of each branch, hashed to weights that are trained by gradient steps over all training text. Each
+task takes many steps on its share of the texts, and the weights of all tasks are then averaged.
 Words that are too rare for the model's word list are leaves in groups, told apart by their counts, which a
 join looks up. Groups and weights grow with the number of distinct words.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from copy import copy
 from itertools import repeat
 from zlib import crc32
 
@@ -30,6 +32,10 @@ END = b""
 SLICE = 1 << 16
 #: A task hands on its counts when it has this many distinct tokens.
 HELD_TOKENS = 1_000_000
+#: Training tokens for each task, at least, and for each weight in a task, so that what tasks send stays below what they read.
+TASK_TOKENS, TOKENS_PER_WEIGHT = 4_000_000, 2
+#: Each feature has its own part of the weights, which stays in a processor's cache while it is in use.
+PARTS = 8
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -122,7 +128,12 @@ class BranchModel:
         self.leaves = np.empty(len(order), "i4")
         self.leaves[order] = leaves
         self.forks, self.odds = np.r_[forks, more].astype("i4"), np.r_[odds, more_odds].astype("f4")
-        self.weights, self.trained = np.zeros(n_weights, "f4"), False
+        self.depths, links = np.zeros(len(order), "u1"), self.leaves
+        while (links >= 0).any():
+            self.depths += links >= 0
+            links = np.where(links >= 0, self.forks[links >> 1], -1)
+        # How sure each weight is: the variance that was met in training.
+        self.weights, self.variance, self.trained = np.zeros(n_weights, "f4"), np.zeros(n_weights, "f4"), False
 
     def features(self, numbers: np.ndarray) -> np.ndarray:
         """Hashes of what stands before each token, a row for each feature. Nothing before its text counts."""
@@ -137,32 +148,71 @@ class BranchModel:
         mixed = np.stack([(n * 8 + i + 1) * np.uint64(0x9E3779B97F4A7C15) for i, n in enumerate(named)])
         return ((mixed ^ mixed >> 29) * np.uint64(0xBF58476D1CE4E5B9) >> 32).astype("u4")
 
-    def branches(self, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level, from the leaves up: places of the tokens that are not at the root yet, their weights'
-        cells, whether they are on the right, and the log odds of that."""
-        hashed, links, at = self.features(numbers), self.leaves[numbers], np.arange(len(numbers))
-        shift = np.uint32(33 - len(self.weights).bit_length())
-        while True:
-            left = links >= 0
-            if not left.all():
-                hashed, links, at = hashed[:, left], links[left], at[left]
-            if not len(at):
-                return
-            fork = links >> 1
-            cells = (hashed + fork.astype("u4") * np.uint32(2654435769) >> shift).astype("i8")
-            odds = self.odds[fork]
+    def deepest_first(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An order of the tokens in which those that are not at the root yet always come first, and how many
+        these are at each level, from the leaves up."""
+        depths = self.depths[numbers]
+        return np.argsort(255 - depths, kind="stable"), len(depths) - np.cumsum(np.bincount(depths))[:-1]
+
+    def branches(self, numbers: np.ndarray, order: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Level by level, for the tokens that are not at the root yet: their weights' cells in each part,
+        whether they are on the right, and the log odds of that."""
+        hashed, links = self.features(numbers)[:, order], self.leaves[numbers[order]]
+        parts = np.split(self.weights, PARTS)
+        shift = np.uint32(33 - len(parts[0]).bit_length())
+        for n in left:
+            fork = links[:n] >> 1
+            cells = (hashed[:, :n] + fork.astype("u4") * np.uint32(2654435769) >> shift).astype("i8")
+            odds = self.odds.take(fork)
             if self.trained:
-                for own in cells:
-                    odds += self.weights[own]
-            yield at, cells, links & 1, odds
-            links = self.forks[fork]
+                for part, own in zip(parts, cells):
+                    odds += part.take(own)
+            yield cells, links[:n] & 1, odds
+            links = self.forks.take(fork)
 
     def log_odds(self, numbers: np.ndarray) -> np.ndarray:
         """Natural log probability of each token after those before it."""
-        logs = np.zeros(len(numbers))
-        for at, _, right, odds in self.branches(numbers):
-            logs[at] -= np.logaddexp(0, np.where(right, -odds, odds))
-        return logs
+        order, left = self.deepest_first(numbers)
+        logs, placed = np.zeros(len(numbers)), np.empty(len(numbers))
+        for _, right, odds in self.branches(numbers, order, left):
+            odds *= (2 * right - 1).astype("f4")
+            logs[: len(odds)] += np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+        placed[order] = logs
+        return placed
+
+    def add_gradient(self, numbers: np.ndarray, sums: np.ndarray) -> None:
+        """Adds to ``sums``, for each weight, how much more often its branches go right than expected, and as
+        imaginary part the variance of that; so both lie side by side in memory."""
+        parts = np.split(sums, PARTS)
+        for cells, right, odds in self.branches(numbers, *self.deepest_first(numbers)):
+            expected = 1 / (1 + np.exp(-odds))
+            both = np.empty(len(odds), "c8")
+            both.real, both.imag = right - expected, expected * (1 - expected)
+            for part, own in zip(parts, cells):
+                np.add.at(part, own, both)
+
+    def learn(self, texts: Iterable[np.ndarray]) -> None:
+        """Takes a gradient step whenever the tokens met have grown by a tenth, and one at the end.
+
+        A step is a Newton step for each weight on its own, by all variance met so far, and shared by the
+        features of a branch.
+        """
+        sums, seen, new = np.zeros(len(self.weights), "c8"), 0, 0
+
+        def step() -> None:
+            self.variance += sums.imag
+            self.weights += np.clip(sums.real / (self.variance + 2) / 4, -1, 1)
+            self.trained = True
+            sums[:] = 0
+
+        for numbers in texts:
+            self.add_gradient(numbers, sums)
+            new += len(numbers)
+            if new > seen / 10:
+                step()
+                seen, new = seen + new, 0
+        if new:
+            step()
 
 
 def company(numbered: DataFrame, n_words: int, n_leading: int) -> DataFrame:
@@ -203,33 +253,16 @@ def number_texts(texts: DataFrame, words: WordNumbers) -> DataFrame:
     return texts.sparkSession.read.parquet(path)
 
 
-def gradient(model: BranchModel, texts: Iterable[np.ndarray]) -> np.ndarray:
-    """For each weight, how much more often its branches go right than expected, and as imaginary part the
-    variance of that; so both lie side by side in memory."""
-    sums = np.zeros(len(model.weights), "c8")
-    for numbers in texts:
-        for _, cells, right, odds in model.branches(numbers):
-            expected = 1 / (1 + np.exp(-odds))
-            both = (right - expected + 1j * expected * (1 - expected)).astype("c8")
-            for own in cells:
-                np.add.at(sums, own, both)
-    return sums
-
-
-def step(sums: np.ndarray) -> np.ndarray:
-    """The change of the weights: a Newton step for each on its own, shared by the features of a branch."""
-    return np.clip(sums.real / (sums.imag + 1), -3, 3) / 3
-
-
 def learn_model(
-    texts: DataFrame, counts: DataFrame, n_listed: int = 200_000, n_leading: int = 24, steps: int = 2, n_tasks: int = 8
+    texts: DataFrame, counts: DataFrame, n_listed: int = 200_000, n_leading: int = 24, steps: int = 1, n_tasks: int | None = None
 ) -> tuple[WordNumbers, BranchModel, int, int]:
     """Fits the model on the column ``text`` of all rows; also returns the word numbers, the smallest count
     of a listed word, and the number of tokens.
 
     ``counts`` are their token counts. At most ``n_listed`` words, the most frequent, are in the word list
-    that Spark's driver and every worker hold, with a group for every eight other words and at least one
-    weight for every distinct word. Each gradient step runs over all texts in ``n_tasks`` tasks.
+    that Spark's driver and every worker hold, with a group for every eight other words and at least two
+    weights for every distinct word. The weights learn from all texts ``steps`` times, in ``n_tasks`` tasks;
+    by default their number grows with the tokens.
     """
     spark = texts.sparkSession
     often = counts.groupBy("n").agg(F.count(F.lit(1)).alias("n_tokens"))
@@ -245,6 +278,8 @@ def learn_model(
     in_group = np.ones(n_groups)
     in_group[rare["group"].to_numpy("i8")] += rare["n"].to_numpy("f8")
     numbers = WordNumbers(words, in_group)
+    n_weights = max(PARTS * SLICE, 2 << n_distinct.bit_length())
+    n_tasks = n_tasks or 1 + n_tokens // max(TASK_TOKENS, TOKENS_PER_WEIGHT * n_weights)
     numbered = number_texts(texts, numbers).coalesce(n_tasks)
     n_leading = min(n_leading, len(words))
     # After the classes of the leading words come those of words without company, rare words, and text ends.
@@ -256,26 +291,36 @@ def learn_model(
     end = numbers.numbers.get(END, len(words) + crc32(END) % n_groups)
     if end < len(words):
         classes[end] = n_leading + 2
-    n_weights = max(SLICE, 1 << n_distinct.bit_length())
     model = BranchModel(np.r_[words["n"].to_numpy("f8"), in_group], classes, end, n_weights)
 
-    def add_up(slices: pd.DataFrame) -> pd.DataFrame:
-        sums = sum(np.frombuffer(s, "c8").astype("c16") for s in slices["sums"])
-        return pd.DataFrame({"slice": slices["slice"].iloc[:1], "change": [step(sums).astype("f4").tobytes()]})
+    def average(slices: pd.DataFrame) -> pd.DataFrame:
+        """Weights by how sure each task is of them."""
+        weighted, variance = np.zeros(SLICE), np.zeros(SLICE)
+        for held in slices["learnt"]:
+            one, sure = np.frombuffer(held, "f4").reshape(2, -1)
+            weighted += one * sure.astype("f8")
+            variance += sure
+        both = np.stack([weighted / np.maximum(variance, 1e-30), variance / len(slices)])
+        return pd.DataFrame({"slice": slices["slice"].iloc[:1], "learnt": [both.astype("f4").tobytes()]})
 
     for _ in range(steps):
         shared = share(spark, model)
 
-        def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            sums = gradient(shared.value, (np.frombuffer(held, "i4") for batch in batches for held in batch["numbers"]))
-            for i in range(0, len(sums), SLICE):
-                yield pd.DataFrame({"slice": [i], "sums": [sums[i : i + SLICE].tobytes()]})
-
-        summed = numbered.mapInPandas(slices, "slice long, sums binary").groupBy("slice")
-        for row in summed.applyInPandas(add_up, "slice long, change binary").toLocalIterator():
-            model.weights[row["slice"] : row["slice"] + SLICE] += np.frombuffer(row["change"], "f4")
+        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            # A worker keeps the shared model between its tasks, so each learns on a copy.
+            own = copy(shared.value)
+            own.weights, own.variance = own.weights.copy(), own.variance.copy()
+            own.learn(np.frombuffer(held, "i4") for batch in batches for held in batch["numbers"])
+            for i in range(0, len(own.weights), SLICE):
+                yield pd.DataFrame({"slice": [i], "learnt": [np.stack([own.weights[i : i + SLICE], own.variance[i : i + SLICE]]).tobytes()]})
+
+        learnt = numbered.mapInPandas(learn, "slice long, learnt binary").groupBy("slice")
+        for row in learnt.applyInPandas(average, "slice long, learnt binary").toLocalIterator():
+            at = slice(row["slice"], row["slice"] + SLICE)
+            model.weights[at], model.variance[at] = np.frombuffer(row["learnt"], "f4").reshape(2, -1)
         model.trained = True
         shared.destroy()
+    model.variance = None
     return numbers, model, least, n_tokens
 
 
