@@ -146,6 +146,16 @@ def test_differing_paragraphs_are_recovered_whatever_their_number(spark):
     assert alike == pytest.approx({1: 48 / 53, 2: 0, 3: 1, 4: 1, 5: 0, None: 1 / 3})
 
 
+def test_texts_without_common_paragraphs_are_compared_once(spark, monkeypatch):
+    peeled, peel = [], paragraph_sketch._peel
+    monkeypatch.setattr(paragraph_sketch, "_peel", lambda *args: peeled.append(1) or peel(*args))
+    one, two = (F.expr(f"transform(sequence(1, 300), i -> '{side}' || i || '. ')") for side in "ab")
+    digests = (paragraph_sketch.paragraph_digests(F.array_join(side, "")) for side in (one, two))
+    held = spark.range(5).select("id", *(d.alias(name) for d, name in zip(digests, ("one", "two"))))
+    assert {r["likeness"] for r in paragraph_sketch.likeness(held, ["id"]).collect()} == {0.0}
+    assert len(peeled) == 1
+
+
 def test_long_texts_keep_most_paragraphs_when_their_end_changes(spark):
     """Whatever their sentences begin with, and also without sentence marks, line feeds or spaces."""
     draw = random.Random(3)

@@ -77,13 +77,14 @@ def fingerprint(digests: Column, cells: int = 4) -> Column:
     return F.lower(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(SUBTABLES * cells - 1)), cell), "-"))
 
 
-def differing_paragraphs(pairs: DataFrame, keys: list[str], cells: int = 16, growth: int = 4, sweeps: int = 4) -> DataFrame:
+def differing_paragraphs(pairs: DataFrame, keys: list[str], cells: int = 16, growth: int = 4, sweeps: int = 2) -> DataFrame:
     """The digests in only one of two versions: ``keys`` and the arrays ``only_one`` and ``only_two``, with
     a row for each pair that differs.
 
-    ``pairs`` has a row for each pair, named by ``keys``, with the digests ``one`` and ``two``. The first
-    tables have ``cells`` cells in each subtable; pairs that leave cells over are compared again with
-    ``growth`` times as many, until none does. Of pairs that repeat their keys, null included, one counts.
+    ``pairs`` has a row for each pair, named by ``keys``, with the digests ``one`` and ``two``. A pair's
+    first tables have as many cells in each subtable as it has digests, and at least ``cells``, so nearly all
+    pairs are solved at once; only cells in use take space. Pairs that leave cells over are compared again
+    with ``growth`` times as many, until none does. Of pairs that repeat their keys, null included, one counts.
 
     The rows of a pair stay in one partition from the first shuffle on, whatever the number of sweeps.
     """
@@ -95,31 +96,32 @@ def _given_away() -> Column:
     return F.col("subtable") == SUBTABLES
 
 
-def _recover(pairs: DataFrame, keys: list[str], results: list[Column], cells: int = 16, growth: int = 4, sweeps: int = 4) -> DataFrame:
+def _recover(pairs: DataFrame, keys: list[str], results: list[Column], cells: int = 16, growth: int = 4, sweeps: int = 2) -> DataFrame:
     """``keys`` and ``results``, which are aggregated from the recovered digests of each pair that differs."""
-    found, left = None, pairs.select(*keys, "one", "two").dropDuplicates(keys)
+    enough = F.greatest(F.lit(cells), F.size("one") + F.size("two"))
+    found, left = None, pairs.select(*keys, "one", "two", enough.alias("cells")).dropDuplicates(keys)
     while True:
-        peeled = _peel(left, keys, cells, sweeps).groupBy(*keys).agg(F.count_if(~_given_away()).alias("n_left"), *results).checkpoint()
+        peeled = _peel(left, keys, sweeps).groupBy(*keys).agg(F.count_if(~_given_away()).alias("n_left"), *results).checkpoint()
         failed = peeled.where("n_left > 0").select(*(F.col(k).alias(f"failed_{k}") for k in keys))
         same = [F.col(k).eqNullSafe(F.col(f"failed_{k}")) for k in keys]
         solved = peeled.where("n_left = 0").drop("n_left")
         found = solved if found is None else found.unionByName(solved)
         if failed.isEmpty():
             return found
-        left, cells = left.join(failed, same, "left_semi").repartition(*keys), cells * growth
+        left = left.join(failed, same, "left_semi").withColumn("cells", F.col("cells") * growth).repartition(*keys)
 
 
-def _peel(pairs: DataFrame, keys: list[str], cells: int, sweeps: int) -> DataFrame:
+def _peel(pairs: DataFrame, keys: list[str], sweeps: int) -> DataFrame:
     """What is left of the difference of both tables, with the digests found as rows of a last subtable."""
 
     def row(subtable: Column, cell: Column, n: Column, mixed: Column) -> Column:
         return F.struct(subtable.alias("subtable"), cell.alias("cell"), n.alias("n"), mixed.alias("mixed"))
 
     def in_cells(n: Column, digest: Column) -> list[Column]:
-        return [row(F.lit(t), _cell(digest, F.lit(t), F.lit(cells)), n, digest) for t in range(SUBTABLES)]
+        return [row(F.lit(t), _cell(digest, F.lit(t), F.col("cells")), n, digest) for t in range(SUBTABLES)]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        summed = rows.select(*keys, "row.*").groupBy(*keys, "subtable", "cell").agg(
+        summed = rows.select(*keys, "cells", "row.*").groupBy(*keys, "cells", "subtable", "cell").agg(
             F.sum("n").alias("n"), F.bit_xor("mixed").alias("mixed")
         )
         return summed.where("n != 0 or mixed != 0")
@@ -127,8 +129,8 @@ def _peel(pairs: DataFrame, keys: list[str], cells: int, sweeps: int) -> DataFra
     def signed(side: str, n: int) -> Column:
         return F.transform(side, lambda d: F.struct(F.lit(n).cast("long").alias("n"), d.alias("digest")))
 
-    digests = pairs.select(*keys, F.explode(F.concat(signed("one", 1), signed("two", -1))).alias("d"))
-    table = add_up(digests.select(*keys, F.explode(F.array(*in_cells(F.col("d.n"), F.col("d.digest")))).alias("row")))
+    digests = pairs.select(*keys, "cells", F.explode(F.concat(signed("one", 1), signed("two", -1))).alias("d"))
+    table = add_up(digests.select(*keys, "cells", F.explode(F.array(*in_cells(F.col("d.n"), F.col("d.digest")))).alias("row")))
     n, mixed = F.col("n"), F.col("mixed")
     for step in range(sweeps * SUBTABLES):
         # One subtable at a time, because there each digest is in one cell only and is taken out once.
@@ -136,11 +138,11 @@ def _peel(pairs: DataFrame, keys: list[str], cells: int, sweeps: int) -> DataFra
         single = (
             (F.col("subtable") == subtable) & (F.abs(n) == 1)
             & (mixed == _checked(F.shiftrightunsigned(mixed, CHECK_BITS)))
-            & (F.col("cell") == _cell(mixed, F.lit(subtable), F.lit(cells)))
+            & (F.col("cell") == _cell(mixed, F.lit(subtable), F.col("cells")))
         )
         itself = row(F.col("subtable"), F.col("cell"), n, mixed)
         taken_out = F.array(itself, *in_cells(-n, mixed), row(F.lit(SUBTABLES), mixed, n, mixed))
-        table = add_up(table.select(*keys, F.explode(F.when(single, taken_out).otherwise(F.array(itself))).alias("row")))
+        table = add_up(table.select(*keys, "cells", F.explode(F.when(single, taken_out).otherwise(F.array(itself))).alias("row")))
     return table
 
 
