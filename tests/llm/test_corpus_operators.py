@@ -34,6 +34,15 @@ def test_components_of_chains_and_stars(spark):
     assert got == {i: 200 if 100 <= i <= 180 else 10 if 5 <= i < 30 else 2 * i for i in range(200)}
 
 
+def test_size_estimates_stay_small_over_many_steps(spark, capsys):
+    """Spark multiplies the estimates of joined tables, and keeps them in the driver's memory."""
+    links = spark.range(0, 3000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    nodes = spark.range(0, 3001).select(F.col("id").alias("node"), F.col("id").alias("name"))
+    components.smallest_reachable(nodes, links).explain("cost")
+    exponents = re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)
+    assert all(int(e) < 100 for e in exponents)
+
+
 def test_near_duplicates_equal_brute_force_over_several_shards(spark, monkeypatch):
     draw = np.random.default_rng(4)
     centres = draw.integers(0, 2**64, 150, "u8")
