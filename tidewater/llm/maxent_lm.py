@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from copy import copy
+from functools import cached_property
 from itertools import repeat
 from zlib import crc32
 
@@ -36,6 +37,8 @@ HELD_TOKENS = 1_000_000
 TASK_TOKENS, TOKENS_PER_WEIGHT = 4_000_000, 2
 #: Each feature has its own part of the weights, which stays in a processor's cache while it is in use.
 PARTS = 8
+#: The branches of at most this many tokens are looked up at once, which bounds the memory that takes.
+TOGETHER = 32_768
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -108,7 +111,7 @@ class WordNumbers:
             found = tokens_of(text)
             sizes.append(len(found))
             tokens += found
-        numbers = np.array([*map(self.numbers.get, tokens, repeat(-1))], "i4")
+        numbers = np.fromiter(map(self.numbers.get, tokens, repeat(-1)), "i4", len(tokens))
         for i in np.flatnonzero(numbers < 0):
             numbers[i] = self.n_listed + crc32(tokens[i]) % self.n_groups
         return numbers, np.array(sizes, "i8"), tokens
@@ -132,9 +135,25 @@ class BranchModel:
         while (links >= 0).any():
             self.depths += links >= 0
             links = np.where(links >= 0, self.forks[links >> 1], -1)
+        self.keys = self.keys_of_forks()
         # How sure each weight is: the variance that was met in training.
         self.weights, self.variance, self.trained = np.zeros(n_weights, "f4"), np.zeros(n_weights, "f4"), False
 
+    def keys_of_forks(self) -> np.ndarray:
+        """Hashes of the forks that keep the weights of a way together in memory. Four levels of the tree share
+        a hash, and the last four bits are a fork's place, 1 to 15, among those below the first of them."""
+        depths, links = np.zeros(len(self.forks), "u1"), self.forks
+        while (links >= 0).any():
+            depths += links >= 0
+            links = np.where(links >= 0, self.forks[links >> 1], -1)
+        keys = (np.arange(len(self.forks), dtype="u4") * np.uint32(2654435769) & ~np.uint32(15)) + np.uint32(1)
+        for depth in range(1, int(depths.max(initial=0)) + 1):
+            if depth % 4:
+                own = np.flatnonzero(depths == depth)
+                above = keys[self.forks[own] >> 1]
+                keys[own] = above + (above & np.uint32(15)) + (self.forks[own] & 1).astype("u4")
+        return keys
+
     def features(self, numbers: np.ndarray) -> np.ndarray:
         """Hashes of what stands before each token, a row for each feature. Nothing before its text counts."""
         before, ended = [], np.zeros(len(numbers), bool)
@@ -148,43 +167,59 @@ class BranchModel:
         mixed = np.stack([(n * 8 + i + 1) * np.uint64(0x9E3779B97F4A7C15) for i, n in enumerate(named)])
         return ((mixed ^ mixed >> 29) * np.uint64(0xBF58476D1CE4E5B9) >> 32).astype("u4")
 
-    def deepest_first(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """An order of the tokens in which those that are not at the root yet always come first, and how many
-        these are at each level, from the leaves up."""
-        depths = self.depths[numbers]
-        return np.argsort(255 - depths, kind="stable"), len(depths) - np.cumsum(np.bincount(depths))[:-1]
-
-    def branches(self, numbers: np.ndarray, order: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level, for the tokens that are not at the root yet: their weights' cells in each part,
-        whether they are on the right, and the log odds of that."""
-        hashed, links = self.features(numbers)[:, order], self.leaves[numbers[order]]
-        parts = np.split(self.weights, PARTS)
+    @cached_property
+    def paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """The links from the root down to each word number, one path after the other, and where each starts."""
+        starts = np.cumsum(self.depths, dtype="i8") - self.depths
+        paths, words, links = np.empty(int(self.depths.sum(dtype="i8")), "i4"), np.arange(len(self.leaves)), self.leaves
+        above = starts + self.depths
+        while len(words := words[met := links >= 0]):
+            links = links[met]
+            above[words] -= 1
+            paths[above[words]] = links
+            links = self.forks[links >> 1]
+        return paths, starts
+
+    def branches(self, numbers: np.ndarray) -> Iterator[tuple[slice, np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """All branches on the ways to the tokens, for some tokens at a time: which tokens these are, and for
+        each branch its token among them, its weights' cells in each part, whether it is on the right, and the
+        log odds of that."""
+        paths, starts = self.paths
+        hashed, parts = self.features(numbers), np.split(self.weights, PARTS)
         shift = np.uint32(33 - len(parts[0]).bit_length())
-        for n in left:
-            fork = links[:n] >> 1
-            cells = (hashed[:, :n] + fork.astype("u4") * np.uint32(2654435769) >> shift).astype("i8")
-            odds = self.odds.take(fork)
-            if self.trained:
-                for part, own in zip(parts, cells):
-                    odds += part.take(own)
-            yield cells, links[:n] & 1, odds
-            links = self.forks.take(fork)
+        for at in range(0, len(numbers), TOGETHER):
+            some = slice(at, at + TOGETHER)
+            words = numbers[some]
+            depths = self.depths[words].astype("i8")
+            owners = np.repeat(np.arange(len(words)), depths)
+            links = paths.take((starts[words] - np.cumsum(depths) + depths).take(owners) + np.arange(len(owners)))
+            forks = links >> 1
+            odds, keys, cells = self.odds.take(forks), self.keys.take(forks), []
+            places, found = keys & np.uint32(15), np.empty(len(odds), "f4")
+            for part, context in zip(parts, hashed[:, some]):
+                own = context.take(owners)
+                own += keys
+                own >>= shift
+                own ^= places
+                cells.append(own.astype("i8"))
+                if self.trained:
+                    # All cells exist; in this mode numpy writes to the given array without a copy.
+                    odds += part.take(cells[-1], out=found, mode="clip")
+            yield some, owners, cells, links & 1, odds
 
     def log_odds(self, numbers: np.ndarray) -> np.ndarray:
         """Natural log probability of each token after those before it."""
-        order, left = self.deepest_first(numbers)
-        logs, placed = np.zeros(len(numbers)), np.empty(len(numbers))
-        for _, right, odds in self.branches(numbers, order, left):
+        logs = np.zeros(len(numbers))
+        for some, owners, _, right, odds in self.branches(numbers):
             odds *= (2 * right - 1).astype("f4")
-            logs[: len(odds)] += np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
-        placed[order] = logs
-        return placed
+            logs[some] = np.bincount(owners, np.minimum(odds, 0) - np.log(1 + np.exp(-np.abs(odds))), len(logs[some]))
+        return logs
 
     def add_gradient(self, numbers: np.ndarray, sums: np.ndarray) -> None:
         """Adds to ``sums``, for each weight, how much more often its branches go right than expected, and as
         imaginary part the variance of that; so both lie side by side in memory."""
         parts = np.split(sums, PARTS)
-        for cells, right, odds in self.branches(numbers, *self.deepest_first(numbers)):
+        for _, _, cells, right, odds in self.branches(numbers):
             expected = 1 / (1 + np.exp(-odds))
             both = np.empty(len(odds), "c8")
             both.real, both.imag = right - expected, expected * (1 - expected)
