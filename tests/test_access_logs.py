@@ -112,3 +112,25 @@ def test_lines_are_parsed_above_the_exchange_only(spark):
         plan = job(table)._jdf.queryExecution().optimizedPlan().toString()
         below = plan[plan.rindex("RepartitionByExpression"):]
         assert "RLIKE" not in below and "regexp_replace" not in below, job.__name__
+
+
+def test_page_flows_bring_the_requests_of_a_client_together_once(spark):
+    def hit(time, page, ip="1.1.1.1"):
+        return request(ip, f"02/Oct/2026:{time}").replace("GET / HTTP/1.1", f"GET {page} HTTP/1.1" if page else "-")
+
+    values = [
+        # A visit over two hours; requests without a page hold it together, also at the start and end of an hour.
+        hit("10:20:00", None), hit("10:40:00", "/a"), hit("10:40:00", "/a?q=1"), hit("10:45:00", None), hit("10:50:00", "/b"),
+        hit("10:55:00", None), hit("11:20:00", None), hit("11:30:00", "/c"),
+        # Half an hour later another one; then one without any page.
+        hit("12:00:00", "/a"), hit("15:00:00", None), hit("11:00:00", "/a", "2.2.2.2"), "", "no request",
+    ]
+    lines = landed(spark, values)
+    flows = access_logs.page_flows(lines.union(lines))
+    assert {(r["from_page"], r["to_page"]): (r["steps"], r["clients"], r["share"]) for r in flows.collect()} == {
+        (None, "/a"): (3, 2, 1.0), ("/a", "/a"): (1, 1, 0.25), ("/a", "/b"): (1, 1, 0.25), ("/a", None): (2, 2, 0.5),
+        ("/b", "/c"): (1, 1, 1.0), ("/c", None): (1, 1, 1.0),
+    }
+    # Once the requests are in order, only the parts of visits are dealt out by client.
+    plan = flows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")
+    assert (plan[2] or plan[0]).count("Exchange hashpartitioning(ip") == 1

log_page_flows: find steps and parts of visits in one pass

Symptom: log_page_flows moved about six times as much data between tasks as it read.
Evidence: over 0.06 GB it wrote 335 MB of shuffle data and read 358 MB. The checkpointed requests were dealt out by client twice more, once for the steps within an hour and once for the parts of visits, though they had just been in that order.
Fix: the pass that orders a client's requests also notes the page before each of them and, at the last request of a part, where that part begins and ends. Only these parts are still joined by client.
Effect: at 1 GB of input CPU 993 -> 803 s, shuffle 3.58 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 41 -> 34 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 4173 -> 3672 s, shuffle 22.60 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 69 -> 56 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 820 -> 869 s, shuffle 3.58 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 738 -> 671 MB.

@@ -251,16 +251,22 @@ def page_flows(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     order = ["ts", *LINE_KEY]
     in_hour = Window.partitionBy("ip", "hour").orderBy(*order)
     pause = F.unix_seconds("ts") - F.unix_seconds(F.lag("ts").over(in_hour))
-    parts = hits.withColumn("opens", F.when(pause < gap, 0).otherwise(1)).withColumn("part", F.sum("opens").over(in_hour)).checkpoint()
-    paged = parts.where(F.col("page").isNotNull())
+    parts = hits.withColumn("opens", F.when(pause < gap, 0).otherwise(1)).withColumn("part", F.sum("opens").over(in_hour))
     in_part = Window.partitionBy("ip", "hour", "part").orderBy(*order)
-    inside = paged.select("ip", F.col("page").alias("from_page"), F.lead("page").over(in_part).alias("to_page")).where(F.col("to_page").isNotNull())
-
-    place = F.when(F.col("page").isNotNull(), F.struct(*order))
-    spans = parts.groupBy("ip", "hour", "part").agg(
-        F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"),
-        F.min_by("page", place).alias("first_page"), F.max_by("page", place).alias("last_page"),
+    so_far, before = in_part.rowsBetween(Window.unboundedPreceding, 0), in_part.rowsBetween(Window.unboundedPreceding, -1)
+    # The last request of a part carries what is known of the whole part, so neither the steps nor the parts
+    # need a client's requests to be brought together again.
+    whole_part = F.struct(
+        F.first("ts").over(so_far).alias("started_at"), F.col("ts").alias("ended_at"),
+        F.first("page", ignorenulls=True).over(so_far).alias("first_page"), F.last("page", ignorenulls=True).over(so_far).alias("last_page"),
     )
+    walked = parts.select(
+        "ip", F.last("page", ignorenulls=True).over(before).alias("from_page"), F.col("page").alias("to_page"),
+        F.when(F.lead("ts").over(in_part).isNull(), whole_part).alias("part"),
+    ).checkpoint()
+    inside = walked.where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull()).select("ip", "from_page", "to_page")
+
+    spans = walked.where(F.col("part").isNotNull()).select("ip", "part.*")
     of_client = Window.partitionBy("ip").orderBy("started_at")
     pause = F.unix_seconds("started_at") - F.unix_seconds(F.lag("ended_at").over(of_client))
     visits = spans.withColumn("opens", F.when(pause < gap, 0).otherwise(1)).withColumn("visit", F.sum("opens").over(of_client))
@@ -269,10 +275,11 @@ def page_flows(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     ends = visits.select(
         "ip", "first_page", F.lag("last_page").over(of_visit).alias("before"), "last_page", F.lead("last_page").over(of_visit).alias("after")
     )
-    entered = ends.select("ip", F.col("before").alias("from_page"), F.col("first_page").alias("to_page"))
-    left = ends.where(F.col("after").isNull()).select("ip", F.col("last_page").alias("from_page"), F.lit(None).cast("string").alias("to_page"))
+    entered = F.struct(F.col("before").alias("from_page"), F.col("first_page").alias("to_page"))
+    left = F.struct(F.col("last_page").alias("from_page"), F.lit(None).cast("string").alias("to_page"))
+    between = ends.select("ip", F.explode(F.array(entered, F.when(F.col("after").isNull(), left))).alias("step")).where(F.col("step").isNotNull())
 
-    steps = inside.unionByName(entered).unionByName(left).groupBy("from_page", "to_page", "ip").agg(F.count(F.lit(1)).alias("n"))
+    steps = inside.unionByName(between.select("ip", "step.*")).groupBy("from_page", "to_page", "ip").agg(F.count(F.lit(1)).alias("n"))
     flows = steps.groupBy("from_page", "to_page").agg(F.sum("n").alias("steps"), F.count(F.lit(1)).alias("clients"))
     return flows.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("from_page")))
 
