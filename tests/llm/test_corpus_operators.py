@@ -165,6 +165,20 @@ def test_texts_without_common_paragraphs_are_compared_once(spark, monkeypatch):
     assert len(peeled) == 1
 
 
+def test_pairs_are_dealt_out_by_their_digests(spark, monkeypatch):
+    """However small the pairs are beside their tables; also pairs that come twice, without keys or digests."""
+    dealt, peel = [], paragraph_sketch._peel
+    monkeypatch.setattr(paragraph_sketch, "_peel", lambda pairs, *args: dealt.append(pairs.rdd.getNumPartitions()) or peel(pairs, *args))
+    monkeypatch.setattr(paragraph_sketch, "TASK_DIGESTS", 500, raising=False)
+    texts = spark.range(100).selectExpr("if(id = 0, null, id) AS k", "array_join(transform(sequence(1, 40), i -> id || ' ' || i || '. '), '') AS text")
+    one = paragraph_sketch.paragraph_digests(F.col("text"))
+    held = texts.select("k", one.alias("one"), F.slice(one, 11, 30).alias("two"))
+    nothing = held.limit(1).select(F.lit(-1).cast("long").alias("k"), F.slice("one", 1, 0).alias("one"), F.slice("one", 1, 0).alias("two"))
+    got = [(r["k"], r["likeness"]) for r in paragraph_sketch.likeness(held.union(held).union(nothing), ["k"]).collect()]
+    assert sorted(got, key=str) == sorted([(k or None, 0.75) for k in range(100)] * 2 + [(-1, 1.0)], key=str)
+    assert dealt[0] == 1 + 2 * 100 * 70 // 500
+
+
 def test_long_texts_keep_most_paragraphs_when_their_end_changes(spark):
     """Whatever their sentences begin with, and also without sentence marks, line feeds or spaces."""
     draw = random.Random(3)

op4_document_fingerprints: deal out pairs by their digests

Symptom: comparing versions of documents spilled several times the size of the input to disk.
Evidence: over 0.10 GB the tasks spilled 493 MB, and one used 2,854 MB of memory in all its steps. Tasks were sized by the bytes of the digests, which take many times that space once they are in tables. Every further comparison of a few pairs also read and shuffled all digests again.
Fix: the pairs are kept once, and dealt out by the number of their digests, so a task holds as much whatever the size of the input. Pairs to compare again are picked from those kept.
Effect: at 0.6 GB of input CPU 2044 -> 1298 s, shuffle 3.16 -> 1.87 GB, spill 7.50 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 121 -> 30 s, peak JVM execution memory of a task 7051 -> 806 MB; at 6 GB of input CPU 15807 -> 9747 s, shuffle 31.74 -> 18.74 GB, spill 129.19 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 330 -> 72 s, peak JVM execution memory of a task 26898 -> 915 MB; with hot keys, at 0.6 GB of input CPU 774 -> 680 s, shuffle 0.84 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 3293 -> 739 MB.

@@ -26,6 +26,8 @@ WORD = rf"[{UNSPACED}]\s*|[^\s{UNSPACED}]+\s*|\s+"
 #: The lowest bits of a digest check the others, which tells one digest from a mixture of several.
 CHECK_BITS = 20
 SUBTABLES = 3
+#: About how many digests a task compares. Their tables take several hundred bytes for each of them.
+TASK_DIGESTS = 200_000
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -89,26 +91,34 @@ def differing_paragraphs(pairs: DataFrame, keys: list[str], cells: int = 16, gro
     The rows of a pair stay in one partition from the first shuffle on, whatever the number of sweeps.
     """
     only_one, only_two = (F.collect_list(F.when(_given_away() & side, F.col("mixed"))) for side in (F.col("n") > 0, F.col("n") < 0))
-    return _recover(pairs, keys, [only_one.alias("only_one"), only_two.alias("only_two")], cells, growth, sweeps)
+    return _recover(_held(pairs, keys), keys, [only_one.alias("only_one"), only_two.alias("only_two")], cells, growth, sweeps)
 
 
 def _given_away() -> Column:
     return F.col("subtable") == SUBTABLES
 
 
-def _recover(pairs: DataFrame, keys: list[str], results: list[Column], cells: int = 16, growth: int = 4, sweeps: int = 2) -> DataFrame:
+def _held(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """The pairs as they are, kept, since they are counted, compared, and some of them compared again."""
+    return pairs.select(*keys, "one", "two").checkpoint()
+
+
+def _recover(held: DataFrame, keys: list[str], results: list[Column], cells: int = 16, growth: int = 4, sweeps: int = 2) -> DataFrame:
     """``keys`` and ``results``, which are aggregated from the recovered digests of each pair that differs."""
-    enough = F.greatest(F.lit(cells), F.size("one") + F.size("two"))
-    found, left = None, pairs.select(*keys, "one", "two", enough.alias("cells")).dropDuplicates(keys)
+    n_digests = F.size("one") + F.size("two")
+    found, left = None, held.withColumn("cells", F.greatest(F.lit(cells), n_digests))
     while True:
-        peeled = _peel(left, keys, sweeps).groupBy(*keys).agg(F.count_if(~_given_away()).alias("n_left"), *results).checkpoint()
+        # Digests take little space until they are in tables, so the pairs are dealt out by their number, not their size.
+        n_tasks = 1 + (left.agg(F.sum(n_digests)).first()[0] or 0) // TASK_DIGESTS
+        dealt = left.repartition(n_tasks, *keys).dropDuplicates(keys)
+        peeled = _peel(dealt, keys, sweeps).groupBy(*keys).agg(F.count_if(~_given_away()).alias("n_left"), *results).checkpoint()
         failed = peeled.where("n_left > 0").select(*(F.col(k).alias(f"failed_{k}") for k in keys))
         same = [F.col(k).eqNullSafe(F.col(f"failed_{k}")) for k in keys]
         solved = peeled.where("n_left = 0").drop("n_left")
         found = solved if found is None else found.unionByName(solved)
         if failed.isEmpty():
             return found
-        left = left.join(failed, same, "left_semi").withColumn("cells", F.col("cells") * growth).repartition(*keys)
+        left = left.join(failed, same, "left_semi").withColumn("cells", F.col("cells") * growth).checkpoint()
 
 
 def _peel(pairs: DataFrame, keys: list[str], sweeps: int) -> DataFrame:
@@ -151,8 +161,9 @@ def likeness(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
     Two versions without paragraphs are alike (1). ``pairs`` is as for ``differing_paragraphs``.
     """
-    differing = _recover(pairs, keys, [F.count_if(_given_away()).alias("n_differing")])
-    sizes = pairs.select(*(F.col(k).alias(f"of_{k}") for k in keys), (F.size("one") + F.size("two")).alias("n_both"))
+    held = _held(pairs, keys)
+    differing = _recover(held, keys, [F.count_if(_given_away()).alias("n_differing")])
+    sizes = held.select(*(F.col(k).alias(f"of_{k}") for k in keys), (F.size("one") + F.size("two")).alias("n_both"))
     joined = sizes.join(differing, [F.col(f"of_{k}").eqNullSafe(F.col(k)) for k in keys], "left")
     n_differing = F.coalesce("n_differing", F.lit(0))
     alike = F.when(F.col("n_both") == 0, 1.0).otherwise((F.col("n_both") - n_differing) / (F.col("n_both") + n_differing))
