@@ -194,3 +194,29 @@ def test_masking_keeps_rows_and_columns(spark):
     assert masked.columns == rows.columns and masked.count() == 5
     texts = {r["doc_id"]: r["text"] for r in masked.where("doc_id < 4").collect()}
     assert "<email>" in texts[1] and "jo.doe" not in texts[1] and texts[2] is None and texts[3] == ""
+
+
+def test_branches_looked_up_together_or_alone_teach_the_same(monkeypatch):
+    """Bit by bit, for texts of any length, and as a plain walk from the leaf up finds it."""
+    draw, n_words, end = np.random.default_rng(4), 300, 299
+    texts = [np.r_[draw.zipf(1.3, n) % end, end].astype("i4") for n in (0, 1, 2, 700, 5000)]
+    found = []
+    for at_once in (1, 900, 1 << 17):
+        monkeypatch.setattr(maxent_lm, "BRANCHES", at_once)
+        model = maxent_lm.BranchModel(1 + np.arange(n_words)[::-1] ** 2.0, np.arange(n_words) % 7, end, 1 << 12)
+        model.learn(texts)
+        logs = [model.log_odds(t) for t in (*texts, np.zeros(0, "i4"), np.concatenate(texts))]
+        assert np.array_equal(np.concatenate(logs[:5]), logs[6]) and len(logs[5]) == 0
+        found.append((model.weights.tobytes(), logs[6].tobytes()))
+    assert len({*found}) == 1 and model.weights.any()
+    text, parts = texts[3], np.split(model.weights, maxent_lm.PARTS)
+    hashed, shift = model.features(text), 33 - len(parts[0]).bit_length()
+    for i in range(0, len(text), 50):
+        link, log = int(model.leaves[text[i]]), 0.0
+        while link >= 0:
+            fork = link >> 1
+            cells = [((int(h) + fork * 2654435769) % 2**32) >> shift for h in hashed[:, i]]
+            odds = float(model.odds[fork]) + sum(float(p[c]) for p, c in zip(parts, cells))
+            log -= np.log1p(np.exp(-odds if link & 1 else odds))
+            link = int(model.forks[fork])
+        assert logs[3][i] == pytest.approx(log, rel=1e-4)

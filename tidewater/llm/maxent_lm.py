@@ -36,6 +36,8 @@ HELD_TOKENS = 1_000_000
 TASK_TOKENS, TOKENS_PER_WEIGHT = 4_000_000, 2
 #: Each feature has its own part of the weights, which stays in a processor's cache while it is in use.
 PARTS = 8
+#: About how many branches are looked up at once.
+BRANCHES = 1 << 17
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -154,29 +156,40 @@ class BranchModel:
         depths = self.depths[numbers]
         return np.argsort(255 - depths, kind="stable"), len(depths) - np.cumsum(np.bincount(depths))[:-1]
 
-    def branches(self, numbers: np.ndarray, order: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Level by level, for the tokens that are not at the root yet: their weights' cells in each part,
-        whether they are on the right, and the log odds of that."""
+    def branches(self, numbers: np.ndarray, order: np.ndarray, left: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """The branches on the ways of the tokens that are not at the root yet, level by level, and several levels
+        at once: how many are at each, their weights' cells in each part, whether they are on the right, and the
+        log odds of that.
+
+        All weights of one part are looked up before those of the next, so a part stays in the cache.
+        """
         hashed, links = self.features(numbers)[:, order], self.leaves[numbers[order]]
         parts = np.split(self.weights, PARTS)
         shift = np.uint32(33 - len(parts[0]).bit_length())
-        for n in left:
-            fork = links[:n] >> 1
-            cells = (hashed[:, :n] + fork.astype("u4") * np.uint32(2654435769) >> shift).astype("i8")
-            odds = self.odds.take(fork)
-            if self.trained:
-                for part, own in zip(parts, cells):
-                    odds += part.take(own)
-            yield cells, links[:n] & 1, odds
-            links = self.forks.take(fork)
+        for levels in np.split(left, np.flatnonzero(np.diff(np.cumsum(left) // BRANCHES)) + 1) if len(left) else []:
+            ways = []
+            for n in levels:
+                ways.append(links[:n])
+                links = self.forks.take(links[:n] >> 1)
+            way = np.concatenate(ways)
+            fork = way >> 1
+            odds, mixed = self.odds.take(fork), fork.astype("u4") * np.uint32(2654435769)
+            cells = []
+            for part, own in zip(parts, hashed):
+                cells.append((np.concatenate([own[:n] for n in levels]) + mixed >> shift).astype("i8"))
+                if self.trained:
+                    odds += part.take(cells[-1])
+            yield levels, cells, way & 1, odds
 
     def log_odds(self, numbers: np.ndarray) -> np.ndarray:
         """Natural log probability of each token after those before it."""
         order, left = self.deepest_first(numbers)
         logs, placed = np.zeros(len(numbers)), np.empty(len(numbers))
-        for _, right, odds in self.branches(numbers, order, left):
+        for levels, _, right, odds in self.branches(numbers, order, left):
             odds *= (2 * right - 1).astype("f4")
-            logs[: len(odds)] += np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+            found = np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+            for n, own in zip(levels, np.split(found, np.cumsum(levels)[:-1])):
+                logs[:n] += own
         placed[order] = logs
         return placed
 
@@ -184,7 +197,7 @@ class BranchModel:
         """Adds to ``sums``, for each weight, how much more often its branches go right than expected, and as
         imaginary part the variance of that; so both lie side by side in memory."""
         parts = np.split(sums, PARTS)
-        for cells, right, odds in self.branches(numbers, *self.deepest_first(numbers)):
+        for _, cells, right, odds in self.branches(numbers, *self.deepest_first(numbers)):
             expected = 1 / (1 + np.exp(-odds))
             both = np.empty(len(odds), "c8")
             both.real, both.imag = right - expected, expected * (1 - expected)
@@ -344,8 +357,9 @@ def score_texts(documents: DataFrame, training: DataFrame, **settings) -> DataFr
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500].reset_index(drop=True)
                 numbers, sizes, tokens = words.number(part["text"])
-                logs = model.log_odds(numbers) / np.log(10) + words.log_shares[numbers]
                 starts = np.cumsum(sizes) - sizes
+                logs = np.concatenate([model.log_odds(some) for some in np.split(numbers, starts[50::50])])
+                logs = logs / np.log(10) + words.log_shares[numbers]
                 listed = numbers < words.n_listed
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"], "token": strings(f" {d}" for d in part["doc_id"]), "n": 0, "n_tokens": sizes,
